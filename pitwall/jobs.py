@@ -118,8 +118,10 @@ def refresh_season(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standings_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    archive = Archive(spark, folder)
-    return standings_stream_job(spark, archive.path("api_responses"), work_folder(spark, "stream"))
+    """The archive folder is read as a landing folder of response files."""
+    return standings_stream_job(
+        spark, folder, work_folder(spark, "stream"), file_glob="api_responses*.parquet"
+    )
 
 
 # Staging and models.

@@ -37,12 +37,15 @@ STANDINGS_COLUMNS = [
 ]
 
 
-def landed_responses(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Archived responses as a stream of newly landed Parquet files."""
-    reader = spark.readStream.schema(API_RESPONSES)
+def landed_responses(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Responses as a stream of Parquet files landing in ``folder`` whose names
+    match ``file_glob``; each new file is read once."""
+    reader = spark.readStream.schema(API_RESPONSES).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def _write_changed_rounds(log_path: str):
@@ -61,13 +64,15 @@ def _write_changed_rounds(log_path: str):
 
 def start_standings_streams(
     spark: SparkSession,
-    source_path: str,
+    folder: str,
     work: str,
+    file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start (or resume from ``work``) the quarantine and standings queries."""
-    responses = landed_responses(spark, source_path, files_per_batch)
+    """Start (or resume from ``work``) the quarantine and standings queries
+    over response files landing in ``folder``."""
+    responses = landed_responses(spark, folder, file_glob, files_per_batch)
     classified = api.classify_responses(responses)
 
     rejected = (
@@ -110,9 +115,11 @@ def quarantined(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/quarantine")
 
 
-def standings_stream_job(spark: SparkSession, source_path: str, work: str) -> DataFrame:
+def standings_stream_job(
+    spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet"
+) -> DataFrame:
     """Process every landed response available now, then return the current standings."""
-    queries = start_standings_streams(spark, source_path, work)
+    queries = start_standings_streams(spark, folder, work, file_glob)
     for q in queries:
         q.awaitTermination()
     return current_standings(spark, work)
