@@ -33,5 +33,9 @@ def oracle_queries() -> dict[str, str]:
         if not entry.name.endswith(".sql") or entry.name.startswith("_"):
             continue
         body = entry.read_text(encoding="utf-8").strip()
-        out[entry.name[: -len(".sql")]] = f"WITH {shared}\n{body}"
+        if body[:5].upper() == "WITH ":
+            # The statement's own common table expressions follow the shared ones.
+            out[entry.name[: -len(".sql")]] = f"WITH {shared},\n{body[5:]}"
+        else:
+            out[entry.name[: -len(".sql")]] = f"WITH {shared}\n{body}"
     return out

@@ -175,4 +175,41 @@ final_constructor_standings AS (
     FROM mart_constructor_standings p
     WHERE round_number = (SELECT max(round_number) FROM mart_constructor_standings q
                           WHERE q.series = p.series AND q.season = p.season)
+),
+weather_current AS (
+    SELECT DISTINCT w.* FROM session_weather w
+    JOIN (SELECT series, season, round_number, max(landed_at) AS m FROM session_weather GROUP BY ALL) x
+      ON w.series = x.series AND w.season = x.season AND w.round_number = x.round_number AND w.landed_at = x.m
+),
+race_weather AS (
+    SELECT w.series, w.season, w.round_number, s.event_name, s.circuit, "Time" / 1e9 AS time,
+        AirTemp AS air_temp, TrackTemp AS track_temp, Humidity AS humidity, Pressure AS pressure,
+        WindSpeed AS wind_speed, WindDirection AS wind_direction, Rainfall AS rainfall, landed_at
+    FROM weather_current w JOIN schedule s USING (series, season, round_number)
+),
+laps_current AS (
+    SELECT DISTINCT l.* FROM session_laps l
+    JOIN (SELECT series, season, round_number, max(landed_at) AS m FROM session_laps GROUP BY ALL) x
+      ON l.series = x.series AND l.season = x.season AND l.round_number = x.round_number AND l.landed_at = x.m
+),
+race_laps AS (
+    SELECT l.series, l.season, l.round_number, s.event_name, s.circuit,
+        Driver AS driver, DriverNumber AS driver_number, LapNumber AS lap_number, LapTime / 1e9 AS lap_time,
+        Sector1Time / 1e9 AS sector1_time, Sector2Time / 1e9 AS sector2_time, Sector3Time / 1e9 AS sector3_time,
+        Stint AS stint, Compound AS compound, TyreLife AS tyre_life, SpeedFL AS speed_fl,
+        IsPersonalBest AS is_personal_best, Deleted AS deleted, LapStartTime / 1e9 AS lap_start_time,
+        strftime(LapStartDate, '%Y-%m-%d %H:%M:%S')
+            || CASE WHEN epoch_us(LapStartDate) % 1000000 = 0 THEN ''
+                    ELSE '.' || rtrim(lpad(CAST(epoch_us(LapStartDate) % 1000000 AS VARCHAR), 6, '0'), '0') END
+            AS lap_start_date,
+        landed_at,
+        LapStartTime AS lap_start_ns, LapTime AS lap_time_ns
+    FROM laps_current l JOIN schedule s USING (series, season, round_number)
+),
+fastest_laps AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY series, season, round_number
+            ORDER BY lap_time, driver NULLS LAST, lap_number) AS rn
+        FROM race_laps WHERE lap_time IS NOT NULL AND is_personal_best
+    ) WHERE rn = 1
 )
