@@ -102,6 +102,16 @@ def try_list_files(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _register_stored(spark: SparkSession, qualified: str, location: str) -> None:
+    """Make a table stored by an earlier run known to this session's catalog."""
+    if spark.catalog.tableExists(qualified):
+        return
+    try:
+        spark.catalog.createTable(qualified, path=location, source="parquet")
+    except AnalysisException:
+        pass  # nothing stored yet: the table starts empty
+
+
 def load_raw_tables(
     spark: SparkSession,
     lake_root: str,
@@ -114,6 +124,8 @@ def load_raw_tables(
 
     ``tables`` maps a table name to its lake source and schema. A table whose
     lake folder holds no Parquet file keeps its previous rows and reports 0 files.
+    Tables are stored under ``namespace_location/<table>``, so a later run (or
+    another session) finds and replaces the same folders.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{namespace_location}'")
     report = None
@@ -122,10 +134,13 @@ def load_raw_tables(
         files = try_list_files(spark, path)
         has_files = files is not None and not files.isEmpty()
         qualified = f"{namespace}.{name}"
+        location = f"{namespace_location.rstrip('/')}/{name}"
         if has_files:
-            read_table(spark, path, schema).write.mode("overwrite").saveAsTable(qualified)
+            loaded = read_table(spark, path, schema)
+            loaded.write.mode("overwrite").option("path", location).saveAsTable(qualified)
             counts = files.agg(F.count(F.lit(1)).alias("file_count"))
         else:
+            _register_stored(spark, qualified, location)
             counts = spark.range(1).select(F.lit(0).cast("bigint").alias("file_count"))
         counts = counts.select(F.lit(name).alias("table_name"), "file_count")
         if spark.catalog.tableExists(qualified):
