@@ -308,7 +308,7 @@ def percent_of_leader(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_overview_page(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
-    return season.season_overview_page(*_finals(m), m.mart_race_results)
+    return season.season_overview_page(m.mart_driver_standings, m.mart_race_results)
 
 
 # Championship page.
@@ -340,8 +340,7 @@ def standings_after_round(
 
 
 def championship_battle_page(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
-    m = _models(spark, folder)
-    return championship.championship_battle_page(m.mart_driver_standings, *_finals(m), n)
+    return championship.championship_battle_page(_models(spark, folder).mart_driver_standings, n)
 
 
 # Constructor page.
@@ -365,7 +364,7 @@ def constructor_winning_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def constructor_battle_page(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
-    return constructor.constructor_battle_page(m.mart_constructor_standings, *_finals(m), m.team_palette)
+    return constructor.constructor_battle_page(m.mart_constructor_standings, m.team_palette)
 
 
 # Driver page.

@@ -58,3 +58,27 @@ def with_previous(
 def with_group_max(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` of the row's group."""
     return df.withColumn(name, F.max(value).over(Window.partitionBy(*keys)))
+
+
+def by_season(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by series and season.
+
+    Every window or aggregate keyed by a season, a race, or a driver's season
+    is then satisfied by this one exchange, so a page's metrics share it
+    instead of shuffling the same rows once per metric. A season's rows are
+    bounded by its rounds and entrants.
+    """
+    return df.repartition("series", "season")
+
+
+def first_value_by(value: Column, order: Sequence[Column], keep: Column | None = None) -> Column:
+    """The ``value`` of the row that sorts first by ``order`` among rows where
+    ``keep`` holds, as an aggregate usable over a window; NULL when none.
+
+    ``order`` is a list of ascending sort keys; put ``x.isNull()`` before ``x``
+    to sort NULLs last.
+    """
+    key = F.struct(*order)
+    if keep is not None:
+        key = F.when(keep, key)
+    return F.min_by(value, key)

@@ -8,11 +8,11 @@ no round trip through the driver and no quoting of names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.ranking import first_rows
-from pitwall.plans.season import percent_of_leader
+from pitwall.functions.columns import divide_half_even, truncate_to_long
+from pitwall.operators.ranking import first_rows, first_value_by
 
 SEASON = ["series", "season"]
 DEFAULT_TOP_N = 5
@@ -79,35 +79,48 @@ def standings_after_round(
     )
 
 
-def championship_battle_page(
-    mart: DataFrame,
-    final_drivers: DataFrame,
-    final_constructors: DataFrame,
-    n: int = DEFAULT_TOP_N,
-) -> DataFrame:
-    """Everything the championship page shows, one row per top driver and
-    round: final position, points and percent of the leader, with the round's
-    cumulative points, position and points scored."""
-    top = top_drivers(final_drivers, n)
-    pct = (
-        percent_of_leader(final_drivers, final_constructors)
-        .filter(F.col("kind") == "driver")
-        .select(*SEASON, "pos", F.col("name").alias("driver_name"), "pct", "medal")
-    )
-    finals = top.join(pct, [*SEASON, "pos", "driver_name"], "left").select(
-        *SEASON,
-        "driver_name",
-        F.col("pos").alias("final_pos"),
-        F.col("points").alias("final_points"),
-        "pct",
-        "medal",
+def championship_battle_page(mart: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Everything the championship page shows, one row per round of each
+    season's top ``n`` drivers (matched by name): cumulative points, position
+    and points scored that round, with the driver's final position, whole
+    points, percent of the leader and medal.
+
+    The standings model is partitioned by season, so the final round, the
+    ranking, the set of top names (at most ``n`` per season) and the final
+    values are windows over that one partitioning.
+    """
+    season = Window.partitionBy(*SEASON)
+    final = F.col("round_number") == F.max("round_number").over(season)
+    rows = mart.withColumn("__final", final)
+    rank_order = Window.partitionBy(*SEASON, "__final").orderBy(
+        F.asc_nulls_first("championship_position"),
+        F.asc_nulls_last("driver_name"),
+        F.asc_nulls_last("driver_code"),
     )
-    rounds = _top_rows(mart, top).select(
+    rows = rows.withColumn("__rank", F.when(F.col("__final"), F.row_number().over(rank_order)))
+    rank, name = F.col("__rank"), F.col("driver_name")
+    top_names = F.collect_set(F.when((rank <= n) & name.isNotNull(), name)).over(season)
+    whole = truncate_to_long("cumulative_points")
+    leader = F.max(F.when(F.col("__final"), whole)).over(season)
+    rows = rows.withColumns(
+        {
+            "__top": F.array_contains(top_names, name),
+            "__leader": leader,
+            "__whole": whole,
+        }
+    ).filter(F.col("__top"))
+    driver = Window.partitionBy(*SEASON, "driver_name")
+    final_pos = first_value_by(F.col("championship_position"), [rank], keep=rank.isNotNull()).over(driver)
+    final_whole = first_value_by(F.col("__whole"), [rank], keep=rank.isNotNull()).over(driver)
+    return rows.select(
         *SEASON,
         "round_number",
         "driver_name",
         "cumulative_points",
         "championship_position",
         "points_this_round",
+        final_pos.alias("final_pos"),
+        final_whole.alias("final_points_whole"),
+        divide_half_even(final_whole * 100, F.col("__leader"), 1).alias("pct"),
+        F.when(final_pos <= 3, final_pos).alias("medal"),
     )
-    return rounds.join(finals, [*SEASON, "driver_name"], "left")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import truncate_to_long
-from pitwall.plans.season import percent_of_leader
+from pitwall.functions.columns import divide_half_even, truncate_to_long
+from pitwall.operators.ranking import first_value_by
 
 SEASON = ["series", "season"]
 
@@ -76,24 +76,31 @@ def constructor_winning_margin(final_constructors: DataFrame) -> DataFrame:
     )
 
 
-def constructor_battle_page(
-    mart: DataFrame,
-    final_drivers: DataFrame,
-    final_constructors: DataFrame,
-    palette: DataFrame,
-) -> DataFrame:
+def constructor_battle_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
     """Everything the team page shows, one row per team and round: the
     progression with the team's final position, whole points, percent of the
-    leader, podium place and colour, and the season's winning margin."""
-    pct = (
-        percent_of_leader(final_drivers, final_constructors)
-        .filter(F.col("kind") == "team")
-        .select(*SEASON, F.col("name").alias("constructor_name"), "pos", "points_whole", "pct")
+    leader, podium place (when the season has three teams), the season's
+    champion, runner-up and margin, and the team colour.
+
+    The constructor mart is partitioned by season, so all of these are windows
+    over that one partitioning; the palette is a fixed lookup and is broadcast.
+    """
+    season = Window.partitionBy(*SEASON)
+    rows = mart.withColumn("__final", F.col("round_number") == F.max("round_number").over(season))
+    rank_order = Window.partitionBy(*SEASON, "__final").orderBy(
+        F.asc_nulls_first("championship_position"), F.asc_nulls_last("constructor_name")
     )
-    podium = constructor_podium(final_constructors).select(*SEASON, "constructor_name", "place")
-    margin = constructor_winning_margin(final_constructors)
-    colours = F.broadcast(palette.select(F.col("team_name").alias("constructor_name"), "colour"))
-    rows = mart.select(
+    rows = rows.withColumn("__rank", F.when(F.col("__final"), F.row_number().over(rank_order)))
+    rank, name = F.col("__rank"), F.col("constructor_name")
+    whole = truncate_to_long("cumulative_points")
+    finals = F.count_if(F.col("__final")).over(season)
+    team = Window.partitionBy(*SEASON, "constructor_name")
+    team_rank = F.min(rank).over(team)
+    final_whole = first_value_by(whole, [rank], keep=rank.isNotNull()).over(team)
+    champion_points = F.max(F.when(rank == 1, whole)).over(season)
+    runner_up_points = F.max(F.when(rank == 2, whole)).over(season)
+    colours = F.broadcast(palette.select(F.col("team_name").alias("constructor_name"), F.col("colour").alias("__colour")))
+    page = rows.select(
         *SEASON,
         "round_number",
         "event_name",
@@ -101,11 +108,16 @@ def constructor_battle_page(
         "cumulative_points",
         "championship_position",
         "points_this_round",
+        first_value_by(F.col("championship_position"), [rank], keep=rank.isNotNull()).over(team).alias("final_pos"),
+        final_whole.alias("final_points_whole"),
+        divide_half_even(final_whole * 100, F.max(F.when(F.col("__final"), whole)).over(season), 1).alias("pct"),
+        F.when((finals >= 3) & (team_rank <= 3), team_rank.cast("bigint")).alias("place"),
+        F.max(F.when(rank == 1, name)).over(season).alias("champion"),
+        F.max(F.when(rank == 2, name)).over(season).alias("runner_up"),
+        F.when(F.count_if(rank == 2).over(season) > 0, champion_points - runner_up_points)
+        .otherwise(F.lit(0).cast("bigint"))
+        .alias("margin"),
     )
-    return (
-        rows.join(pct, [*SEASON, "constructor_name"], "left")
-        .join(podium, [*SEASON, "constructor_name"], "left")
-        .join(margin, SEASON, "left")
-        .join(colours, ["constructor_name"], "left")
-        .withColumn("colour", F.coalesce(F.col("colour"), F.lit("#444")))
-    )
+    return page.join(colours, ["constructor_name"], "left").withColumn(
+        "colour", F.coalesce(F.col("__colour"), F.lit("#444"))
+    ).drop("__colour")

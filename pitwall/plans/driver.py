@@ -3,11 +3,11 @@ primary team, for every driver and season at once (names matched exactly)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import divide_half_even, truncate_to_long
-from pitwall.operators.ranking import first_rows
+from pitwall.operators.ranking import by_season, first_rows, first_value_by
 
 DRIVER = ["series", "season", "driver_name"]
 
@@ -109,8 +109,22 @@ def driver_primary_team(mart: DataFrame) -> DataFrame:
 def driver_profile_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
     """Everything the driver page shows, one row per driver and race: the race
     log and plotted position, with the driver's season summary, primary team
-    and that team's colour."""
-    log = mart.filter(F.col("driver_name").isNotNull()).select(
+    and that team's colour.
+
+    The results are partitioned once by season; the summary and the primary
+    team are windows over a driver's season within that partitioning, and the
+    palette is broadcast.
+    """
+    driver = Window.partitionBy(*DRIVER)
+    driver_team = Window.partitionBy(*DRIVER, "team_name")
+    dnf = F.col("did_not_finish")
+    finished = (dnf == F.lit(False)) & F.col("finish_position").isNotNull()
+    rows = by_season(mart.filter(F.col("driver_name").isNotNull())).withColumn(
+        "__team_rows", F.count(F.lit(1)).over(driver_team)
+    )
+    team, team_rows = F.col("team_name"), F.col("__team_rows")
+    primary = first_value_by(team, [team.isNull(), -team_rows, team]).over(driver)
+    page = rows.select(
         *DRIVER,
         "driver_nationality",
         "round_number",
@@ -124,15 +138,25 @@ def driver_profile_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         "did_not_finish",
         "is_podium",
         "is_winner",
-        F.when(F.col("did_not_finish"), F.lit(RETIREMENT_POSITION).cast("bigint"))
+        F.when(dnf, F.lit(RETIREMENT_POSITION).cast("bigint"))
         .otherwise(F.col("finish_position"))
         .alias("plotted_position"),
+        F.count_if(F.col("is_winner")).over(driver).alias("wins"),
+        F.count_if(F.col("is_podium")).over(driver).alias("podiums"),
+        truncate_to_long(F.sum("points").over(driver)).alias("points_whole"),
+        F.count_if(dnf).over(driver).alias("retirements"),
+        divide_half_even(
+            F.sum(F.when(finished, F.col("finish_position"))).over(driver),
+            F.count_if(finished).over(driver),
+            1,
+        ).alias("mean_finish"),
+        primary.alias("primary_team"),
+        F.coalesce(
+            first_value_by(team_rows, [team.isNull(), -team_rows, team], keep=team.isNotNull()).over(driver),
+            F.lit(0).cast("bigint"),
+        ).alias("primary_team_races"),
     )
-    colours = F.broadcast(palette.select(F.col("team_name").alias("primary_team"), "colour"))
-    summary = (
-        driver_season_summary(mart)
-        .join(driver_primary_team(mart), DRIVER, "left")
-        .join(colours, ["primary_team"], "left")
-        .withColumn("colour", F.coalesce(F.col("colour"), F.lit("#444")))
-    )
-    return log.join(summary, DRIVER, "left")
+    colours = F.broadcast(palette.select(F.col("team_name").alias("primary_team"), F.col("colour").alias("__colour")))
+    return page.join(colours, ["primary_team"], "left").withColumn(
+        "colour", F.coalesce(F.col("__colour"), F.lit("#444"))
+    ).drop("__colour")

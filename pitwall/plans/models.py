@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.ranking import with_previous
+from pitwall.operators.ranking import by_season, with_previous
 
 RACE_KEY = ["series", "season", "round_number"]
 
@@ -102,8 +102,10 @@ def championship_progression(
     joined = stg_standings.join(drivers, ["series", "season", "driver_code"], "left").join(
         meta, RACE_KEY, "left"
     )
+    # One exchange by season serves the lag window here and every per-season
+    # window of the pages built on this model.
     lagged = with_previous(
-        joined,
+        by_season(joined),
         ["series", "season", "driver_code"],
         [F.col("round_number")],
         previous={"prev_championship_position": "championship_position"},
@@ -139,7 +141,7 @@ def mart_constructor_standings(
         meta, RACE_KEY, "left"
     )
     lagged = with_previous(
-        joined,
+        by_season(joined),
         ["series", "season", "constructor_id"],
         [F.col("round_number")],
         deltas={"points_this_round": "cumulative_points"},

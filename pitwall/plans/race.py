@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import truncate_to_long
-from pitwall.operators.ranking import first_rows
+from pitwall.operators.ranking import by_season, first_rows, first_value_by
 
 RACE = ["series", "season", "round_number"]
 
@@ -155,12 +155,39 @@ def team_colour_lookup(mart: DataFrame, palette: DataFrame) -> DataFrame:
 
 def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
     """Everything the race page shows, one row per result: classification,
-    labels and colour, with the race's label, summary, podium and gainer."""
-    colours = F.broadcast(palette.select("team_name", F.col("colour").alias("colour")))
-    rows = mart.select(
+    labels and colour, with the race's label, retirements, total points,
+    podium names and biggest gainer.
+
+    The results are partitioned once by season; every race-level value is a
+    window over that partitioning, so the page costs one exchange however many
+    metrics it shows. The palette is a fixed lookup and is broadcast.
+    """
+    race = Window.partitionBy(*RACE)
+    dnf = F.col("did_not_finish")
+    finisher = F.coalesce(dnf == F.lit(False), F.lit(False))
+    name, code, gain, pos = (F.col(c) for c in ("driver_name", "driver_code", "positions_gained", "finish_position"))
+    finish_order = Window.partitionBy(*RACE, "__finisher").orderBy(
+        F.asc_nulls_first("finish_position"), F.asc_nulls_last("driver_name"), F.asc_nulls_last("driver_code")
+    )
+    rows = by_season(mart).withColumn("__finisher", finisher)
+    rows = rows.withColumn("__rank", F.when(F.col("__finisher"), F.row_number().over(finish_order)))
+    rank = F.col("__rank")
+    enough = F.count_if(F.col("__finisher")).over(race) >= 3
+    podium = {}
+    for k in (1, 2, 3):
+        placed_k = F.col("__finisher") & (pos == k)
+        exact = first_value_by(name, [rank], keep=placed_k).over(race)
+        has_exact = F.count_if(placed_k).over(race) > 0
+        fallback = F.max(F.when(rank == k, name)).over(race) if k > 1 else F.lit(None).cast("string")
+        podium[f"podium_{k}"] = F.when(enough, F.when(has_exact, exact).otherwise(fallback))
+    colours = F.broadcast(palette.select("team_name", F.col("colour").alias("__colour")))
+    page = rows.select(
         *RACE,
         "event_name",
-        F.col("finish_position").alias("pos"),
+        F.concat(F.lit("Round "), F.col("round_number").cast("string"), F.lit("  ·  "), F.col("event_name")).alias(
+            "round_label"
+        ),
+        pos.alias("pos"),
         "driver_code",
         "driver_name",
         "driver_nationality",
@@ -170,35 +197,15 @@ def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         "points",
         "status",
         "did_not_finish",
+        F.when(dnf, F.lit("DNF")).otherwise(pos.cast("string")).alias("position_label"),
+        F.when(~F.coalesce(dnf, F.lit(False)), truncate_to_long("points")).alias("points_whole"),
+        F.count_if(dnf).over(race).alias("retirements"),
+        truncate_to_long(F.sum("points").over(race)).alias("total_points"),
+        *[c.alias(n) for n, c in podium.items()],
+        first_value_by(
+            name, [gain.isNull(), -gain, name.isNull(), name, code.isNull(), code]
+        ).over(race).alias("biggest_gainer"),
     )
-    rows = rows.withColumns(
-        {
-            "position_label": F.when(F.col("did_not_finish"), F.lit("DNF")).otherwise(
-                F.col("pos").cast("string")
-            ),
-            "points_whole": F.when(
-                F.col("did_not_finish").isNull() | ~F.col("did_not_finish"),
-                truncate_to_long("points"),
-            ),
-            "round_label": F.concat(
-                F.lit("Round "),
-                F.col("round_number").cast("string"),
-                F.lit("  ·  "),
-                F.col("event_name"),
-            ),
-        }
-    )
-    rows = rows.join(colours, ["team_name"], "left").withColumn(
-        "colour", F.coalesce(F.col("colour"), F.lit(DEFAULT_TEAM_COLOUR))
-    )
-    podium = race_podium(mart).groupBy(*RACE).agg(
-        F.max(F.when(F.col("slot") == 1, F.col("driver_name"))).alias("podium_1"),
-        F.max(F.when(F.col("slot") == 2, F.col("driver_name"))).alias("podium_2"),
-        F.max(F.when(F.col("slot") == 3, F.col("driver_name"))).alias("podium_3"),
-    )
-    gainer = biggest_gainer(mart).select(*RACE, F.col("driver_name").alias("biggest_gainer"))
-    return (
-        rows.join(race_summary(mart), RACE, "left")
-        .join(podium, RACE, "left")
-        .join(gainer, RACE, "left")
-    )
+    return page.join(colours, ["team_name"], "left").withColumn(
+        "colour", F.coalesce(F.col("__colour"), F.lit(DEFAULT_TEAM_COLOUR))
+    ).drop("__colour")

@@ -3,11 +3,11 @@ each entrant's share of the leader's points, for every series and season."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import divide_half_even, truncate_to_long
-from pitwall.operators.ranking import first_rows, with_group_max
+from pitwall.operators.ranking import by_season, first_rows, first_value_by, with_group_max
 
 SEASON = ["series", "season"]
 
@@ -125,25 +125,43 @@ def percent_of_leader(final_drivers: DataFrame, final_constructors: DataFrame) -
     )
 
 
-def season_overview_page(
-    final_drivers: DataFrame,
-    final_constructors: DataFrame,
-    mart_race_results: DataFrame,
-) -> DataFrame:
+def season_overview_page(mart_driver_standings: DataFrame, mart_race_results: DataFrame) -> DataFrame:
     """Everything the season page shows, one row per final driver standing:
-    the standing with its percent of the leader and medal, plus the season's
-    podium names, most-wins and most-podiums drivers."""
-    pct = percent_of_leader(final_drivers, final_constructors).filter(F.col("kind") == "driver")
-    podium = season_podium(final_drivers).groupBy(*SEASON).agg(
-        F.max(F.when(F.col("place") == 1, F.col("driver_name"))).alias("champion"),
-        F.max(F.when(F.col("place") == 2, F.col("driver_name"))).alias("runner_up"),
-        F.max(F.when(F.col("place") == 3, F.col("driver_name"))).alias("third"),
+    whole points, percent of the leader and medal, the season's podium names,
+    and its most-wins and most-podiums drivers.
+
+    Both marts are partitioned by season (the standings model already is), so
+    the final round, leader, podium and the win and podium counts are windows
+    and aggregates over that partitioning, and the two sides join without
+    another exchange.
+    """
+    season = Window.partitionBy(*SEASON)
+    finals = final_driver_rows(mart_driver_standings)
+    name, code, pos = F.col("driver_name"), F.col("driver_code"), F.col("pos")
+    whole = truncate_to_long("points")
+    by_name = [name.isNull(), name, code.isNull(), code]
+    standings = finals.select(
+        *SEASON,
+        "pos",
+        "driver_name",
+        "driver_code",
+        whole.alias("points_whole"),
+        divide_half_even(whole * 100, F.max(whole).over(season), 1).alias("pct"),
+        F.when(pos <= 3, pos).alias("medal"),
+        first_value_by(name, by_name, keep=pos == 1).over(season).alias("champion"),
+        first_value_by(name, by_name, keep=pos == 2).over(season).alias("runner_up"),
+        first_value_by(name, by_name, keep=pos == 3).over(season).alias("third"),
+    )
+    counts = (
+        by_season(mart_race_results)
+        .groupBy(*SEASON, "driver_name")
+        .agg(F.count_if(F.col("is_winner")).alias("wins"), F.count_if(F.col("is_podium")).alias("podiums"))
     )
-    wins = most_wins(mart_race_results).withColumnRenamed("driver_name", "most_wins_driver")
-    pods = most_podiums(mart_race_results).withColumnRenamed("driver_name", "most_podiums_driver")
-    return (
-        pct.select(*SEASON, "pos", F.col("name").alias("driver_name"), "points_whole", "pct", "medal")
-        .join(podium, SEASON, "left")
-        .join(wins, SEASON, "left")
-        .join(pods, SEASON, "left")
+    wins, podiums = F.col("wins"), F.col("podiums")
+    leaders = counts.groupBy(*SEASON).agg(
+        first_value_by(name, [-wins, name.isNull(), name], keep=wins > 0).alias("most_wins_driver"),
+        F.max(F.when(wins > 0, wins)).alias("most_wins"),
+        first_value_by(name, [-podiums, name.isNull(), name], keep=podiums > 0).alias("most_podiums_driver"),
+        F.max(F.when(podiums > 0, podiums)).alias("most_podiums"),
     )
+    return standings.join(leaders, SEASON, "left")
