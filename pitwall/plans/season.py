@@ -97,34 +97,33 @@ def season_podium(final_drivers: DataFrame) -> DataFrame:
     )
 
 
-def percent_of_leader(final_drivers: DataFrame, final_constructors: DataFrame) -> DataFrame:
-    """Whole points as a percentage of the season leader's whole points, one
-    decimal with exact halves to even; NULL when the leader has 0. Medal for
-    the first three positions."""
-    rows = final_drivers.select(
-        F.lit("driver").alias("kind"), *SEASON, "pos", F.col("driver_name").alias("name"), "points"
-    ).unionByName(
-        final_constructors.select(
-            F.lit("team").alias("kind"),
-            *SEASON,
-            "pos",
-            F.col("constructor_name").alias("name"),
-            "points",
-        )
-    )
-    whole = rows.withColumn("points_whole", truncate_to_long("points"))
-    led = with_group_max(whole, ["kind", *SEASON], "points_whole", "__leader")
-    return led.select(
-        "kind",
+def _share_of_leader(rows: DataFrame, kind: str) -> DataFrame:
+    whole = truncate_to_long("points")
+    leader = F.max(whole).over(Window.partitionBy(*SEASON))
+    return rows.select(
+        F.lit(kind).alias("kind"),
         *SEASON,
         "pos",
         "name",
-        "points_whole",
-        divide_half_even(F.col("points_whole") * 100, F.col("__leader"), 1).alias("pct"),
+        whole.alias("points_whole"),
+        divide_half_even(whole * 100, leader, 1).alias("pct"),
         F.when(F.col("pos") <= 3, F.col("pos")).alias("medal"),
     )
 
 
+def percent_of_leader(final_drivers: DataFrame, final_constructors: DataFrame) -> DataFrame:
+    """Whole points as a percentage of the season leader's whole points, one
+    decimal with exact halves to even; NULL when the leader has 0. Medal for
+    the first three positions.
+
+    Each kind is computed on its own before the union, where its rows are
+    still partitioned by season, so the leader needs no further exchange.
+    """
+    drivers = _share_of_leader(final_drivers.withColumnRenamed("driver_name", "name"), "driver")
+    teams = _share_of_leader(final_constructors.withColumnRenamed("constructor_name", "name"), "team")
+    return drivers.unionByName(teams)
+
+
 def season_overview_page(mart_driver_standings: DataFrame, mart_race_results: DataFrame) -> DataFrame:
     """Everything the season page shows, one row per final driver standing:
     whole points, percent of the leader and medal, the season's podium names,

@@ -46,11 +46,16 @@ def replace_seasons(df: DataFrame, path: str) -> None:
 def replace_season(df: DataFrame, path: str, season: int) -> None:
     """Replace one season's partition with ``df``'s rows of that season.
 
-    The partition folder is overwritten directly, so a season with no rows is
-    emptied rather than left as it was; other seasons are untouched.
+    Rows are written with a dynamic partition overwrite, which swaps the
+    season's folder only when the job commits. A season with no rows has its
+    folder overwritten directly with an empty file, so it is emptied rather
+    than left as it was. Other seasons are untouched either way.
     """
-    rows = df.filter(F.col(PARTITION) == F.lit(season)).drop(PARTITION)
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={season}")
+    rows = df.filter(F.col(PARTITION) == F.lit(season))
+    if rows.isEmpty():
+        rows.drop(PARTITION).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={season}")
+    else:
+        replace_seasons(rows, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
