@@ -1,7 +1,10 @@
 """Access to the landed tables of one archive folder.
 
 The archive holds one Parquet dataset per table, named ``<table>.parquet``
-(a single file or a folder of files). Schemas come from the Parquet footers.
+(a single file or a folder of files). The known tables are read with their
+declared schemas (``pitwall.functions.schemas.LANDED``), which spares a footer
+read per table; ``declared=False`` takes the schemas from the footers
+instead, so extra feed columns pass through.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.schemas import LANDED
+
 API_RESPONSES = "api_responses"
 SESSION_SCHEDULE = "session_schedule"
 SESSION_RESULTS = "session_results"
@@ -40,19 +45,23 @@ class Archive:
     spark: SparkSession
     folder: str
     landed_before: dt.datetime | None = None
+    declared: bool = True
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(table))
+        reader = self.spark.read
+        if self.declared and table in LANDED:
+            reader = reader.schema(LANDED[table])
+        df = reader.parquet(self.path(table))
         column = _LANDING_TIME.get(table)
         if self.landed_before is not None and column is not None:
             df = df.filter(F.col(column) < F.lit(self.landed_before).cast("timestamp_ntz"))
         return df
 
     def as_of(self, landed_before: dt.datetime) -> Archive:
-        return Archive(self.spark, self.folder, landed_before)
+        return Archive(self.spark, self.folder, landed_before, self.declared)
 
     @property
     def api_responses(self) -> DataFrame:
