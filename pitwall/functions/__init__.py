@@ -3,6 +3,7 @@
 from pitwall.functions.columns import (
     date_text,
     divide_half_even,
+    durations_to_seconds,
     join_name,
     nanos_to_seconds,
     parse_integer,
@@ -18,6 +19,7 @@ from pitwall.functions.columns import (
 __all__ = [
     "date_text",
     "divide_half_even",
+    "durations_to_seconds",
     "join_name",
     "nanos_to_seconds",
     "parse_integer",

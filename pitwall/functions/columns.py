@@ -26,6 +26,18 @@ def nanos_to_seconds(c: Column | str) -> Column:
     return (col_of(c) / F.lit(NANOS_PER_SECOND)).cast("double")
 
 
+def durations_to_seconds(df, tick_columns, unit: float = NANOS_PER_SECOND):
+    """Turn integer duration columns (``unit`` ticks per second) into float
+    seconds in place; a missing value stays NULL."""
+    ticks = set(tick_columns)
+    return df.select(
+        *[
+            ((F.col(c) / F.lit(unit)).cast("double") if c in ticks else F.col(c)).alias(c)
+            for c in df.columns
+        ]
+    )
+
+
 def parse_integer(c: Column | str) -> Column:
     """A base-10 integer written as text, or NULL when the text is not one."""
     c = col_of(c)

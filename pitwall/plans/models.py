@@ -26,10 +26,27 @@ def race_meta(stg_results: DataFrame) -> DataFrame:
     )
 
 
-def race_results_enriched(stg_results: DataFrame, stg_drivers: DataFrame) -> DataFrame:
-    """Results with driver nationality and birth date, positions gained
-    (finish minus grid: negative means places gained) and a retirement flag
-    (status other than exactly ``Finished``; NULL status gives NULL)."""
+GAIN_STORED = "stored"
+GAIN_DOCUMENTED = "documented"
+
+
+def race_results_enriched(
+    stg_results: DataFrame, stg_drivers: DataFrame, gain_sign: str = GAIN_STORED
+) -> DataFrame:
+    """Results with driver nationality and birth date, positions gained and a
+    retirement flag (status other than exactly ``Finished``; NULL status gives
+    NULL).
+
+    ``positions_gained`` is finish minus grid by default, so a negative value
+    means places gained; ``gain_sign='documented'`` gives grid minus finish.
+    """
+    finish, grid = F.col("finish_position"), F.col("grid_position")
+    if gain_sign == GAIN_STORED:
+        gained = finish - grid
+    elif gain_sign == GAIN_DOCUMENTED:
+        gained = grid - finish
+    else:
+        raise ValueError(f"unknown gain sign {gain_sign!r}")
     drivers = stg_drivers.select(
         "series",
         "season",
@@ -54,7 +71,7 @@ def race_results_enriched(stg_results: DataFrame, stg_drivers: DataFrame) -> Dat
         "team_name",
         "finish_position",
         "grid_position",
-        (F.col("finish_position") - F.col("grid_position")).alias("positions_gained"),
+        gained.alias("positions_gained"),
         "points",
         "status",
         (F.col("status") != F.lit("Finished")).alias("did_not_finish"),

@@ -85,11 +85,11 @@ def refresh(
     raw = {name: spark.table(f"{namespace}.{name}") for name in tables}
     models = RaceModels(archive, raw)
     for view in STAGING_VIEWS:
-        getattr(models, view).createOrReplaceTempView(view)
+        lake.materialize(getattr(models, view), view, "view")
 
     marts = f"{root}/marts"
-    lake.write_mart(models.mart_race_results, f"{marts}/mart_race_results")
-    lake.write_mart(models.mart_constructor_standings, f"{marts}/mart_constructor_standings")
+    for mart in ("mart_race_results", "mart_constructor_standings"):
+        lake.materialize(getattr(models, mart), mart, "table", f"{marts}/{mart}")
     history.run_incremental(spark, models.championship_progression, f"{marts}/mart_driver_standings")
 
     checks = f"{root}/checks"

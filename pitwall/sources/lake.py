@@ -82,6 +82,23 @@ def parquet_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
+    """Publish a model: ``view`` registers a temporary view (staging and
+    intermediate layers stay lazy); ``table`` rebuilds it in full as Parquet at
+    ``path``, partitioned by season when it has that column, and returns the
+    stored table."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind == "table":
+        writer = df.write.mode("overwrite")
+        if PARTITION in df.columns:
+            writer = writer.partitionBy(PARTITION)
+        writer.parquet(path)
+        return read_table(df.sparkSession, path, lake_schema(df))
+    raise ValueError(f"unknown kind {kind!r}")
+
+
 def write_mart(df: DataFrame, path: str) -> None:
     """Rebuild a mart in full, partitioned by season."""
     df.write.mode("overwrite").partitionBy(PARTITION).parquet(path)

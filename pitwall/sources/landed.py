@@ -40,18 +40,24 @@ class Archive:
 
     ``landed_before`` narrows every table with a landing time to the rows that
     had landed before that instant, which replays the archive as it stood then.
+    With ``skip_unreadable`` a landed file that cannot be read is skipped, so
+    the rounds in the other files still load; ``skipped_rounds`` then reports
+    the rounds that are missing.
     """
 
     spark: SparkSession
     folder: str
     landed_before: dt.datetime | None = None
     declared: bool = True
+    skip_unreadable: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
         reader = self.spark.read
+        if self.skip_unreadable:
+            reader = reader.option("ignoreCorruptFiles", "true")
         if self.declared and table in LANDED:
             reader = reader.schema(LANDED[table])
         df = reader.parquet(self.path(table))
@@ -61,7 +67,7 @@ class Archive:
         return df
 
     def as_of(self, landed_before: dt.datetime) -> Archive:
-        return Archive(self.spark, self.folder, landed_before, self.declared)
+        return Archive(self.spark, self.folder, landed_before, self.declared, self.skip_unreadable)
 
     @property
     def api_responses(self) -> DataFrame:

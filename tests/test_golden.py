@@ -228,3 +228,18 @@ def test_constructor_margin_without_runner_up(spark):
     row = constructor.constructor_winning_margin(finals).collect()[0]
     assert (row["champion"], row["champion_points"], row["runner_up"], row["margin"]) == ("Solo", 40, None, 0)
     assert constructor.constructor_podium(finals).count() == 0
+
+
+def test_documented_gain_sign_flips_the_stored_one(spark, frames):
+    results = frames["mart"]
+    stored = {(r["round_number"], r["driver_code"]): r["positions_gained"] for r in results.collect()}
+    drivers = spark.createDataFrame([], STG_DRIVERS)
+    stg = frames["enriched"].select(
+        "series", "season", "round_number", "event_name", "event_date", "circuit", "country",
+        "driver_number", "driver_code", "driver_name", "team_name", "finish_position",
+        "grid_position", "points", "status",
+    )
+    documented = models.race_results_enriched(stg, drivers, gain_sign="documented").collect()
+    for r in documented:
+        s = stored[(r["round_number"], r["driver_code"])]
+        assert r["positions_gained"] == (None if s is None else -s)

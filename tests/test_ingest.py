@@ -212,3 +212,19 @@ def test_exact_halves_round_to_even(spark):
     df = spark.createDataFrame(rows, "n bigint, d bigint")
     got = [r[0] for r in df.select(divide_half_even(F.col("n"), F.col("d"), 1)).collect()]
     assert got == [62.2, 62.4, 0.3, 0.7, -62.2, None, None]
+
+
+def test_durations_to_seconds_and_name_collisions(spark):
+    from pitwall.functions.columns import durations_to_seconds, snake_case_columns
+
+    df = spark.createDataFrame([(1_500_000_000, None, "x")], "LapTime bigint, Sector1Time bigint, Driver string")
+    row = durations_to_seconds(df, ["LapTime", "Sector1Time"]).collect()[0]
+    assert (row["LapTime"], row["Sector1Time"], row["Driver"]) == (1.5, None, "x")
+    assert snake_case_columns(df).columns == ["lap_time", "sector1_time", "driver"]
+    clash = spark.createDataFrame([(1, 2)], "LapTime bigint, lap_time bigint")
+    try:
+        snake_case_columns(clash)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("colliding names were accepted")
