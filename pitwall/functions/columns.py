@@ -1,7 +1,10 @@
 """Column expressions shared by the jobs.
 
 Every helper returns a JVM-side expression, so it stays inside whole-stage
-code generation; none of them needs a Python UDF.
+code generation; none of them needs a Python UDF. The ``*_sql`` helpers give
+the same expressions as SQL text for ``selectExpr``: a projection written as
+text is built in the JVM in one call instead of one call per column object,
+which keeps plan construction cheap for the wide staging projections.
 """
 
 from __future__ import annotations
@@ -15,6 +18,38 @@ NANOS_PER_SECOND = 1e9
 
 # Integers as the feeds write them: optional blanks and sign, then digits.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# The same pattern inside a SQL string literal, where backslashes are escaped.
+_INTEGER_TEXT_SQL = r"^\\s*[+-]?[0-9]+\\s*$"
+
+
+def integer_sql(x: str) -> str:
+    """SQL: the base-10 integer written in text ``x``, or NULL."""
+    return f"CASE WHEN {x} RLIKE '{_INTEGER_TEXT_SQL}' THEN try_cast({x} AS BIGINT) END"
+
+
+def number_sql(x: str) -> str:
+    """SQL: the number written in text ``x``, or NULL."""
+    return f"try_cast({x} AS DOUBLE)"
+
+
+def round_to_long_sql(x: str) -> str:
+    """SQL: nearest integer of ``x``, halves away from zero; NULL and NaN give NULL."""
+    return f"try_cast(round(nanvl(CAST({x} AS DOUBLE), CAST(NULL AS DOUBLE))) AS BIGINT)"
+
+
+def nanos_to_seconds_sql(x: str) -> str:
+    """SQL: integer nanoseconds ``x`` as float seconds."""
+    return f"CAST({x} / {NANOS_PER_SECOND!r} AS DOUBLE)"
+
+
+def iso_date_sql(x: str) -> str:
+    """SQL: the ``yyyy-MM-dd`` date in text ``x``, or NULL."""
+    return f"CASE WHEN {x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({x}, 'yyyy-MM-dd') END"
+
+
+def full_name_sql(given: str, family: str) -> str:
+    """SQL: non-NULL name parts joined by one space; NULL when both are NULL."""
+    return f"CASE WHEN {given} IS NULL AND {family} IS NULL THEN NULL ELSE concat_ws(' ', {given}, {family}) END"
 
 
 def col_of(c: Column | str) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]):
-    return [left[c].eqNullSafe(right[c]) for c in columns]
+def _null_safe_on(columns: Sequence[str]):
+    """Null-safe equality of the ``l`` and ``r`` sides on every column."""
+    return F.expr(" AND ".join(f"l.`{c}` <=> r.`{c}`" for c in columns))
 
 
 def keep_latest_rows(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -27,7 +28,7 @@ def keep_latest_rows(df: DataFrame, keys: Sequence[str], order_col: str) -> Data
     small and falls back to a sort-merge join with skew splitting when not.
     """
     marks = df.groupBy(*keys).agg(F.max(order_col).alias(order_col))
-    return df.join(marks, _null_safe_on(df, marks, [*keys, order_col]), "left_semi")
+    return df.alias("l").join(marks.alias("r"), _null_safe_on([*keys, order_col]), "left_semi")
 
 
 def latest_record(
@@ -40,7 +41,8 @@ def latest_record(
 
     Exact copies collapse into one, since they carry the same tuple.
     """
-    latest = F.max(F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in value_cols]))
-    return df.groupBy(*keys).agg(latest.alias("__latest")).select(
-        *keys, *[F.col(f"__latest.{c}").alias(c) for c in [*order_cols, *value_cols]]
+    fields = [*order_cols, *value_cols]
+    latest = F.expr(f"max(struct({', '.join(f'`{c}`' for c in fields)}))")
+    return df.groupBy(*keys).agg(latest.alias("__latest")).selectExpr(
+        *keys, *[f"__latest.`{c}` AS `{c}`" for c in fields]
     )

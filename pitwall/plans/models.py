@@ -19,10 +19,11 @@ RACE_KEY = ["series", "season", "round_number"]
 def race_meta(stg_results: DataFrame) -> DataFrame:
     """One event name and date per race, from its first row by finish position
     (NULL first). Picked with a partial aggregate rather than a window."""
-    order = F.struct(F.col("finish_position").isNotNull(), F.col("finish_position"))
-    first = F.min_by(F.struct("event_name", "event_date"), order)
-    return stg_results.groupBy(*RACE_KEY).agg(first.alias("m")).select(
-        *RACE_KEY, F.col("m.event_name").alias("event_name"), F.col("m.event_date").alias("event_date")
+    first = F.expr(
+        "min_by(struct(event_name, event_date), struct(finish_position IS NOT NULL, finish_position))"
+    )
+    return stg_results.groupBy(*RACE_KEY).agg(first.alias("m")).selectExpr(
+        *RACE_KEY, "m.event_name AS event_name", "m.event_date AS event_date"
     )
 
 
@@ -40,22 +41,17 @@ def race_results_enriched(
     ``positions_gained`` is finish minus grid by default, so a negative value
     means places gained; ``gain_sign='documented'`` gives grid minus finish.
     """
-    finish, grid = F.col("finish_position"), F.col("grid_position")
     if gain_sign == GAIN_STORED:
-        gained = finish - grid
+        gained = "finish_position - grid_position"
     elif gain_sign == GAIN_DOCUMENTED:
-        gained = grid - finish
+        gained = "grid_position - finish_position"
     else:
         raise ValueError(f"unknown gain sign {gain_sign!r}")
-    drivers = stg_drivers.select(
-        "series",
-        "season",
-        "driver_code",
-        F.col("nationality").alias("driver_nationality"),
-        "date_of_birth",
+    drivers = stg_drivers.selectExpr(
+        "series", "season", "driver_code", "nationality AS driver_nationality", "date_of_birth"
     )
     joined = stg_results.join(drivers, ["series", "season", "driver_code"], "left")
-    return joined.select(
+    return joined.selectExpr(
         "series",
         "season",
         "round_number",
@@ -71,16 +67,16 @@ def race_results_enriched(
         "team_name",
         "finish_position",
         "grid_position",
-        gained.alias("positions_gained"),
+        f"{gained} AS positions_gained",
         "points",
         "status",
-        (F.col("status") != F.lit("Finished")).alias("did_not_finish"),
+        "status <> 'Finished' AS did_not_finish",
     )
 
 
 def mart_race_results(enriched: DataFrame) -> DataFrame:
     """Enriched results with podium and winner flags, whatever the status."""
-    return enriched.select(
+    return enriched.selectExpr(
         "series",
         "season",
         "round_number",
@@ -98,8 +94,8 @@ def mart_race_results(enriched: DataFrame) -> DataFrame:
         "points",
         "status",
         "did_not_finish",
-        (F.col("finish_position") <= 3).alias("is_podium"),
-        (F.col("finish_position") == 1).alias("is_winner"),
+        "finish_position <= 3 AS is_podium",
+        "finish_position = 1 AS is_winner",
     )
 
 
@@ -109,12 +105,8 @@ def championship_progression(
     """Driver standings per round with names, race labels, the previous
     position and the points scored since the driver's previous standings row
     (NULL on the first; after a gap it spans several rounds)."""
-    drivers = stg_drivers.select(
-        "series",
-        "season",
-        "driver_code",
-        F.col("full_name").alias("driver_name"),
-        F.col("nationality").alias("driver_nationality"),
+    drivers = stg_drivers.selectExpr(
+        "series", "season", "driver_code", "full_name AS driver_name", "nationality AS driver_nationality"
     )
     joined = stg_standings.join(drivers, ["series", "season", "driver_code"], "left").join(
         meta, RACE_KEY, "left"
@@ -128,7 +120,7 @@ def championship_progression(
         previous={"prev_championship_position": "championship_position"},
         deltas={"points_this_round": "cumulative_points"},
     )
-    return lagged.select(
+    return lagged.selectExpr(
         "series",
         "season",
         "round_number",
@@ -151,8 +143,8 @@ def mart_constructor_standings(
 ) -> DataFrame:
     """Team standings per round with nationality, race labels and points scored
     since the team's previous standings row. The name comes from the standings."""
-    teams = stg_constructors.select(
-        "series", "season", "constructor_id", F.col("nationality").alias("constructor_nationality")
+    teams = stg_constructors.selectExpr(
+        "series", "season", "constructor_id", "nationality AS constructor_nationality"
     )
     joined = stg_standings.join(teams, ["series", "season", "constructor_id"], "left").join(
         meta, RACE_KEY, "left"
@@ -163,7 +155,7 @@ def mart_constructor_standings(
         [F.col("round_number")],
         deltas={"points_this_round": "cumulative_points"},
     )
-    return lagged.select(
+    return lagged.selectExpr(
         "series",
         "season",
         "round_number",

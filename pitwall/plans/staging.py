@@ -7,15 +7,14 @@ that read them; nothing here is materialised.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitwall.functions.columns import parse_integer, parse_iso_date, round_to_long
+from pitwall.functions.columns import integer_sql, iso_date_sql, round_to_long_sql
 
 
 def stg_race_results(race_results: DataFrame) -> DataFrame:
     """Results with driver and position names; positions rounded to whole numbers
     (halves away from zero), NULL and NaN giving NULL."""
-    return race_results.select(
+    return race_results.selectExpr(
         "series",
         "season",
         "round_number",
@@ -23,83 +22,79 @@ def stg_race_results(race_results: DataFrame) -> DataFrame:
         "event_date",
         "circuit",
         "country",
-        F.col("driver_number").cast("string").alias("driver_number"),
-        F.col("abbreviation").alias("driver_code"),
-        F.col("full_name").alias("driver_name"),
+        "CAST(driver_number AS STRING) AS driver_number",
+        "abbreviation AS driver_code",
+        "full_name AS driver_name",
         "team_name",
-        round_to_long("position").alias("finish_position"),
-        round_to_long("grid_position").alias("grid_position"),
-        F.col("points").cast("double").alias("points"),
+        f"{round_to_long_sql('position')} AS finish_position",
+        f"{round_to_long_sql('grid_position')} AS grid_position",
+        "CAST(points AS DOUBLE) AS points",
         "status",
     )
 
 
 def stg_race_weather(race_weather: DataFrame) -> DataFrame:
     """Weather readings with unit-suffixed names."""
-    return race_weather.select(
+    return race_weather.selectExpr(
         "series",
         "season",
         "round_number",
         "event_name",
         "circuit",
-        F.col("time").cast("double").alias("session_time_seconds"),
-        F.col("air_temp").cast("double").alias("air_temp_c"),
-        F.col("track_temp").cast("double").alias("track_temp_c"),
-        F.col("humidity").cast("double").alias("humidity_pct"),
-        F.col("pressure").cast("double").alias("pressure_mbar"),
-        F.col("wind_speed").cast("double").alias("wind_speed_ms"),
-        round_to_long("wind_direction").alias("wind_direction_deg"),
-        F.col("rainfall").cast("boolean").alias("is_raining"),
+        "CAST(`time` AS DOUBLE) AS session_time_seconds",
+        "CAST(air_temp AS DOUBLE) AS air_temp_c",
+        "CAST(track_temp AS DOUBLE) AS track_temp_c",
+        "CAST(humidity AS DOUBLE) AS humidity_pct",
+        "CAST(pressure AS DOUBLE) AS pressure_mbar",
+        "CAST(wind_speed AS DOUBLE) AS wind_speed_ms",
+        f"{round_to_long_sql('wind_direction')} AS wind_direction_deg",
+        "CAST(rainfall AS BOOLEAN) AS is_raining",
     )
 
 
 def stg_drivers(drivers: DataFrame) -> DataFrame:
     """Drivers with a typed number and birth date, without the encyclopedia link."""
-    return drivers.select(
+    return drivers.selectExpr(
         "series",
         "season",
         "driver_id",
         "driver_code",
-        parse_integer("permanent_number").alias("permanent_number"),
+        f"{integer_sql('permanent_number')} AS permanent_number",
         "given_name",
         "family_name",
         "full_name",
-        parse_iso_date("date_of_birth").alias("date_of_birth"),
+        f"{iso_date_sql('date_of_birth')} AS date_of_birth",
         "nationality",
     )
 
 
 def stg_constructors(constructors: DataFrame) -> DataFrame:
-    return constructors.select(
-        "series",
-        "season",
-        "constructor_id",
-        F.col("name").alias("constructor_name"),
-        "nationality",
+    return constructors.selectExpr(
+        "series", "season", "constructor_id", "name AS constructor_name", "nationality"
     )
 
 
 def stg_driver_standings(driver_standings: DataFrame) -> DataFrame:
-    return driver_standings.select(
+    return driver_standings.selectExpr(
         "series",
         "season",
         "round_number",
         "driver_id",
         "driver_code",
-        F.col("position").alias("championship_position"),
-        F.col("points").alias("cumulative_points"),
-        F.col("wins").alias("cumulative_wins"),
+        "position AS championship_position",
+        "points AS cumulative_points",
+        "wins AS cumulative_wins",
     )
 
 
 def stg_constructor_standings(constructor_standings: DataFrame) -> DataFrame:
-    return constructor_standings.select(
+    return constructor_standings.selectExpr(
         "series",
         "season",
         "round_number",
         "constructor_id",
         "constructor_name",
-        F.col("position").alias("championship_position"),
-        F.col("points").alias("cumulative_points"),
-        F.col("wins").alias("cumulative_wins"),
+        "position AS championship_position",
+        "points AS cumulative_points",
+        "wins AS cumulative_wins",
     )

@@ -9,10 +9,10 @@ aggregate, so repeated fetches are reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import join_name, parse_integer, parse_number
+from pitwall.functions.columns import full_name_sql, integer_sql, number_sql
 from pitwall.functions.schemas import (
     CONSTRUCTOR_STANDINGS_DOCUMENT,
     CONSTRUCTORS_DOCUMENT,
@@ -37,25 +37,21 @@ REJECT_INVALID_JSON = "invalid_json"
 REJECT_NO_MRDATA = "no_mrdata"
 
 
-def rejection_reason(http_status: Column, payload: Column) -> Column:
-    """Why a response is not a usable document, or NULL when it is one.
-
-    The first failing test gives the reason: a status other than 200, then a
-    body that is not one JSON object, then an object without an ``MRData``
-    object. ``json_object_keys`` is NULL for text that is not a complete JSON
-    object, so whitespace, key order and non-ASCII text do not matter.
-    """
-    mrdata = F.get_json_object(payload, "$.MRData")
-    return (
-        F.when(http_status.isNull() | (http_status != 200), F.lit(REJECT_HTTP_STATUS))
-        .when(F.json_object_keys(payload).isNull(), F.lit(REJECT_INVALID_JSON))
-        .when(F.json_object_keys(mrdata).isNull(), F.lit(REJECT_NO_MRDATA))
-    )
+# Why a response is not a usable document, or NULL when it is one. The first
+# failing test gives the reason: a status other than 200, then a body that is
+# not one JSON object, then an object without an ``MRData`` object.
+# ``json_object_keys`` is NULL for text that is not a complete JSON object, so
+# whitespace, key order and non-ASCII text do not matter.
+REJECTION_REASON_SQL = f"""CASE
+    WHEN http_status IS NULL OR http_status <> 200 THEN '{REJECT_HTTP_STATUS}'
+    WHEN json_object_keys(payload) IS NULL THEN '{REJECT_INVALID_JSON}'
+    WHEN json_object_keys(get_json_object(payload, '$.MRData')) IS NULL THEN '{REJECT_NO_MRDATA}'
+END"""
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response with a ``reason`` column, NULL for accepted documents."""
-    return responses.withColumn("reason", rejection_reason(F.col("http_status"), F.col("payload")))
+    return responses.withColumn("reason", F.expr(REJECTION_REASON_SQL))
 
 
 def validate_api_responses(responses: DataFrame) -> DataFrame:
@@ -66,7 +62,7 @@ def validate_api_responses(responses: DataFrame) -> DataFrame:
     """
     return (
         classify_responses(responses)
-        .filter(F.col("reason").isNotNull())
+        .filter("reason IS NOT NULL")
         .select(*RESPONSE_COLUMNS, "reason")
         .distinct()
     )
@@ -74,7 +70,7 @@ def validate_api_responses(responses: DataFrame) -> DataFrame:
 
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """The valid documents that every other job over the archive reads."""
-    return classify_responses(responses).filter(F.col("reason").isNull()).drop("reason")
+    return classify_responses(responses).filter("reason IS NULL").drop("reason")
 
 
 def latest_documents(responses: DataFrame, endpoint: str, per_round: bool) -> DataFrame:
@@ -83,9 +79,9 @@ def latest_documents(responses: DataFrame, endpoint: str, per_round: bool) -> Da
     Latest means greatest ``fetched_at``, then greatest ``response_id``.
     """
     keys = ["series", "season", "round_number"] if per_round else ["series", "season"]
-    docs = accepted_responses(responses).filter(F.col("endpoint") == endpoint)
+    docs = accepted_responses(responses).filter(F.col("endpoint") == F.lit(endpoint))
     if per_round:
-        docs = docs.filter(F.col("round_number").isNotNull())
+        docs = docs.filter("round_number IS NOT NULL")
     return latest_record(docs, keys, ["fetched_at", "response_id"], ["payload"])
 
 
@@ -93,80 +89,69 @@ def season_rounds(responses: DataFrame) -> DataFrame:
     """Rounds 1..n of each series and season, n read from the latest race-count
     document. A missing or non-integer count, or n <= 0, lists no rounds."""
     docs = latest_documents(responses, "races", per_round=False)
-    total = parse_integer(F.from_json("payload", RACES_DOCUMENT)["MRData"]["total"])
-    counted = docs.select("series", "season", total.alias("n")).filter(F.col("n") > 0)
-    return counted.select(
-        "series",
-        "season",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("round_number"),
-    )
+    total = f"from_json(payload, '{RACES_DOCUMENT}').MRData.total"
+    counted = docs.selectExpr("series", "season", f"{integer_sql(total)} AS n").filter("n > 0")
+    return counted.selectExpr("series", "season", "explode(sequence(CAST(1 AS BIGINT), n)) AS round_number")
 
 
 def ingest_drivers(responses: DataFrame) -> DataFrame:
     """One row per driver item of the latest driver list of each series and season."""
     docs = latest_documents(responses, "drivers", per_round=False)
-    items = docs.select(
+    items = docs.selectExpr(
         "series",
         "season",
-        F.explode(F.from_json("payload", DRIVERS_DOCUMENT)["MRData"]["DriverTable"]["Drivers"]).alias(
-            "d"
-        ),
+        f"explode(from_json(payload, '{DRIVERS_DOCUMENT}').MRData.DriverTable.Drivers) AS d",
     )
-    d = F.col("d")
-    return items.select(
+    return items.selectExpr(
         "series",
         "season",
-        d["driverId"].alias("driver_id"),
-        d["code"].alias("driver_code"),
-        d["permanentNumber"].alias("permanent_number"),
-        d["givenName"].alias("given_name"),
-        d["familyName"].alias("family_name"),
-        join_name(d["givenName"], d["familyName"]).alias("full_name"),
-        d["dateOfBirth"].alias("date_of_birth"),
-        d["nationality"].alias("nationality"),
-        d["url"].alias("wikipedia_url"),
+        "d.driverId AS driver_id",
+        "d.code AS driver_code",
+        "d.permanentNumber AS permanent_number",
+        "d.givenName AS given_name",
+        "d.familyName AS family_name",
+        f"{full_name_sql('d.givenName', 'd.familyName')} AS full_name",
+        "d.dateOfBirth AS date_of_birth",
+        "d.nationality AS nationality",
+        "d.url AS wikipedia_url",
     )
 
 
 def ingest_constructors(responses: DataFrame) -> DataFrame:
     """One row per team item of the latest team list of each series and season."""
     docs = latest_documents(responses, "constructors", per_round=False)
-    items = docs.select(
+    items = docs.selectExpr(
         "series",
         "season",
-        F.explode(
-            F.from_json("payload", CONSTRUCTORS_DOCUMENT)["MRData"]["ConstructorTable"]["Constructors"]
-        ).alias("c"),
+        f"explode(from_json(payload, '{CONSTRUCTORS_DOCUMENT}').MRData.ConstructorTable.Constructors) AS c",
     )
-    c = F.col("c")
-    return items.select(
+    return items.selectExpr(
         "series",
         "season",
-        c["constructorId"].alias("constructor_id"),
-        c["name"].alias("name"),
-        c["nationality"].alias("nationality"),
-        c["url"].alias("wikipedia_url"),
+        "c.constructorId AS constructor_id",
+        "c.name AS name",
+        "c.nationality AS nationality",
+        "c.url AS wikipedia_url",
     )
 
 
 def _standings_items(
     docs: DataFrame, schema: str, items_field: str, carry: tuple[str, ...], keep_empty: bool
 ) -> DataFrame:
-    lists = F.from_json("payload", schema)["MRData"]["StandingsTable"]["StandingsLists"]
-    items = F.get(lists, 0)[items_field]
-    exploded = F.explode_outer(items) if keep_empty else F.explode(items)
-    return docs.select("series", "season", "round_number", *carry, exploded.alias("s"))
-
-
-def _standing_numbers() -> list[Column]:
-    """Position, points and wins: a missing key or JSON null reads as 0, other
-    text that is not a number as NULL."""
-    s = F.col("s")
-    return [
-        parse_integer(F.coalesce(s["position"], F.lit("0"))).alias("position"),
-        parse_number(F.coalesce(s["points"], F.lit("0"))).alias("points"),
-        parse_integer(F.coalesce(s["wins"], F.lit("0"))).alias("wins"),
-    ]
+    """One row per item of the first standings list (``s``); with ``keep_empty``
+    a document without items gives one row with ``s`` NULL."""
+    explode = "explode_outer" if keep_empty else "explode"
+    items = f"get(from_json(payload, '{schema}').MRData.StandingsTable.StandingsLists, 0).{items_field}"
+    return docs.selectExpr("series", "season", "round_number", *carry, f"{explode}({items}) AS s")
+
+
+# Position, points and wins: a missing key or JSON null reads as 0, other text
+# that is not a number as NULL.
+STANDING_NUMBERS_SQL = (
+    f"{integer_sql("coalesce(s.position, '0')")} AS position",
+    f"{number_sql("coalesce(s.points, '0')")} AS points",
+    f"{integer_sql("coalesce(s.wins, '0')")} AS wins",
+)
 
 
 def flatten_driver_standings(
@@ -180,18 +165,15 @@ def flatten_driver_standings(
     emptied rather than left unchanged.
     """
     items = _standings_items(docs, DRIVER_STANDINGS_DOCUMENT, "DriverStandings", carry, keep_empty)
-    if keep_empty:
-        carry = (*carry, "has_item")
-        items = items.withColumn("has_item", F.col("s").isNotNull())
-    s = F.col("s")
-    return items.select(
+    extra = (*carry, "s IS NOT NULL AS has_item") if keep_empty else carry
+    return items.selectExpr(
         "series",
         "season",
         "round_number",
-        s["Driver"]["driverId"].alias("driver_id"),
-        s["Driver"]["code"].alias("driver_code"),
-        *_standing_numbers(),
-        *carry,
+        "s.Driver.driverId AS driver_id",
+        "s.Driver.code AS driver_code",
+        *STANDING_NUMBERS_SQL,
+        *extra,
     )
 
 
@@ -199,14 +181,13 @@ def flatten_constructor_standings(docs: DataFrame, carry: tuple[str, ...] = ())
     items = _standings_items(
         docs, CONSTRUCTOR_STANDINGS_DOCUMENT, "ConstructorStandings", carry, False
     )
-    s = F.col("s")
-    return items.select(
+    return items.selectExpr(
         "series",
         "season",
         "round_number",
-        s["Constructor"]["constructorId"].alias("constructor_id"),
-        s["Constructor"]["name"].alias("constructor_name"),
-        *_standing_numbers(),
+        "s.Constructor.constructorId AS constructor_id",
+        "s.Constructor.name AS constructor_name",
+        *STANDING_NUMBERS_SQL,
         *carry,
     )
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import date_text, nanos_to_seconds, snake_case, timestamp_text
+from pitwall.functions.columns import nanos_to_seconds_sql, snake_case
 from pitwall.operators.latest import keep_latest_rows
 
 RACE_KEY = ("series", "season", "round_number")
@@ -33,17 +33,16 @@ SESSION_TABLES = {
 def season_schedule(schedule: DataFrame) -> DataFrame:
     """Scheduled race events: testing and unknown-format events are left out
     (exact comparison; a NULL format is kept). No date filter: future rounds stay."""
-    fmt = F.col("EventFormat")
-    kept = schedule.filter(~fmt.eqNullSafe("testing") & ~fmt.eqNullSafe("unknown"))
-    return kept.select(
+    kept = schedule.filter("NOT EventFormat <=> 'testing' AND NOT EventFormat <=> 'unknown'")
+    return kept.selectExpr(
         "series",
         "season",
-        F.col("RoundNumber").alias("round_number"),
-        F.col("EventName").alias("event_name"),
-        date_text("EventDate").alias("event_date"),
-        F.col("Location").alias("circuit"),
-        F.col("Country").alias("country"),
-        F.col("EventFormat").alias("event_format"),
+        "RoundNumber AS round_number",
+        "EventName AS event_name",
+        "date_format(EventDate, 'yyyy-MM-dd HH:mm:ss') AS event_date",
+        "Location AS circuit",
+        "Country AS country",
+        "EventFormat AS event_format",
     )
 
 
@@ -54,20 +53,22 @@ def current_landing(session: DataFrame) -> DataFrame:
 
 def _feed_columns(
     session: DataFrame, durations: Sequence[str], timestamps: Sequence[str], keep_nanos: bool
-) -> list:
+) -> list[str]:
+    """Feed columns as SQL projections: snake_case names, durations in seconds,
+    timestamps as text, in feed order."""
     cols = []
     for name in session.columns:
         if name in (*RACE_KEY, "landed_at"):
             continue
         out = snake_case(name)
         if name in durations:
-            cols.append(nanos_to_seconds(name).alias(out))
+            cols.append(f"{nanos_to_seconds_sql(f'`{name}`')} AS {out}")
             if keep_nanos:
-                cols.append(F.col(name).alias(f"{out}_ns"))
+                cols.append(f"`{name}` AS {out}_ns")
         elif name in timestamps:
-            cols.append(timestamp_text(name).alias(out))
+            cols.append(f"CAST(`{name}` AS STRING) AS {out}")
         else:
-            cols.append(F.col(name).alias(out))
+            cols.append(f"`{name}` AS {out}")
     return cols
 
 
@@ -82,7 +83,7 @@ def _stamp(
     races = schedule.select(*RACE_KEY, *context)
     current = current_landing(session)
     joined = current.join(races, list(RACE_KEY), "inner")
-    return joined.select(
+    return joined.selectExpr(
         *RACE_KEY,
         *context,
         *_feed_columns(session, durations, timestamps, keep_nanos),
