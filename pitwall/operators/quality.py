@@ -30,11 +30,28 @@ def null_counts(model_name: str, df: DataFrame, columns: Sequence[str]) -> DataF
 
 
 def check_not_null(rules: Iterable[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
-    """Run not-null rules given as (model name, model, columns)."""
-    out = None
+    """Run not-null rules given as (model name, model, columns).
+
+    Models given as the same DataFrame are counted in one aggregate over the
+    union of their columns, so a model published under two names is read once.
+    """
+    groups: list[tuple[DataFrame, list[tuple[str, Sequence[str]]]]] = []
     for name, df, columns in rules:
-        part = null_counts(name, df, columns)
-        out = part if out is None else out.unionByName(part)
+        for seen, members in groups:
+            if seen is df:
+                members.append((name, columns))
+                break
+        else:
+            groups.append((df, [(name, columns)]))
+    out = None
+    for df, members in groups:
+        wanted = list(dict.fromkeys(c for _, columns in members for c in columns))
+        counts = null_counts("", df, wanted)
+        for name, columns in members:
+            part = counts.filter(F.col("column_name").isin(list(columns))).withColumn(
+                "model_name", F.lit(name)
+            )
+            out = part if out is None else out.unionByName(part)
     return out
 
 
