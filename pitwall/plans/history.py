@@ -45,7 +45,7 @@ def increment(source: DataFrame, target: DataFrame | None, mode: str = MARK_PER_
 
 def run_incremental(
     spark: SparkSession, source: DataFrame, target_path: str, mode: str = MARK_PER_SEASON
-) -> int:
+) -> None:
     """One incremental run: append the increment of ``source`` to the stored
     mart at ``target_path`` (created when absent). Stored rows are never
     rewritten, so rerunning with no new rounds appends nothing."""
@@ -53,7 +53,6 @@ def run_incremental(
     target = lake.try_read(spark, target_path, schema)
     rows = increment(source, target, mode)
     lake.append_rows(rows, target_path)
-    return 0
 
 
 def standings_observations(responses: DataFrame) -> DataFrame:

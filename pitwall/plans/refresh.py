@@ -45,17 +45,24 @@ def ingest_to_lake(
     models: RaceModels, lake_root: str, season: int | None = None
 ) -> dict[str, tuple[str, StructType]]:
     """Land the seven raw tables; with ``season`` only that season's partition
-    is replaced (emptied when it has no rows), otherwise every season present."""
-    tables = {}
-    for name, source in RAW_TABLES.items():
-        df = getattr(models, name)
+    is replaced (emptied when it has no rows), otherwise every season present.
+
+    The seven writes are independent, so they are submitted as concurrent
+    Spark jobs and share the cluster instead of running one after another.
+    """
+    # Plans are built here in the calling thread; only the writes run on the pool.
+    tables = {name: (source, getattr(models, name)) for name, source in RAW_TABLES.items()}
+
+    def land(name: str) -> None:
+        source, df = tables[name]
         path = lake.table_path(lake_root, source, name)
         if season is None:
             lake.replace_seasons(df, path)
         else:
             lake.replace_season(df, path, season)
-        tables[name] = (source, lake.lake_schema(df))
-    return tables
+
+    lake.run_concurrently([lambda n=name: land(n) for name in tables])
+    return {name: (source, lake.lake_schema(df)) for name, (source, df) in tables.items()}
 
 
 def _latest_fetch_day_end(responses: DataFrame) -> dt.datetime:
@@ -88,22 +95,38 @@ def refresh(
         lake.materialize(getattr(models, view), view, "view")
 
     marts = f"{root}/marts"
-    for mart in ("mart_race_results", "mart_constructor_standings"):
-        lake.materialize(getattr(models, mart), mart, "table", f"{marts}/{mart}")
-    history.run_incremental(spark, models.championship_progression, f"{marts}/mart_driver_standings")
-
     checks = f"{root}/checks"
-    quality.check_models(models).write.mode("overwrite").parquet(f"{checks}/not_null")
-    quality.points_non_negative(models.mart_race_results).write.mode("overwrite").parquet(
-        f"{checks}/points_non_negative"
-    )
-
     run_ts = run_ts or _latest_fetch_day_end(archive.api_responses)
     snap = f"{root}/history/snap_driver_standings"
+    snap_version = f"{snap}/run={run_ts:%Y%m%dT%H%M%S%f}"
     previous = _latest_history(spark, snap)
-    source = models.stg_driver_standings
-    new_history = history.snapshot_run(previous, source, run_ts)
-    new_history.write.mode("overwrite").parquet(f"{snap}/run={run_ts:%Y%m%dT%H%M%S%f}")
+
+    # Plans are built here; only the writes run on the pool. The marts, the
+    # checks and the snapshot read only the loaded raw tables, so they run as
+    # concurrent jobs, and a failing check stops none of them.
+    mart_race_results = models.mart_race_results
+    mart_constructor_standings = models.mart_constructor_standings
+    progression = models.championship_progression
+    not_null = quality.check_models(models)
+    negative_points = quality.points_non_negative(mart_race_results)
+    new_history = history.snapshot_run(previous, models.stg_driver_standings, run_ts)
+    lake.run_concurrently(
+        [
+            lambda: lake.materialize(
+                mart_race_results, "mart_race_results", "table", f"{marts}/mart_race_results"
+            ),
+            lambda: lake.materialize(
+                mart_constructor_standings,
+                "mart_constructor_standings",
+                "table",
+                f"{marts}/mart_constructor_standings",
+            ),
+            lambda: history.run_incremental(spark, progression, f"{marts}/mart_driver_standings"),
+            lambda: not_null.write.mode("overwrite").parquet(f"{checks}/not_null"),
+            lambda: negative_points.write.mode("overwrite").parquet(f"{checks}/points_non_negative"),
+            lambda: new_history.write.mode("overwrite").parquet(snap_version),
+        ]
+    )
 
     written = {
         "mart_race_results": spark.read.parquet(f"{marts}/mart_race_results"),
@@ -111,7 +134,7 @@ def refresh(
         "mart_driver_standings": spark.read.parquet(f"{marts}/mart_driver_standings"),
         "check_not_null": spark.read.parquet(f"{checks}/not_null"),
         "check_points_non_negative": spark.read.parquet(f"{checks}/points_non_negative"),
-        "snap_driver_standings": spark.read.parquet(f"{snap}/run={run_ts:%Y%m%dT%H%M%S%f}"),
+        "snap_driver_standings": spark.read.parquet(snap_version),
     }
     report = loaded.select(
         F.lit("raw").alias("stage"), "table_name", F.col("row_count").alias("row_count")

@@ -9,6 +9,10 @@ overwritten in place: derived copies go to new folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pitwall.operators.incremental import align_to_schema
 
 PARTITION = "season"
+T = TypeVar("T")
+
+
+def run_concurrently(tasks: list[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions from a thread pool, so their jobs share
+    the executors; the first failure is raised after all have finished."""
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]
 
 
 def table_path(root: str, source: str, table: str) -> str:
@@ -150,26 +165,35 @@ def load_raw_tables(
     another session) finds and replaces the same folders.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{namespace_location}'")
-    report = None
-    for name, (source, schema) in tables.items():
+
+    def load(name: str) -> int:
+        source, schema = tables[name]
         path = table_path(lake_root, source, name)
         files = try_list_files(spark, path)
-        has_files = files is not None and not files.isEmpty()
+        # One small job per table: the file count decides whether to load and is reported.
+        file_count = files.count() if files is not None else 0
         qualified = f"{namespace}.{name}"
         location = f"{namespace_location.rstrip('/')}/{name}"
-        if has_files:
+        if file_count > 0:
             loaded = read_table(spark, path, schema)
             loaded.write.mode("overwrite").option("path", location).saveAsTable(qualified)
-            counts = files.agg(F.count(F.lit(1)).alias("file_count"))
         else:
             _register_stored(spark, qualified, location)
-            counts = spark.range(1).select(F.lit(0).cast("bigint").alias("file_count"))
-        counts = counts.select(F.lit(name).alias("table_name"), "file_count")
+        return file_count
+
+    names = list(tables)
+    file_counts = dict(zip(names, run_concurrently([lambda n=name: load(n) for name in names])))
+    report = None
+    for name in names:
+        qualified = f"{namespace}.{name}"
         if spark.catalog.tableExists(qualified):
             rows = spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count"))
         else:
             rows = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
-        rows = rows.select(F.lit(name).alias("table_name"), "row_count")
-        part = counts.join(rows, ["table_name"])
+        part = rows.select(
+            F.lit(name).alias("table_name"),
+            F.lit(file_counts[name]).cast("bigint").alias("file_count"),
+            "row_count",
+        )
         report = part if report is None else report.unionByName(part)
     return report
