@@ -1,7 +1,10 @@
-"""The whole refresh as one job: land both feeds in the lake, load the raw
-tables, build the staging views, intermediate models and marts, then run the
-checks and the history snapshot. A failed check blocks neither the marts nor
-the snapshot; its findings are stored next to them.
+"""The whole refresh as one job: validate the API responses (accepted
+documents to the lake, rejected ones to a quarantine), land both feeds in the
+lake, load the raw tables, build the staging views, intermediate models and
+marts, then run the checks and the history snapshot. A failed check blocks
+neither the marts nor the snapshot; its findings are stored next to them, and
+standings keys the snapshot set aside as duplicates are written to the
+quarantine.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from pitwall.plans import history, quality
 from pitwall.plans.graph import RaceModels
-from pitwall.sources import lake
+from pitwall.operators.history import duplicate_keys
+from pitwall.sources import api, lake
 from pitwall.sources.landed import Archive
 
 # Raw tables and the feed each is landed from.
@@ -86,6 +90,9 @@ def refresh(
     the latest archived fetch, so reruns over the same archive agree.
     """
     landed = RaceModels(archive)
+    api.write_validated(
+        archive.api_responses, f"{root}/lake/api/accepted_responses", f"{root}/quarantine/api_responses"
+    )
     tables = ingest_to_lake(landed, f"{root}/lake", season)
     namespace = namespace or "raw_" + re.sub(r"\W", "_", root.rstrip("/").rsplit("/", 1)[-1])
     loaded = lake.load_raw_tables(spark, f"{root}/lake", namespace, f"{root}/warehouse", tables)
@@ -110,6 +117,7 @@ def refresh(
     not_null = quality.check_models(models)
     negative_points = quality.points_non_negative(mart_race_results)
     new_history = history.snapshot_run(previous, models.stg_driver_standings, run_ts)
+    set_aside = duplicate_keys(models.stg_driver_standings, history.STANDINGS_KEY)
     lake.run_concurrently(
         [
             lambda: lake.materialize(
@@ -125,6 +133,9 @@ def refresh(
             lambda: not_null.write.mode("overwrite").parquet(f"{checks}/not_null"),
             lambda: negative_points.write.mode("overwrite").parquet(f"{checks}/points_non_negative"),
             lambda: new_history.write.mode("overwrite").parquet(snap_version),
+            lambda: set_aside.write.mode("overwrite").parquet(
+                f"{root}/quarantine/snapshot_keys/run={run_ts:%Y%m%dT%H%M%S%f}"
+            ),
         ]
     )
 
@@ -135,6 +146,9 @@ def refresh(
         "check_not_null": spark.read.parquet(f"{checks}/not_null"),
         "check_points_non_negative": spark.read.parquet(f"{checks}/points_non_negative"),
         "snap_driver_standings": spark.read.parquet(snap_version),
+        "quarantine_api_responses": spark.read.schema(
+            api.validate_api_responses(archive.api_responses).schema
+        ).parquet(f"{root}/quarantine/api_responses"),
     }
     report = loaded.select(
         F.lit("raw").alias("stage"), "table_name", F.col("row_count").alias("row_count")

@@ -49,14 +49,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder; a cluster session without one is refused, because a
     machine-local folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
+    if not configured:
+        try:
+            context = spark.sparkContext
+            configured = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        except Exception:  # a remote session has no local context to ask
+            context = None
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = spark.conf.get("spark.master", "") or ""
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stateful jobs")
     folder = tempfile.mkdtemp(prefix="pitwall-")
-    sc.setCheckpointDir(folder)
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 

@@ -68,6 +68,28 @@ def validate_api_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def write_validated(responses: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Write the accepted documents and the quarantine (rejected responses
+    with their reason), both partitioned by endpoint.
+
+    Each write replaces its folder, so running again, or again after a stop
+    part-way, leaves the same two sets: every distinct response_id lands in
+    exactly one of them.
+    """
+    classified = classify_responses(responses)
+    (
+        classified.filter("reason IS NULL")
+        .drop("reason")
+        .dropDuplicates(["response_id"])
+        .write.mode("overwrite")
+        .partitionBy("endpoint")
+        .parquet(accepted_path)
+    )
+    validate_api_responses(responses).write.mode("overwrite").partitionBy("endpoint").parquet(
+        quarantine_path
+    )
+
+
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """The valid documents that every other job over the archive reads."""
     return classify_responses(responses).filter("reason IS NULL").drop("reason")

@@ -228,3 +228,14 @@ def test_durations_to_seconds_and_name_collisions(spark):
         pass
     else:
         raise AssertionError("colliding names were accepted")
+
+
+def test_validated_documents_and_quarantine_partition_the_responses(spark, data_dir, scratch):
+    responses = spark.read.parquet(f"{data_dir}/sf0.1/api_responses.parquet")
+    for _ in range(2):  # a rerun leaves the same two sets
+        api.write_validated(responses, f"{scratch}/accepted", f"{scratch}/quarantine")
+    accepted = {r[0] for r in spark.read.parquet(f"{scratch}/accepted").select("response_id").collect()}
+    rejected = [r[0] for r in spark.read.parquet(f"{scratch}/quarantine").select("response_id").collect()]
+    assert len(rejected) == len(set(rejected))
+    assert not accepted & set(rejected)
+    assert accepted | set(rejected) == {r[0] for r in responses.select("response_id").distinct().collect()}
