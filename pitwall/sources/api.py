@@ -43,13 +43,13 @@ REJECT_NO_MRDATA = "no_mrdata"
 # ``json_object_keys`` is NULL unless the body starts with a JSON object, and
 # wrapping the body in brackets makes any text after that object either a
 # parse error or a second array element; whitespace, key order and non-ASCII
-# text do not matter. Reading ``MRData`` as a map fails for anything but an
-# object (a string spelling "{}" included).
+# text do not matter. Reading ``MRData`` as an empty struct, which skips its
+# members, fails for anything but an object (a string spelling "{}" included).
 REJECTION_REASON_SQL = f"""CASE
     WHEN http_status IS NULL OR http_status <> 200 THEN '{REJECT_HTTP_STATUS}'
     WHEN json_object_keys(payload) IS NULL
         OR json_array_length(concat('[', payload, ']')) IS DISTINCT FROM 1 THEN '{REJECT_INVALID_JSON}'
-    WHEN from_json(payload, 'STRUCT<MRData: MAP<STRING, STRING>>').MRData IS NULL THEN '{REJECT_NO_MRDATA}'
+    WHEN from_json(payload, 'STRUCT<MRData: STRUCT<>>').MRData IS NULL THEN '{REJECT_NO_MRDATA}'
 END"""
 
 
