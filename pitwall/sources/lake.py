@@ -48,10 +48,18 @@ def lake_schema(df: DataFrame) -> StructType:
     )
 
 
+def by_season_files(df: DataFrame) -> DataFrame:
+    """Group rows by season before a partitioned write, so each season is
+    written as a few files of the advisory size rather than one small file per
+    task; adaptive execution splits a large season and merges small ones."""
+    return df.hint("rebalance", PARTITION)
+
+
 def replace_seasons(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by season, replacing only the seasons it holds."""
     (
-        df.write.mode("overwrite")
+        by_season_files(df)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
@@ -106,9 +114,10 @@ def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) ->
         df.createOrReplaceTempView(name)
         return df
     if kind == "table":
-        writer = df.write.mode("overwrite")
         if PARTITION in df.columns:
-            writer = writer.partitionBy(PARTITION)
+            writer = by_season_files(df).write.mode("overwrite").partitionBy(PARTITION)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
         return read_table(df.sparkSession, path, lake_schema(df))
     raise ValueError(f"unknown kind {kind!r}")
@@ -116,12 +125,12 @@ def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) ->
 
 def write_mart(df: DataFrame, path: str) -> None:
     """Rebuild a mart in full, partitioned by season."""
-    df.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    by_season_files(df).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a stored table without rewriting the stored ones."""
-    df.write.mode("append").partitionBy(PARTITION).parquet(path)
+    by_season_files(df).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
 def try_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
