@@ -23,8 +23,11 @@ def _differs(a: Column, b: Column) -> Column:
 
 
 def version_id(keys: Sequence[str], valid_from: Column) -> Column:
-    """A unique id per version: a digest of the key and the start of validity."""
-    return F.md5(F.to_json(F.struct(*[F.col(k) for k in keys], valid_from.alias("valid_from"))))
+    """A unique id per version: the MD5 digest of the key values and the start
+    of validity, as text joined by ``|`` (NULL written as ``\\N``)."""
+    parts = [F.coalesce(F.col(k).cast("string"), F.lit("\\N")) for k in keys]
+    parts.append(F.date_format(valid_from, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return F.md5(F.concat_ws("|", *parts))
 
 
 def duplicate_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
