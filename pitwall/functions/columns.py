@@ -119,6 +119,12 @@ def divide_half_even(numerator: Column, denominator: Column, scale: int) -> Colu
     return rounded.cast("double") / F.lit(float(factor))
 
 
+def ntz_literal(ts) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a naive datetime, independent of the
+    session and process time zones."""
+    return F.expr(f"TIMESTAMP_NTZ '{ts.isoformat(sep=' ')}'")
+
+
 def timestamp_text(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, plus the fraction without trailing zeros if any."""
     return col_of(c).cast("string")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import ntz_literal
+
 HISTORY_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
 
@@ -55,7 +57,7 @@ def snapshot_step(
     vanished keys stay as they are. Source rows whose key is duplicated are set
     aside (see ``duplicate_keys``). Rerunning at the same time changes nothing.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     value_cols = [c for c in source.columns]
     src = unique_keys(source, keys)
 
@@ -139,7 +141,7 @@ def replay_history(
 
 def versions_as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
     """Versions valid at ``ts``: ``valid_from <= ts`` and (open, or ``ts < valid_to``)."""
-    t = F.lit(ts).cast("timestamp_ntz")
+    t = ntz_literal(ts)
     return history.filter(
         (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     )

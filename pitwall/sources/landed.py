@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import ntz_literal
 from pitwall.functions.schemas import LANDED
 
 API_RESPONSES = "api_responses"
@@ -63,7 +64,7 @@ class Archive:
         df = reader.parquet(self.path(table))
         column = _LANDING_TIME.get(table)
         if self.landed_before is not None and column is not None:
-            df = df.filter(F.col(column) < F.lit(self.landed_before).cast("timestamp_ntz"))
+            df = df.filter(F.col(column) < ntz_literal(self.landed_before))
         return df
 
     def as_of(self, landed_before: dt.datetime) -> Archive:

@@ -45,3 +45,16 @@ def test_reruns_change_nothing(spark, data_dir):
     first = jobs.snapshot_driver_standings(spark, folder).collect()
     second = jobs.snapshot_driver_standings(spark, folder).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    names = ["mart_driver_standings_incremental", "snapshot_as_of", "ingest_race_laps", "season_schedule"]
+    before = {n: sorted(map(tuple, getattr(jobs, n)(spark, folder).collect()), key=str) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = {n: sorted(map(tuple, getattr(jobs, n)(spark, folder).collect()), key=str) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for n in names:
+        assert before[n] == after[n], n
