@@ -14,11 +14,13 @@ from pitwall.operators.incremental import (
 )
 from pitwall.operators.intervals import points_in_intervals
 from pitwall.operators.latest import keep_latest_rows, latest_record
+from pitwall.operators.lookup import attach_attribute
 from pitwall.operators.quality import check_not_null, failing_rows, null_counts
 from pitwall.operators.ranking import first_rows, with_group_max, with_previous
 
 __all__ = [
     "align_to_schema",
+    "attach_attribute",
     "check_not_null",
     "duplicate_keys",
     "failing_rows",

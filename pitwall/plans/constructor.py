@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import divide_half_even, truncate_to_long
+from pitwall.operators.lookup import attach_attribute
 from pitwall.operators.ranking import first_value_by
+from pitwall.plans.race import DEFAULT_TEAM_COLOUR
 
 SEASON = ["series", "season"]
 
@@ -99,7 +101,6 @@ def constructor_battle_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
     final_whole = first_value_by(whole, [rank], keep=rank.isNotNull()).over(team)
     champion_points = F.max(F.when(rank == 1, whole)).over(season)
     runner_up_points = F.max(F.when(rank == 2, whole)).over(season)
-    colours = F.broadcast(palette.select(F.col("team_name").alias("constructor_name"), F.col("colour").alias("__colour")))
     page = rows.select(
         *SEASON,
         "round_number",
@@ -118,6 +119,6 @@ def constructor_battle_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         .otherwise(F.lit(0).cast("bigint"))
         .alias("margin"),
     )
-    return page.join(colours, ["constructor_name"], "left").withColumn(
-        "colour", F.coalesce(F.col("__colour"), F.lit("#444"))
-    ).drop("__colour")
+    return attach_attribute(
+        page, palette, "constructor_name", "team_name", "colour", "colour", DEFAULT_TEAM_COLOUR
+    )

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import divide_half_even, truncate_to_long
+from pitwall.operators.lookup import attach_attribute
 from pitwall.operators.ranking import by_season, first_rows, first_value_by
+from pitwall.plans.race import DEFAULT_TEAM_COLOUR
 
 DRIVER = ["series", "season", "driver_name"]
 
@@ -156,7 +158,6 @@ def driver_profile_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
             F.lit(0).cast("bigint"),
         ).alias("primary_team_races"),
     )
-    colours = F.broadcast(palette.select(F.col("team_name").alias("primary_team"), F.col("colour").alias("__colour")))
-    return page.join(colours, ["primary_team"], "left").withColumn(
-        "colour", F.coalesce(F.col("__colour"), F.lit("#444"))
-    ).drop("__colour")
+    return attach_attribute(
+        page, palette, "primary_team", "team_name", "colour", "colour", DEFAULT_TEAM_COLOUR
+    )

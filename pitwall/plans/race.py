@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import truncate_to_long
+from pitwall.operators.lookup import attach_attribute
 from pitwall.operators.ranking import by_season, first_rows, first_value_by
 
 RACE = ["series", "season", "round_number"]
@@ -143,14 +144,10 @@ def team_colour_lookup(mart: DataFrame, palette: DataFrame) -> DataFrame:
     The palette is a fixed lookup of a few dozen teams that does not grow with
     the archive, so it is broadcast.
     """
-    colours = F.broadcast(palette.select("team_name", F.col("colour").alias("__colour")))
-    joined = mart.join(colours, ["team_name"], "left")
-    return joined.select(
-        *RACE,
-        "driver_code",
-        "team_name",
-        F.coalesce(F.col("__colour"), F.lit(DEFAULT_TEAM_COLOUR)).alias("colour"),
+    coloured = attach_attribute(
+        mart, palette, "team_name", "team_name", "colour", "colour", DEFAULT_TEAM_COLOUR
     )
+    return coloured.select(*RACE, "driver_code", "team_name", "colour")
 
 
 def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
@@ -180,7 +177,6 @@ def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         has_exact = F.count_if(placed_k).over(race) > 0
         fallback = F.max(F.when(rank == k, name)).over(race) if k > 1 else F.lit(None).cast("string")
         podium[f"podium_{k}"] = F.when(enough, F.when(has_exact, exact).otherwise(fallback))
-    colours = F.broadcast(palette.select("team_name", F.col("colour").alias("__colour")))
     page = rows.select(
         *RACE,
         "event_name",
@@ -206,6 +202,4 @@ def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
             name, [gain.isNull(), -gain, name.isNull(), name, code.isNull(), code]
         ).over(race).alias("biggest_gainer"),
     )
-    return page.join(colours, ["team_name"], "left").withColumn(
-        "colour", F.coalesce(F.col("__colour"), F.lit(DEFAULT_TEAM_COLOUR))
-    ).drop("__colour")
+    return attach_attribute(page, palette, "team_name", "team_name", "colour", "colour", DEFAULT_TEAM_COLOUR)

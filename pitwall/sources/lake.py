@@ -93,6 +93,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return align_to_schema(df, schema)
 
 
+def lake_scan(
+    spark: SparkSession,
+    root: str,
+    source: str,
+    table: str,
+    schema: StructType,
+    season: int | None = None,
+) -> DataFrame:
+    """One lake table, optionally one season of it; the season filter prunes
+    the partition folders, so other seasons are never listed or read."""
+    df = read_table(spark, table_path(root, source, table), schema)
+    if season is not None:
+        df = df.filter(F.col(PARTITION) == F.lit(season))
+    return df
+
+
 def parquet_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per Parquet file under ``path`` (``path`` column), listed by the
     executors without reading file contents."""

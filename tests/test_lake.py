@@ -32,6 +32,8 @@ def test_replacing_a_season_keeps_the_others_and_can_empty_it(spark, scratch):
     lake.replace_season(newer.limit(0), path, 2024)
     assert_same_rows(lake.read_table(spark, path, schema).collect(), [("f1", 2023, 1, 1.0)])
     assert dict(lake.read_table(spark, path, schema).dtypes)["season"] == "bigint"
+    one = lake.lake_scan(spark, f"{scratch}/lake", "session", "race_results", schema, season=2023)
+    assert [tuple(r) for r in one.collect()] == [("f1", 2023, 1, 1.0)]
 
 
 def test_lake_job_reads_back_the_landed_results(spark, data_dir):
