@@ -39,46 +39,57 @@ def _models(spark: SparkSession, folder: str) -> RaceModels:
 
 
 def validate_api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine: rejected responses (one per response_id) with the first failing reason."""
     return api.validate_api_responses(Archive(spark, folder).api_responses)
 
 
 def season_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds 1..n of each series and season, n from the latest race-count document."""
     return api.season_rounds(Archive(spark, folder).api_responses)
 
 
 def ingest_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per driver of the latest driver list of each series and season."""
     return _models(spark, folder).drivers
 
 
 def ingest_constructors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per team of the latest team list of each series and season."""
     return _models(spark, folder).constructors
 
 
 def ingest_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver standings as published after each round (latest document per round)."""
     return _models(spark, folder).driver_standings
 
 
 def ingest_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Team standings as published after each round (latest document per round)."""
     return _models(spark, folder).constructor_standings
 
 
 def season_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled race events without testing and unknown-format events."""
     return _models(spark, folder).season_schedule
 
 
 def ingest_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest landing of each scheduled race's results, with event context and seconds."""
     return _models(spark, folder).race_results
 
 
 def ingest_race_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest landing of each scheduled race's weather readings."""
     return _models(spark, folder).race_weather
 
 
 def ingest_race_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest landing of each scheduled race's laps, durations in seconds, start dates as text."""
     return _models(spark, folder).race_laps
 
 
 def skipped_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled rounds with no rows in a session table, per table."""
     m = _models(spark, folder)
     a = m.archive
     return sessions.skipped_rounds(
@@ -114,6 +125,7 @@ def raw_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole refresh into a new work folder; reports the rows of every table written."""
     return refresh(spark, Archive(spark, folder), work_folder(spark, "refresh"))
 
 
@@ -128,46 +140,57 @@ def standings_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged results: driver and position names, whole-number positions."""
     return _models(spark, folder).stg_race_results
 
 
 def stg_race_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged weather readings with unit-suffixed names."""
     return _models(spark, folder).stg_race_weather
 
 
 def stg_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged drivers: typed number and birth date."""
     return _models(spark, folder).stg_drivers
 
 
 def stg_constructors(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged teams."""
     return _models(spark, folder).stg_constructors
 
 
 def stg_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged driver standings with championship names."""
     return _models(spark, folder).stg_driver_standings
 
 
 def stg_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged team standings with championship names."""
     return _models(spark, folder).stg_constructor_standings
 
 
 def race_meta(spark: SparkSession, folder: str) -> DataFrame:
+    """One event name and date per race, for labelling standings."""
     return _models(spark, folder).race_meta
 
 
 def race_results_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Results with driver details, positions gained and a retirement flag."""
     return _models(spark, folder).race_results_enriched
 
 
 def mart_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The race results mart with podium and winner flags."""
     return _models(spark, folder).mart_race_results
 
 
 def championship_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver standings per round with names, labels, previous position and round points."""
     return _models(spark, folder).championship_progression
 
 
 def mart_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Team standings per round with nationality, labels and round points."""
     return _models(spark, folder).mart_constructor_standings
 
 
@@ -187,12 +210,14 @@ def _two_runs(spark: SparkSession, folder: str, mode: str, cutoff: dt.datetime)
 def mart_driver_standings_incremental(
     spark: SparkSession, folder: str, cutoff: dt.datetime = INCREMENT_CUTOFF
 ) -> DataFrame:
+    """The standings mart after a run before the cut-off and an incremental run after it."""
     return _two_runs(spark, folder, history.MARK_PER_SEASON, cutoff)
 
 
 def incremental_reference_mark(
     spark: SparkSession, folder: str, cutoff: dt.datetime = INCREMENT_CUTOFF
 ) -> DataFrame:
+    """The same two runs with the single (greatest season, greatest round) mark."""
     return _two_runs(spark, folder, history.MARK_SINGLE, cutoff)
 
 
@@ -216,10 +241,12 @@ def sync_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of driver standings after every daily run."""
     return history.snapshot_history(Archive(spark, folder).api_responses)
 
 
 def snapshot_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_AS_OF) -> DataFrame:
+    """The history versions current at a given time."""
     return history.snapshot_as_of(snapshot_driver_standings(spark, folder), ts)
 
 
@@ -227,10 +254,12 @@ def snapshot_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_A
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure counts of the twenty not-null rules."""
     return quality.check_models(_models(spark, folder))
 
 
 def check_points_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows with negative points; empty when the check passes."""
     return quality.points_non_negative(_models(spark, folder).mart_race_results)
 
 
@@ -238,35 +267,43 @@ def check_points_non_negative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's races with a display label."""
     return race.race_calendar(_models(spark, folder).mart_race_results)
 
 
 def race_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Each race in finish order."""
     return race.race_classification(_models(spark, folder).mart_race_results)
 
 
 def race_podium(spark: SparkSession, folder: str) -> DataFrame:
+    """The podium slots of each race among finishers."""
     return race.race_podium(_models(spark, folder).mart_race_results)
 
 
 def race_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Retirements and whole total points per race."""
     return race.race_summary(_models(spark, folder).mart_race_results)
 
 
 def biggest_gainer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race, the row with the greatest positions_gained."""
     return race.biggest_gainer(_models(spark, folder).mart_race_results)
 
 
 def classification_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display labels of every result."""
     return race.classification_labels(_models(spark, folder).mart_race_results)
 
 
 def team_colour_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """A display colour per result by exact team name."""
     m = _models(spark, folder)
     return race.team_colour_lookup(m.mart_race_results, m.team_palette)
 
 
 def race_results_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The race page workload, one row per result."""
     m = _models(spark, folder)
     return race.race_results_page(m.mart_race_results, m.team_palette)
 
@@ -275,22 +312,27 @@ def race_results_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def final_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver standings at each season's highest stored round."""
     return season.final_driver_standings(_models(spark, folder).mart_driver_standings)
 
 
 def final_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Team standings at each season's highest stored round."""
     return season.final_constructor_standings(_models(spark, folder).mart_constructor_standings)
 
 
 def most_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """The driver with most wins per season."""
     return season.most_wins(_models(spark, folder).mart_race_results)
 
 
 def most_podiums(spark: SparkSession, folder: str) -> DataFrame:
+    """The driver with most podium finishes per season."""
     return season.most_podiums(_models(spark, folder).mart_race_results)
 
 
 def season_podium(spark: SparkSession, folder: str) -> DataFrame:
+    """Champion, runner-up and third per season."""
     finals = season.final_driver_rows(_models(spark, folder).mart_driver_standings)
     return season.season_podium(finals)
 
@@ -303,10 +345,12 @@ def _finals(m: RaceModels) -> tuple[DataFrame, DataFrame]:
 
 
 def percent_of_leader(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole points as a share of the leader's, for drivers and teams."""
     return season.percent_of_leader(*_finals(_models(spark, folder)))
 
 
 def season_overview_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The season page workload, one row per final driver standing."""
     m = _models(spark, folder)
     return season.season_overview_page(m.mart_driver_standings, m.mart_race_results)
 
@@ -315,17 +359,20 @@ def season_overview_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_drivers(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The first n drivers of each season's final standings."""
     m = _models(spark, folder)
     return championship.top_drivers(season.final_driver_rows(m.mart_driver_standings), n)
 
 
 def top_drivers_progression(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """Cumulative points and position per round of each season's top n drivers."""
     m = _models(spark, folder)
     top = championship.top_drivers(season.final_driver_rows(m.mart_driver_standings), n)
     return championship.top_drivers_progression(m.mart_driver_standings, top)
 
 
 def top_drivers_round_points(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """Points per round of each season's top n drivers."""
     m = _models(spark, folder)
     top = championship.top_drivers(season.final_driver_rows(m.mart_driver_standings), n)
     return championship.top_drivers_round_points(m.mart_driver_standings, top)
@@ -334,12 +381,14 @@ def top_drivers_round_points(spark: SparkSession, folder: str, n: int = TOP_N) -
 def standings_after_round(
     spark: SparkSession, folder: str, round_number: int = AFTER_ROUND, n: int = TOP_N
 ) -> DataFrame:
+    """The first n drivers of each season after a given round."""
     return championship.standings_after_round(
         _models(spark, folder).stg_driver_standings, round_number, n
     )
 
 
 def championship_battle_page(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The championship page workload, one row per top driver and round."""
     return championship.championship_battle_page(_models(spark, folder).mart_driver_standings, n)
 
 
@@ -347,15 +396,18 @@ def championship_battle_page(spark: SparkSession, folder: str, n: int = TOP_N) -
 
 
 def constructor_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Team championship progression per round."""
     return constructor.constructor_progression(_models(spark, folder).mart_constructor_standings)
 
 
 def constructor_podium(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three teams of each season, when there are three."""
     m = _models(spark, folder)
     return constructor.constructor_podium(season.final_constructor_rows(m.mart_constructor_standings))
 
 
 def constructor_winning_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Team champion, runner-up and the gap between their whole points."""
     m = _models(spark, folder)
     return constructor.constructor_winning_margin(
         season.final_constructor_rows(m.mart_constructor_standings)
@@ -363,6 +415,7 @@ def constructor_winning_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constructor_battle_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The team page workload, one row per team and round."""
     m = _models(spark, folder)
     return constructor.constructor_battle_page(m.mart_constructor_standings, m.team_palette)
 
@@ -371,26 +424,32 @@ def constructor_battle_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct drivers and nationalities per season."""
     return driver.driver_roster(_models(spark, folder).mart_race_results)
 
 
 def driver_race_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's races in round order."""
     return driver.driver_race_log(_models(spark, folder).mart_race_results)
 
 
 def driver_finish_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Plotted finishing position per driver and round; retirements at 21."""
     return driver.driver_finish_series(_models(spark, folder).mart_race_results)
 
 
 def driver_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins, podiums, whole points, retirements and mean finish per driver and season."""
     return driver.driver_season_summary(_models(spark, folder).mart_race_results)
 
 
 def driver_primary_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's most frequent team per season."""
     return driver.driver_primary_team(_models(spark, folder).mart_race_results)
 
 
 def driver_profile_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The driver page workload, one row per driver and race."""
     m = _models(spark, folder)
     return driver.driver_profile_page(m.mart_race_results, m.team_palette)
 
@@ -399,18 +458,23 @@ def driver_profile_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_laps(spark: SparkSession, folder: str, n: int = FIRST_LAPS) -> DataFrame:
+    """Each driver's first n laps of every race."""
     return laps.driver_laps(_models(spark, folder).race_laps, n)
 
 
 def fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
+    """The quickest personal-best lap of each race."""
     return laps.fastest_lap(_models(spark, folder).race_laps)
 
 
 def fastest_lap_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """The car samples recorded during each race's fastest lap."""
     m = _models(spark, folder)
     return laps.fastest_lap_telemetry(m.race_laps_with_nanos, m.archive.car_telemetry)
 
 
 def telemetry_by_lap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every car sample tagged with the lap it was recorded in."""
     m = _models(spark, folder)
     return laps.telemetry_by_lap(m.race_laps_with_nanos, m.archive.car_telemetry)
+
