@@ -477,4 +477,3 @@ def telemetry_by_lap(spark: SparkSession, folder: str) -> DataFrame:
     """Every car sample tagged with the lap it was recorded in."""
     m = _models(spark, folder)
     return laps.telemetry_by_lap(m.race_laps_with_nanos, m.archive.car_telemetry)
-
