@@ -1,0 +1,22 @@
+"""Broadcast a join side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a join side may hold to be sent whole to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The count is one small job over the (already reduced) side; beyond the
+    bound the side is left to a sort-merge join, whose shuffle adaptive
+    execution can split when a key is hot. The check runs before the big side
+    is read, so a small side never costs a shuffle of the big one.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
