@@ -18,14 +18,14 @@ def null_counts(model_name: str, df: DataFrame, columns: Sequence[str]) -> DataF
     All columns are counted in a single aggregate over the model, and a model
     with no rows still reports a zero for each column.
     """
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)])
+    counts = df.agg(*[F.expr(f"count_if(`{c}` IS NULL)").alias(f"c{i}") for i, c in enumerate(columns)])
     pairs = ", ".join(f"'{c}', c{i}" for i, c in enumerate(columns))
-    rows = counts.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, failures)")
-    return rows.select(
-        F.lit(model_name).alias("model_name"),
-        F.col("column_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
+    rows = counts.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, failures)")
+    return rows.selectExpr(
+        f"'{model_name}' AS model_name",
+        "column_name",
+        "CAST(failures AS BIGINT) AS failures",
+        "failures = 0 AS passed",
     )
 
 
