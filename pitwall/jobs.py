@@ -91,14 +91,9 @@ def ingest_race_laps(spark: SparkSession, folder: str) -> DataFrame:
 def skipped_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled rounds with no rows in a session table, per table."""
     m = _models(spark, folder)
-    a = m.archive
     return sessions.skipped_rounds(
         m.season_schedule,
-        {
-            "race_results": a.session_results,
-            "race_laps": a.session_laps,
-            "race_weather": a.session_weather,
-        },
+        {report: m.archive.table(table) for report, table in sessions.SESSION_TABLES.items()},
     )
 
 

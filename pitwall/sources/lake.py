@@ -139,11 +139,6 @@ def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) ->
     raise ValueError(f"unknown kind {kind!r}")
 
 
-def write_mart(df: DataFrame, path: str) -> None:
-    """Rebuild a mart in full, partitioned by season."""
-    by_season_files(df).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-
-
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a stored table without rewriting the stored ones."""
     by_season_files(df).write.mode("append").partitionBy(PARTITION).parquet(path)

@@ -23,6 +23,7 @@ WEATHER_DURATIONS = ("Time",)
 LAP_DURATIONS = ("LapTime", "Sector1Time", "Sector2Time", "Sector3Time", "LapStartTime")
 LAP_TIMESTAMPS = ("LapStartDate",)
 
+# Report name of each session table, as the skipped-round report lists them.
 SESSION_TABLES = {
     "race_results": "session_results",
     "race_laps": "session_laps",
