@@ -59,3 +59,16 @@ def test_telemetry_scan_reads_only_the_needed_columns(spark, data_dir):
 def test_palette_lookup_is_broadcast(spark, data_dir):
     plan = _plan(jobs.team_colour_lookup(spark, f"{data_dir}/sf0.01"))
     assert "BroadcastHashJoin" in plan
+
+
+def test_lap_side_is_broadcast_only_under_the_bound(spark):
+    from pitwall.operators.intervals import points_in_intervals
+
+    points = spark.createDataFrame([(1, "A", 10), (2, "A", 70)], "pid bigint, key string, t bigint")
+    spans = spark.createDataFrame([(9, "A", 0, 60)], "iid bigint, ikey string, start bigint, length bigint")
+    small = points_in_intervals(points, spans, [("key", "ikey")], "t", "start", "length", bucket=50)
+    capped = points_in_intervals(
+        points, spans, [("key", "ikey")], "t", "start", "length", bucket=50, broadcast_rows=0
+    )
+    assert "BroadcastHashJoin" in _plan(small)
+    assert sorted(r["pid"] for r in small.collect()) == sorted(r["pid"] for r in capped.collect()) == [1]
