@@ -1,9 +1,9 @@
 """Championship battle: the leading drivers of each season and their
 round-by-round progression, for every series and season at once.
 
-The page matched its top drivers back to the standings by name through a
-pasted ``IN`` list; here that is a semi join inside the same plan, so there is
-no round trip through the driver and no quoting of names.
+The top drivers are matched back to the standings by name with a semi join
+inside the same plan, so nothing makes a round trip through the Spark driver
+and names need no quoting.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Dimension joins are left joins on (series, season, code or id): unmatched rows
 stay, NULL codes never match, and a code matching k rows gives k rows, as a
-warehouse left join does. Deltas between rounds come from one window per
+SQL left join does. Deltas between rounds come from one window per
 driver or team and season, whose size is bounded by the rounds of a season.
 """
 
