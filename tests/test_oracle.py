@@ -38,3 +38,23 @@ def test_query_matches_statement(spark, data_dir, archive, name):
 def test_statements_cover_the_core_models():
     for name in ["mart_race_results", "championship_progression", "final_driver_standings"]:
         assert name in STATEMENTS
+
+
+# The larger archive holds the dirty responses (throttled and truncated
+# bodies); the queries that read them most directly are checked there too.
+DIRTY = [
+    "validate_api_responses",
+    "ingest_driver_standings",
+    "ingest_constructor_standings",
+    "mart_race_results",
+    "championship_progression",
+    "snapshot_driver_standings",
+]
+
+
+@pytest.mark.parametrize("name", DIRTY)
+def test_query_matches_statement_on_the_dirty_archive(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.1"
+    got = getattr(jobs, name)(spark, folder).collect()
+    expected = _duck(folder).execute(STATEMENTS[name]).fetchall()
+    assert_same_rows(got, expected)
