@@ -7,8 +7,9 @@ returns one row per document or page.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.llm import quality_rules, url_filter
+from pitwall.llm import mixing, quality_rules, sharding, url_filter
 
 
 def _table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -29,3 +30,23 @@ def judge_urls(spark: SparkSession, archive: str) -> DataFrame:
     """Host, path, deciding list entry and verdict of every crawled page."""
     pages = _table(spark, archive, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, ALLOWED_URLS, BLOCKED_URLS).drop("url")
+
+
+SHARDS = 8
+
+
+def shard_documents(spark: SparkSession, archive: str) -> DataFrame:
+    """Shard, slot and checksum of every document after a full shuffle into eight shards.
+
+    ``grown_shard`` is where the document would go if there were one shard more.
+    """
+    written = sharding.write_shards(_table(spark, archive, "documents"), SHARDS)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    grown = sharding.shard_of(F.col("doc_id"), SHARDS + 1)
+    return written.select("doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
+
+
+def mix_documents(spark: SparkSession, archive: str) -> DataFrame:
+    """Words taken from every document by a mix of all sources at cyclic weights."""
+    mixed = mixing.mix_sources(_table(spark, archive, "documents"))
+    return mixed.select("doc_id", *mixing.RESULT)
