@@ -6,16 +6,28 @@ returns one row per document or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, quality_rules, sharding, url_filter
+from pitwall.llm import language_id, mixing, quality_rules, sharding, url_filter
 
 
 def _table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{archive}/{name}.parquet")
 
 
+def _held_out(parts: int) -> Column:
+    """The documents kept from training: those whose hashed id leaves 2 when divided by ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+
+
+def identify_languages(spark: SparkSession, archive: str) -> DataFrame:
+    """Language of every document, learned from the labelled three quarters that are not held out."""
+    docs = _table(spark, archive, "documents")
+    model = language_id.train(docs.filter(~_held_out(4)))
+    return language_id.classify(docs, model).select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
+
+
 def judge_quality(spark: SparkSession, archive: str) -> DataFrame:
     """Length, symbol and repetition measures of every document, and whether the rules keep it."""
     judged = quality_rules.judge(_table(spark, archive, "documents"))
