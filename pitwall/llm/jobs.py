@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import language_id, mixing, quality_rules, sharding, url_filter
+from pitwall.llm import language_id, license_scan, mixing, quality_rules, sharding, url_filter
 
 
 def _table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -44,6 +44,11 @@ def judge_urls(spark: SparkSession, archive: str) -> DataFrame:
     return url_filter.filter_urls(pages, ALLOWED_URLS, BLOCKED_URLS).drop("url")
 
 
+def scan_document_licences(spark: SparkSession, archive: str) -> DataFrame:
+    """Places of licence phrases in every document, and the licences its notices name."""
+    return license_scan.scan_licences(_table(spark, archive, "documents")).select("doc_id", *license_scan.FIELDS[:-1])
+
+
 SHARDS = 8
 
 
