@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import language_id, license_scan, mixing, quality_rules, sharding, url_filter
+from pitwall.llm import decontamination, language_id, license_scan, mixing, quality_rules, sharding, url_filter
 
 
 def _table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -49,6 +49,11 @@ def scan_document_licences(spark: SparkSession, archive: str) -> DataFrame:
     return license_scan.scan_licences(_table(spark, archive, "documents")).select("doc_id", *license_scan.FIELDS[:-1])
 
 
+def find_benchmark_leaks(spark: SparkSession, archive: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its edit distance."""
+    return decontamination.find_leaks(_table(spark, archive, "documents"), _table(spark, archive, "benchmark"))
+
+
 SHARDS = 8
 
 
