@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, language_id, license_scan, mixing, quality_rules, sharding, url_filter
+from pitwall.llm import decontamination, language_id, license_scan, log_bilinear, mixing, quality_rules, sharding, url_filter
 
 
 def _table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -21,6 +21,12 @@ def _held_out(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
 
 
+def score_language_model(spark: SparkSession, archive: str) -> DataFrame:
+    """Log-probability of every document, by a model that learned from the six sevenths not held out."""
+    docs = _table(spark, archive, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
+    return log_bilinear.score(docs, log_bilinear.train(docs.filter("NOT held_out")))
+
+
 def identify_languages(spark: SparkSession, archive: str) -> DataFrame:
     """Language of every document, learned from the labelled three quarters that are not held out."""
     docs = _table(spark, archive, "documents")

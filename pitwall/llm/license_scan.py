@@ -19,15 +19,15 @@ columns pass through, and columns named like a result column are replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.text import utf8_arrays
+from pitwall.llm.text import utf8_arrays, word_pieces
 
-PIECE = 1 << 20  # bytes of text read at a time
 SHORTEST_RUN = 4  # words of a run that may join a chain
 LARGEST_GAP = 12  # words of the text between two runs of a chain
 ENOUGH = 0.5  # share of a template that a chain has to cover
@@ -135,21 +135,13 @@ class LicenceAutomaton:
             self.link[state] = self._split(last, word)
         return state
 
-    def _pieces(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """The ids of the text's words (-1 outside the templates), a piece of the text at a time."""
-        get, rest = self.word_ids.get, b""
-        for start in range(0, len(text), PIECE):
-            piece = rest + text[start : start + PIECE].tobytes().translate(_WORDS)
-            whole = len(piece) if start + PIECE >= len(text) else piece.rfind(b" ") + 1
-            words, rest = piece[:whole].split(), piece[whole:]
-            yield np.fromiter((get(w, -1) for w in words), np.int32, len(words))
-
     def read(self, text: np.ndarray) -> tuple[int, list[tuple[int, int]], list[tuple[int, int, int]]]:
         """Words of the text, places of phrases (start, phrase), and maximal runs (end, words, state)."""
         places, runs, count = [], [], 0
         state = length = 0
         step, link, longest, phrases = self.step, self.link, self.longest, self.phrases
-        for ids in self._pieces(text):
+        for words in word_pieces(text, _WORDS):
+            ids = np.fromiter(map(self.word_ids.get, words, repeat(-1)), np.int32, len(words))
             edges = np.flatnonzero(np.diff(np.concatenate([[False], ids >= 0, [False]]).astype(np.int8)))
             starts, stops = edges[::2], edges[1::2]
             # A stretch of template words too short for any match matters only where pieces meet.

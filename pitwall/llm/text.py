@@ -1,4 +1,4 @@
-"""Whole texts as byte arrays, and the hashed words in them, for vectorised work in tasks."""
+"""Whole texts as bytes and words, for vectorised work in tasks."""
 
 from __future__ import annotations
 
@@ -17,3 +17,19 @@ def utf8_arrays(column: pa.Array) -> Iterator[np.ndarray]:
     valid = column.is_valid().to_pylist()
     for start, end, there in zip(ends, ends[1:], valid):
         yield data[start:end] if there else data[:0]
+
+
+PIECE = 1 << 20  # bytes of a text that are split into words at a time
+
+# A-Z lower-cased and ASCII white space made one character.
+PLAIN_WORDS = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
+
+
+def word_pieces(text: np.ndarray, translation: bytes = PLAIN_WORDS) -> Iterator[list[bytes]]:
+    """The words of a text, a piece of it at a time; ``translation`` makes spaces of what parts words."""
+    rest = b""
+    for start in range(0, len(text), PIECE):
+        piece = rest + text[start : start + PIECE].tobytes().translate(translation)
+        whole = len(piece) if start + PIECE >= len(text) else piece.rfind(b" ") + 1
+        yield piece[:whole].split()
+        rest = piece[whole:]

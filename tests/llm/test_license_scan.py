@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from pitwall.llm import license_scan
+from pitwall.llm import text as texts
 from pitwall.llm.license_scan import NOTICES, PHRASES, SHORTEST_RUN, LicenceAutomaton, scan_licences
 
 
@@ -40,7 +40,7 @@ def test_automaton_equals_plain_searches(monkeypatch):
     automaton = LicenceAutomaton()
     templates = [[w.decode() for w in t] for t in automaton.templates]
     for case in range(300):
-        monkeypatch.setattr(license_scan, "PIECE", draw.choice([7, 40, 1 << 20]))
+        monkeypatch.setattr(texts, "PIECE", draw.choice([7, 40, 1 << 20]))
         parts = []
         for _ in range(draw.randint(0, 12)):
             t = draw.choice(templates)
