@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, language_id, license_scan, log_bilinear, mixing, quality_rules, sharding, url_filter
+from pitwall.llm import decontamination, language_id, license_scan, log_bilinear, mixing, near_duplicates, quality_rules, sharding, url_filter
 
 
 def _table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -55,6 +55,12 @@ def scan_document_licences(spark: SparkSession, archive: str) -> DataFrame:
     return license_scan.scan_licences(_table(spark, archive, "documents")).select("doc_id", *license_scan.FIELDS[:-1])
 
 
+def group_documents(spark: SparkSession, archive: str) -> DataFrame:
+    """Group of near copies of every document, linked at 85 % of common three-word shingles."""
+    grouped = near_duplicates.group_near_duplicates(_table(spark, archive, "documents"), words=3, percent=85)
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def find_benchmark_leaks(spark: SparkSession, archive: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its edit distance."""
     return decontamination.find_leaks(_table(spark, archive, "documents"), _table(spark, archive, "benchmark"))
