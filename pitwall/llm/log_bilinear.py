@@ -193,12 +193,30 @@ def count_pairs(docs: DataFrame, model: Model, text_col: str = "text") -> np.nda
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
 
-    counts = docs.select(f"`{text_col}`").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select(f"`{text_col}`").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size)
-    pairs[counts["pair"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    pairs[counts["pair"].to_numpy()] = counts["n"].to_numpy()
     return pairs.reshape(size, size)
 
 
+def _frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """At most :data:`FREQUENT_WORDS` words with their counts, the most frequent first.
+
+    Words are taken down to a count that few enough reach, found from how many words
+    have counts of each magnitude; so only the words taken travel to the driver.
+    """
+    words = counts.filter((F.length("word") <= LONGEST_FREQUENT) & (F.col("word") != F.lit(END)))
+    magnitudes = words.groupBy(F.floor(F.log2("n") * 16).alias("m")).agg(F.count("*").alias("words"), F.min("n").alias("least"))
+    least, total = None, 0
+    for row in sorted(magnitudes.collect(), reverse=True):
+        total += row.words
+        if total > FREQUENT_WORDS:
+            break
+        least = row.least
+    found = words.filter(F.col("n") >= F.lit(least)).select("word", "n").toArrow()
+    return sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
+
+
 def train(docs: DataFrame, text_col: str = "text") -> Model:
     """Count the words and class pairs of all ``docs`` and fit the vectors."""
     spark = docs.sparkSession
@@ -206,21 +224,21 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     count_words(docs, text_col).write.parquet(folder)
     counts = spark.read.schema("word binary, n long").parquet(folder)
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter((F.length("word") <= LONGEST_FREQUENT) & (F.col("word") != F.lit(END))).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = _frequent_words(counts)
     texts = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    position = {END: 0} | {bytes(r.word): i for i, r in enumerate(frequent, 1)}
+    position = {END: 0} | {word: i for i, (word, _) in enumerate(frequent, 1)}
     # An ending has at most two bytes, so there are at most 65,792 of them.
     by_ending = counts.filter(F.col("word") != F.lit(END)).groupBy(F.substring("word", -2, 2).alias("ending"))
     totals = {bytes(r.ending): r.total for r in by_ending.agg(F.sum(F.col("n") + 1).alias("total")).collect()}
-    for row in frequent[: WORD_CLASSES - 1]:
-        totals[bytes(row.word)[-2:]] -= row.n + 1
+    for word, n in frequent[: WORD_CLASSES - 1]:
+        totals[word[-2:]] -= n + 1
     ranked = sorted(totals, key=lambda e: (-totals[e], e))
     endings = {e: WORD_CLASSES + 1 + i for i, e in enumerate(ranked[: ENDING_CLASSES - 1])}
     class_total = np.ones(WORD_CLASSES + ENDING_CLASSES)
     for ending, total in totals.items():
         class_total[endings.get(ending, WORD_CLASSES)] += total
     word_class = [i if i < WORD_CLASSES else endings.get(w[-2:], WORD_CLASSES) for w, i in position.items()]
-    word_count = [texts, *(r.n for r in frequent)]
+    word_count = [texts, *(n for _, n in frequent)]
     model = Model(position, np.array(word_class, np.int32), np.array(word_count, np.int64), endings, class_total, tokens, words, counts_folder=folder)
     model.vectors = fit_vectors(count_pairs(docs, model, text_col))
     return model
