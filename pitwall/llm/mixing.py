@@ -133,3 +133,13 @@ def mix_sources(
     in_last_pass = F.least(F.col("size"), F.col("_asked") - passes * F.col("source_size") - start)
     taken = (passes * F.col("size") + F.greatest(F.lit(0), in_last_pass)).cast("long")
     return placed.withColumn("taken", taken).select(*[f"`{c}`" for c in docs.columns if c not in RESULT], *RESULT)
+
+
+def repeat_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: whole documents, each as often as :func:`mix_sources` takes it.
+
+    A document taken in part is rounded to whole copies. Texts without words are never taken.
+    """
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    mixed = mix_sources(docs, **options).withColumn("_copies", copies).filter("_copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[f"`{c}`" for c in docs.columns])

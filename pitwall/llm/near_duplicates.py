@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.text import PIECE, PLAIN_WORDS, utf8_arrays
@@ -268,3 +268,15 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ke
     same = alike.select("set_id", "first").join(groups, "first", "left").select("set_id", F.coalesce("component_id", "first").alias("component_id"))
     found = described.select("id", "n_shingles", "set_id").join(same, "set_id", "left")
     return found.select(F.col("id").alias(key_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+
+
+def deduplicate(docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group: that with the smallest key, once if its row repeats.
+
+    Documents without a key all stay.
+    """
+    key = F.col(f"`{key_col}`")
+    grouped = group_near_duplicates(docs, words, percent, key_col, text_col)
+    copies = grouped.filter(key != F.col("component_id")).select(key).distinct()
+    again = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(f"`{text_col}`")))
+    return docs.join(copies, key_col, "left_anti").withColumn("_again", again).filter((F.col("_again") == 1) | key.isNull()).select(*[f"`{c}`" for c in docs.columns])

@@ -108,7 +108,9 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         f"CAST(size(filter(_words, w -> lower(w) IN ({stop}))) AS BIGINT) AS n_stop_words",
         "CAST(size(_lines) AS BIGINT) AS n_lines",
         "CAST(size(_lines) - size(array_distinct(_lines)) AS BIGINT) AS n_dup_lines",
-        "CAST(size(array_distinct(flatten(transform(_starts, p -> array(p, p + 1, p + 2))))) AS BIGINT) AS n_repeat_words",
+        # The random part is always 0. It keeps a filter on the verdict above this projection: pushed
+        # below, the filter would hold a copy of every earlier column for each of its uses.
+        "size(array_distinct(flatten(transform(_starts, p -> array(p, p + 1, p + 2))))) + CAST(rand() AS BIGINT) AS n_repeat_words",
     )
     return counted.selectExpr(*[f"_row.{c}" for c in given], *MEASURES)
 
