@@ -1,33 +1 @@
 """Scalar column expressions and document schemas."""
-
-from pitwall.functions.columns import (
-    date_text,
-    divide_half_even,
-    durations_to_seconds,
-    join_name,
-    nanos_to_seconds,
-    parse_integer,
-    parse_iso_date,
-    parse_number,
-    round_to_long,
-    snake_case,
-    snake_case_columns,
-    timestamp_text,
-    truncate_to_long,
-)
-
-__all__ = [
-    "date_text",
-    "divide_half_even",
-    "durations_to_seconds",
-    "join_name",
-    "nanos_to_seconds",
-    "parse_integer",
-    "parse_iso_date",
-    "parse_number",
-    "round_to_long",
-    "snake_case",
-    "snake_case_columns",
-    "timestamp_text",
-    "truncate_to_long",
-]

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 NANOS_PER_SECOND = 1e9
 
-# Integers as the feeds write them: optional blanks and sign, then digits.
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-# The same pattern inside a SQL string literal, where backslashes are escaped.
+# Numbers as the feeds write them, inside a SQL string literal (backslashes are
+# escaped): optional blanks and sign, then digits, for decimals also a point and
+# an exponent. A cast alone would also take ``12.5d``, ``NaN`` and ``inf``.
 _INTEGER_TEXT_SQL = r"^\\s*[+-]?[0-9]+\\s*$"
+_NUMBER_TEXT_SQL = r"^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
 
 
 def integer_sql(x: str) -> str:
@@ -29,7 +30,7 @@ def integer_sql(x: str) -> str:
 
 def number_sql(x: str) -> str:
     """SQL: the number written in text ``x``, or NULL."""
-    return f"try_cast({x} AS DOUBLE)"
+    return f"CASE WHEN {x} RLIKE '{_NUMBER_TEXT_SQL}' THEN try_cast({x} AS DOUBLE) END"
 
 
 def round_to_long_sql(x: str) -> str:
@@ -39,7 +40,7 @@ def round_to_long_sql(x: str) -> str:
 
 def nanos_to_seconds_sql(x: str) -> str:
     """SQL: integer nanoseconds ``x`` as float seconds."""
-    return f"CAST({x} / {NANOS_PER_SECOND!r} AS DOUBLE)"
+    return f"{x} / 1e9D"
 
 
 def iso_date_sql(x: str) -> str:
@@ -73,17 +74,6 @@ def durations_to_seconds(df, tick_columns, unit: float = NANOS_PER_SECOND):
     )
 
 
-def parse_integer(c: Column | str) -> Column:
-    """A base-10 integer written as text, or NULL when the text is not one."""
-    c = col_of(c)
-    return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("bigint"))
-
-
-def parse_number(c: Column | str) -> Column:
-    """A number written as text (``12.5``, ``1e3``), or NULL when it is not one."""
-    return col_of(c).try_cast("double")
-
-
 def round_to_long(c: Column | str) -> Column:
     """Nearest integer, halves away from zero; NULL and NaN give NULL."""
     c = col_of(c).cast("double")
@@ -125,29 +115,6 @@ def ntz_literal(ts) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{ts.isoformat(sep=' ')}'")
 
 
-def timestamp_text(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss``, plus the fraction without trailing zeros if any."""
-    return col_of(c).cast("string")
-
-
-def date_text(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` of a timestamp, the form used for event dates."""
-    return F.date_format(col_of(c), "yyyy-MM-dd HH:mm:ss")
-
-
-def parse_iso_date(c: Column | str) -> Column:
-    """A ``yyyy-MM-dd`` date, or NULL when the text is not a real date of that form."""
-    c = col_of(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
-
-
-def join_name(given: Column, family: Column) -> Column:
-    """Non-NULL name parts joined by one space; NULL when both are NULL."""
-    return F.when(given.isNull() & family.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat_ws(" ", given, family)
-    )
-
-
 _BOUNDARY_LOWER_UPPER = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 _BOUNDARY_ACRONYM = re.compile(r"(?<=[A-Z])(?=[A-Z][a-z])")
 

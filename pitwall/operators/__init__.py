@@ -1,40 +1 @@
 """Reusable table operators; the race models are thin uses of them."""
-
-from pitwall.operators.history import (
-    duplicate_keys,
-    replay_history,
-    snapshot_step,
-    versions_as_of,
-)
-from pitwall.operators.incremental import (
-    align_to_schema,
-    rows_past_group_mark,
-    rows_past_single_mark,
-    sync_columns,
-)
-from pitwall.operators.intervals import points_in_intervals
-from pitwall.operators.latest import keep_latest_rows, latest_record
-from pitwall.operators.lookup import attach_attribute
-from pitwall.operators.quality import check_not_null, failing_rows, null_counts
-from pitwall.operators.ranking import first_rows, with_group_max, with_previous
-
-__all__ = [
-    "align_to_schema",
-    "attach_attribute",
-    "check_not_null",
-    "duplicate_keys",
-    "failing_rows",
-    "first_rows",
-    "keep_latest_rows",
-    "latest_record",
-    "null_counts",
-    "points_in_intervals",
-    "replay_history",
-    "rows_past_group_mark",
-    "rows_past_single_mark",
-    "snapshot_step",
-    "sync_columns",
-    "versions_as_of",
-    "with_group_max",
-    "with_previous",
-]

@@ -31,18 +31,18 @@ def keep_latest_rows(df: DataFrame, keys: Sequence[str], order_col: str) -> Data
     return df.alias("l").join(marks.alias("r"), _null_safe_on([*keys, order_col]), "left_semi")
 
 
-def latest_record(
-    df: DataFrame,
+def latest_rows_with_body(
+    rows: DataFrame,
+    usable: DataFrame,
     keys: Sequence[str],
     order_cols: Sequence[str],
-    value_cols: Sequence[str],
+    id_col: str,
 ) -> DataFrame:
-    """One row per key: the values of the row with the greatest ``order_cols`` tuple.
+    """The ``usable`` row with the greatest ``order_cols`` of each key, as stored in ``rows``.
 
-    Exact copies collapse into one, since they carry the same tuple.
+    Only keys and order columns go through the grouping. Large bodies are fetched
+    afterwards, for the winning ids alone; copies of a row (equal ids) count once.
     """
-    fields = [*order_cols, *value_cols]
-    latest = F.expr(f"max(struct({', '.join(f'`{c}`' for c in fields)}))")
-    return df.groupBy(*keys).agg(latest.alias("__latest")).selectExpr(
-        *keys, *[f"__latest.`{c}` AS `{c}`" for c in fields]
-    )
+    latest = F.expr(f"max(struct({', '.join(f'`{c}`' for c in (*order_cols, id_col))}))")
+    winners = usable.groupBy(*keys).agg(latest.alias("latest")).select(F.col(f"latest.{id_col}").alias(id_col))
+    return rows.join(winners, id_col, "left_semi").dropDuplicates([id_col])

@@ -3,8 +3,11 @@
 Each response row carries one JSON document as text. Documents are parsed on
 the executors with ``from_json`` against declared schemas (all leaves strings),
 flattened with ``explode`` and typed with strict parsers. Only the latest valid
-document of each series, season (and round) is used; picking it is a partial
-aggregate, so repeated fetches are reduced before the shuffle.
+document of each series, season (and round) is used; it is picked by its fetch
+time and id, and only the documents picked are moved.
+
+The ingest functions take all archived responses, or with ``validated`` the
+accepted documents that ``write_validated`` stored, which are not checked again.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pitwall.functions.schemas import (
     DRIVERS_DOCUMENT,
     RACES_DOCUMENT,
 )
-from pitwall.operators.latest import latest_record
+from pitwall.operators.latest import latest_rows_with_body
 
 RESPONSE_COLUMNS = (
     "response_id",
@@ -40,14 +43,17 @@ REJECT_NO_MRDATA = "no_mrdata"
 # Why a response is not a usable document, or NULL when it is one. The first
 # failing test gives the reason: a status other than 200, then a body that is
 # not one complete JSON object, then an object without an ``MRData`` object.
-# ``json_object_keys`` is NULL unless the body starts with a JSON object, and
-# wrapping the body in brackets makes any text after that object either a
-# parse error or a second array element; whitespace, key order and non-ASCII
-# text do not matter. Reading ``MRData`` as an empty struct, which skips its
-# members, fails for anything but an object (a string spelling "{}" included).
+# The parser stops at the end of a value, so the body is read inside two others:
+# as the only member of an object and as the only element of an array. Text
+# after the body breaks at least one of them. Single quotes, which the parser
+# takes by default, are switched off; whitespace, key order and non-ASCII text do
+# not matter. Reading ``MRData`` as an empty struct, which skips its members,
+# fails for anything but an object (a string spelling "{}" included).
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
 REJECTION_REASON_SQL = f"""CASE
     WHEN http_status IS NULL OR http_status <> 200 THEN '{REJECT_HTTP_STATUS}'
-    WHEN json_object_keys(payload) IS NULL
+    WHEN from_json(concat('{{"body":', payload, '}}'), 'STRUCT<body: STRUCT<>, broken: STRING>', {_STRICT_JSON}).broken IS NOT NULL
+        OR json_object_keys(payload) IS NULL
         OR json_array_length(concat('[', payload, ']')) IS DISTINCT FROM 1 THEN '{REJECT_INVALID_JSON}'
     WHEN from_json(payload, 'STRUCT<MRData: STRUCT<>>').MRData IS NULL THEN '{REJECT_NO_MRDATA}'
 END"""
@@ -99,30 +105,35 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
     return classify_responses(responses).filter("reason IS NULL").drop("reason")
 
 
-def latest_documents(responses: DataFrame, endpoint: str, per_round: bool) -> DataFrame:
-    """The latest valid document of an endpoint per series and season (and round).
+def latest_documents(
+    responses: DataFrame, endpoint: str, per_round: bool, validated: bool = False, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """The latest valid document of an endpoint per series and season (and round,
+    and the columns ``by``).
 
-    Latest means greatest ``fetched_at``, then greatest ``response_id``.
+    Latest means greatest ``fetched_at``, then greatest ``response_id``. The
+    endpoint is chosen before any body is parsed.
     """
-    keys = ["series", "season", "round_number"] if per_round else ["series", "season"]
-    docs = accepted_responses(responses).filter(F.col("endpoint") == F.lit(endpoint))
+    keys = ["series", "season", *(["round_number"] if per_round else []), *by]
+    docs = responses.filter(F.col("endpoint") == F.lit(endpoint))
     if per_round:
         docs = docs.filter("round_number IS NOT NULL")
-    return latest_record(docs, keys, ["fetched_at", "response_id"], ["payload"])
+    usable = docs if validated else accepted_responses(docs)
+    return latest_rows_with_body(docs, usable, keys, ["fetched_at"], "response_id")
 
 
-def season_rounds(responses: DataFrame) -> DataFrame:
+def season_rounds(responses: DataFrame, validated: bool = False) -> DataFrame:
     """Rounds 1..n of each series and season, n read from the latest race-count
     document. A missing or non-integer count, or n <= 0, lists no rounds."""
-    docs = latest_documents(responses, "races", per_round=False)
+    docs = latest_documents(responses, "races", per_round=False, validated=validated)
     total = f"from_json(payload, '{RACES_DOCUMENT}').MRData.total"
     counted = docs.selectExpr("series", "season", f"{integer_sql(total)} AS n").filter("n > 0")
     return counted.selectExpr("series", "season", "explode(sequence(CAST(1 AS BIGINT), n)) AS round_number")
 
 
-def ingest_drivers(responses: DataFrame) -> DataFrame:
+def ingest_drivers(responses: DataFrame, validated: bool = False) -> DataFrame:
     """One row per driver item of the latest driver list of each series and season."""
-    docs = latest_documents(responses, "drivers", per_round=False)
+    docs = latest_documents(responses, "drivers", per_round=False, validated=validated)
     items = docs.selectExpr(
         "series",
         "season",
@@ -143,9 +154,9 @@ def ingest_drivers(responses: DataFrame) -> DataFrame:
     )
 
 
-def ingest_constructors(responses: DataFrame) -> DataFrame:
+def ingest_constructors(responses: DataFrame, validated: bool = False) -> DataFrame:
     """One row per team item of the latest team list of each series and season."""
-    docs = latest_documents(responses, "constructors", per_round=False)
+    docs = latest_documents(responses, "constructors", per_round=False, validated=validated)
     items = docs.selectExpr(
         "series",
         "season",
@@ -218,14 +229,15 @@ def flatten_constructor_standings(docs: DataFrame, carry: tuple[str, ...] = ())
     )
 
 
-def ingest_driver_standings(responses: DataFrame) -> DataFrame:
+def ingest_driver_standings(responses: DataFrame, validated: bool = False) -> DataFrame:
     """Driver standings as published after each round: the first standings list
     of the latest document per series, season and round. Nothing is re-ranked."""
-    return flatten_driver_standings(latest_documents(responses, "driverstandings", per_round=True))
+    docs = latest_documents(responses, "driverstandings", per_round=True, validated=validated)
+    return flatten_driver_standings(docs)
 
 
-def ingest_constructor_standings(responses: DataFrame) -> DataFrame:
+def ingest_constructor_standings(responses: DataFrame, validated: bool = False) -> DataFrame:
     """Team standings as published after each round."""
     return flatten_constructor_standings(
-        latest_documents(responses, "constructorstandings", per_round=True)
+        latest_documents(responses, "constructorstandings", per_round=True, validated=validated)
     )
