@@ -1,9 +1,10 @@
 """Run one named job from the command line.
 
-    python -m pitwall JOB ARCHIVE_FOLDER [--out PATH] [--show N] [--master URL]
+    python -m pitwall JOB ARCHIVE_FOLDER [--season N] [--root PATH] [--out PATH] [--show N] [--master URL]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet (partitioned by season when it has that column).
+as Parquet (partitioned by season when it has that column). ``--season`` and
+``--root`` are for the jobs that take them, such as ``refresh_season``.
 """
 
 from __future__ import annotations
@@ -30,10 +31,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
+    parser.add_argument("--season", type=int, help="replace only this season")
+    parser.add_argument("--root", help="folder in which a refresh keeps its tables from run to run")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.archive)
+    job = getattr(jobs, args.job)
+    options = {name: value for name in ("season", "root") if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    result = job(build_session(args.master), args.archive, **options)
     if args.out:
         writer = result.write.mode("overwrite")
         if "season" in result.columns:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.history import duplicate_keys
 from pitwall.operators.incremental import sync_columns as align_and_append
 from pitwall.plans import championship, constructor, driver, history, laps, quality, race, season
 from pitwall.plans.graph import RaceModels
@@ -39,8 +40,13 @@ def _models(spark: SparkSession, folder: str) -> RaceModels:
 
 
 def validate_api_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine: rejected responses (one per response_id) with the first failing reason."""
-    return api.validate_api_responses(Archive(spark, folder).api_responses)
+    """Store the accepted documents and the quarantine; returns the quarantine: rejected
+    responses (one per response_id) with the first failing reason."""
+    responses = Archive(spark, folder).api_responses
+    work = work_folder(spark, "validated")
+    api.write_validated(responses, f"{work}/accepted", f"{work}/quarantine")
+    columns = api.validate_api_responses(responses).schema
+    return spark.read.schema(columns).parquet(f"{work}/quarantine").select(columns.names)
 
 
 def season_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,40 +79,49 @@ def season_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).season_schedule
 
 
+def _landed(df: DataFrame, table: str) -> DataFrame:
+    """A landed table written to a lake by season and read back."""
+    path = lake.table_path(work_folder(df.sparkSession, "lake"), "session", table)
+    lake.replace_seasons(df, path)
+    return lake.read_table(df.sparkSession, path, lake.lake_schema(df))
+
+
 def ingest_race_results(spark: SparkSession, folder: str) -> DataFrame:
     """Latest landing of each scheduled race's results, with event context and seconds."""
-    return _models(spark, folder).race_results
+    return _landed(_models(spark, folder).race_results, "race_results")
 
 
 def ingest_race_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Latest landing of each scheduled race's weather readings."""
-    return _models(spark, folder).race_weather
+    return _landed(_models(spark, folder).race_weather, "race_weather")
 
 
 def ingest_race_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Latest landing of each scheduled race's laps, durations in seconds, start dates as text."""
-    return _models(spark, folder).race_laps
+    return _landed(_models(spark, folder).race_laps, "race_laps")
 
 
 def skipped_rounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Scheduled rounds with no rows in a session table, per table."""
-    m = _models(spark, folder)
+    """Scheduled rounds with no rows in a session table, per table; a session file
+    that cannot be read counts as having none."""
+    m = RaceModels(Archive(spark, folder, skip_unreadable=True))
     return sessions.skipped_rounds(
         m.season_schedule,
         {report: m.archive.table(table) for report, table in sessions.SESSION_TABLES.items()},
     )
 
 
-def lake_replace_season(spark: SparkSession, folder: str, season_value: int | None = None) -> DataFrame:
+def lake_replace_season(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
     """Land race results into a fresh lake: every season present, then one
     season again (the latest, unless given); returns the lake table."""
     results = _models(spark, folder).race_results
     path = lake.table_path(work_folder(spark, "lake"), "session", "race_results")
     lake.replace_seasons(results, path)
-    if season_value is None:
-        season_value = results.agg(F.max("season")).first()[0]
-    if season_value is not None:
-        lake.replace_season(results, path, int(season_value))
+    landed = lake.read_table(spark, path, lake.lake_schema(results))
+    if season is None:
+        season = landed.agg(F.max("season")).first()[0]
+    if season is not None:
+        lake.replace_season(results, path, int(season))
     return lake.read_table(spark, path, lake.lake_schema(results))
 
 
@@ -119,16 +134,21 @@ def raw_load(spark: SparkSession, folder: str) -> DataFrame:
     return lake.load_raw_tables(spark, f"{root}/lake", namespace, f"{root}/warehouse", tables)
 
 
-def refresh_season(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole refresh into a new work folder; reports the rows of every table written."""
-    return refresh(spark, Archive(spark, folder), work_folder(spark, "refresh"))
+def refresh_season(
+    spark: SparkSession, folder: str, season: int | None = None, root: str | None = None
+) -> DataFrame:
+    """The whole refresh; reports the rows of every table written.
+
+    ``root`` holds what earlier refreshes stored (a new work folder if not given);
+    with ``season`` only that season's landed rows are replaced.
+    """
+    archive = Archive(spark, folder, skip_unreadable=True)
+    return refresh(spark, archive, root or work_folder(spark, "refresh"), season)
 
 
 def standings_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive folder is read as a landing folder of response files."""
-    return standings_stream_job(
-        spark, folder, work_folder(spark, "stream"), file_glob="api_responses*.parquet"
-    )
+    """Driver standings from a stream over the archive's response files, as many as there are."""
+    return standings_stream_job(spark, f"{folder}/api_responses*.parquet", work_folder(spark, "stream"))
 
 
 # Staging and models.
@@ -174,9 +194,14 @@ def race_results_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).race_results_enriched
 
 
+def _mart(df: DataFrame, name: str) -> DataFrame:
+    """A mart rebuilt as a stored table by season and read back."""
+    return lake.materialize(df, name, "table", f"{work_folder(df.sparkSession, 'marts')}/{name}")
+
+
 def mart_race_results(spark: SparkSession, folder: str) -> DataFrame:
     """The race results mart with podium and winner flags."""
-    return _models(spark, folder).mart_race_results
+    return _mart(_models(spark, folder).mart_race_results, "mart_race_results")
 
 
 def championship_progression(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +211,7 @@ def championship_progression(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Team standings per round with nationality, labels and round points."""
-    return _models(spark, folder).mart_constructor_standings
+    return _mart(_models(spark, folder).mart_constructor_standings, "mart_constructor_standings")
 
 
 # State across runs.
@@ -197,7 +222,8 @@ def _two_runs(spark: SparkSession, folder: str, mode: str, cutoff: dt.datetime)
     target = f"{work_folder(spark, 'mart-driver-standings')}/mart_driver_standings"
     first = RaceModels(archive.as_of(cutoff)).championship_progression
     history.run_incremental(spark, first, target, mode)
-    full = RaceModels(archive).championship_progression
+    news = history.seasons_with_news(history.published_rounds(archive.api_responses), target, mode)
+    full = RaceModels(archive, seasons=news).championship_progression
     history.run_incremental(spark, full, target, mode)
     return lake.read_table(spark, target, lake.lake_schema(full))
 
@@ -236,8 +262,15 @@ def sync_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
-    """Type 2 history of driver standings after every daily run."""
-    return history.snapshot_history(Archive(spark, folder).api_responses)
+    """Type 2 history of driver standings after every daily run.
+
+    The history is stored, and so are the standings rows that a run set aside
+    because their key was not unique.
+    """
+    work = work_folder(spark, "driver-standings-history")
+    seen = lake.stored(history.standings_observations(Archive(spark, folder).api_responses), f"{work}/observations")
+    duplicate_keys(seen, [*history.STANDINGS_KEY, "run_ts"]).write.parquet(f"{work}/duplicate_keys")
+    return lake.stored(history.snapshot_history(seen), f"{work}/versions")
 
 
 def snapshot_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_AS_OF) -> DataFrame:
@@ -465,10 +498,12 @@ def fastest_lap(spark: SparkSession, folder: str) -> DataFrame:
 def fastest_lap_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The car samples recorded during each race's fastest lap."""
     m = _models(spark, folder)
-    return laps.fastest_lap_telemetry(m.race_laps_with_nanos, m.archive.car_telemetry)
+    spans = lake.stored(laps.fastest_lap_spans(m.race_laps_with_nanos), work_folder(spark, "fastest-laps"))
+    return laps.fastest_lap_telemetry(spans, m.archive.car_telemetry)
 
 
 def telemetry_by_lap(spark: SparkSession, folder: str) -> DataFrame:
     """Every car sample tagged with the lap it was recorded in."""
     m = _models(spark, folder)
-    return laps.telemetry_by_lap(m.race_laps_with_nanos, m.archive.car_telemetry)
+    spans = lake.stored(laps.lap_spans(m.race_laps_with_nanos), work_folder(spark, "lap-spans"))
+    return laps.telemetry_by_lap(spans, m.archive.car_telemetry)

@@ -1,7 +1,8 @@
 """Type 2 history: versions of keyed rows with validity ranges.
 
-``snapshot_step`` applies one run to a stored history, the way a scheduled
-snapshot does. ``replay_history`` builds the history of many runs in one pass
+``snapshot_changes`` compares one run with a stored history, the way a scheduled
+snapshot does, and gives only what the run adds; so a stored history is a log that
+grows with the changes and is never rewritten. ``replay_history`` builds the history of many runs in one pass
 from time-stamped observations, which gives the same versions as applying the
 runs one after another: a key's value changes exactly when an observation
 differs from the key's previous observation.
@@ -43,14 +44,21 @@ def unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.filter(F.col("__n") == 1).drop("__n")
 
 
-def snapshot_step(
+def fold_versions(changes: DataFrame) -> DataFrame:
+    """The history that a log of changes describes: a version is logged when it
+    opens and again, with ``valid_to`` set, when it closes."""
+    version = [c for c in changes.columns if c != "valid_to"]
+    return changes.groupBy(*version).agg(F.max("valid_to").alias("valid_to")).select(*changes.columns)
+
+
+def snapshot_changes(
     history: DataFrame | None,
     source: DataFrame,
     run_ts: dt.datetime,
     keys: Sequence[str],
     checked: Sequence[str],
 ) -> DataFrame:
-    """Apply one snapshot run at ``run_ts`` and return the whole new history.
+    """The versions that one snapshot run at ``run_ts`` opens and closes.
 
     New keys open a version; an open version whose checked columns differ
     (null-safely) is closed at ``run_ts`` and a new one opens; unchanged and
@@ -73,39 +81,32 @@ def snapshot_step(
     if history is None:
         return opened(src)
 
-    closed = history.filter(F.col("valid_to").isNotNull())
     o = history.filter(F.col("valid_to").isNull()).alias("o")
-    # Mark source rows so the outer join can tell "no source row" from NULL values.
-    s = src.withColumn("__present", F.lit(True)).alias("s")
     on = [F.col(f"o.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
     changed = None
     for c in checked:
         d = _differs(F.col(f"o.{c}"), F.col(f"s.{c}"))
         changed = d if changed is None else (changed | d)
-    joined = o.join(s, on, "full_outer").withColumn(
-        "__state",
-        F.when(F.col("o.scd_id").isNull(), F.lit("new"))
-        .when(F.col("s.__present").isNull(), F.lit("kept"))
-        .when(changed, F.lit("changed"))
-        .otherwise(F.lit("kept")),
-    )
-    history_cols = [*value_cols, *HISTORY_COLUMNS]
-    kept = joined.filter(F.col("__state") == "kept").select(
-        *[F.col(f"o.{c}").alias(c) for c in history_cols]
-    )
-    closing = joined.filter(F.col("__state") == "changed").select(
-        *[F.col(f"o.{c}").alias(c) for c in value_cols],
-        F.col("o.scd_id").alias("scd_id"),
-        F.col("o.updated_at").alias("updated_at"),
-        F.col("o.valid_from").alias("valid_from"),
+    joined = src.alias("s").join(o, on, "left").filter(F.col("o.scd_id").isNull() | changed)
+    closing = joined.filter(F.col("o.scd_id").isNotNull()).select(
+        *[F.col(f"o.{c}").alias(c) for c in (*value_cols, "scd_id", "updated_at", "valid_from")],
         ts.alias("valid_to"),
     )
-    opening = opened(
-        joined.filter(F.col("__state").isin("new", "changed")).select(
-            *[F.col(f"s.{c}").alias(c) for c in value_cols]
-        )
-    )
-    return closed.select(*history_cols).unionByName(kept).unionByName(closing).unionByName(opening)
+    return closing.unionByName(opened(joined.select(*[F.col(f"s.{c}").alias(c) for c in value_cols])))
+
+
+def snapshot_step(
+    history: DataFrame | None,
+    source: DataFrame,
+    run_ts: dt.datetime,
+    keys: Sequence[str],
+    checked: Sequence[str],
+) -> DataFrame:
+    """Apply one snapshot run at ``run_ts`` and return the whole new history."""
+    changes = snapshot_changes(history, source, run_ts, keys, checked)
+    if history is None:
+        return changes
+    return fold_versions(history.select(*changes.columns).unionByName(changes))
 
 
 def replay_history(

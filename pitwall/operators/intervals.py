@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-
 DEFAULT_BUCKET = 60_000_000_000  # 60 s in nanoseconds: about one lap
 
 
@@ -30,7 +28,6 @@ def points_in_intervals(
     length: str,
     how: str = "inner",
     bucket: int = DEFAULT_BUCKET,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join each point to every interval with ``start <= t < start + length``.
 
@@ -40,9 +37,9 @@ def points_in_intervals(
     interval is kept once with NULL interval columns. Interval columns must not
     share names with point columns.
 
-    When the bucketed intervals number at most ``broadcast_rows`` they are
-    broadcast (checked by a count), so the points are joined where they are
-    read; beyond that both sides are shuffled on the keys and the bucket.
+    Intervals read from a stored table have a known size: Spark broadcasts them
+    while they are small, so the points are joined where they are read, and
+    shuffles both sides on the keys and the bucket when they are not.
     """
     spans = intervals.filter(F.col(length).isNotNull() & (F.col(length) > 0)).withColumn(
         "__bucket",
@@ -53,8 +50,6 @@ def points_in_intervals(
             )
         ),
     )
-    if broadcast_rows is not None:
-        spans = broadcast_if_small(spans, broadcast_rows)
     pts = points.withColumn("__point_bucket", F.floor(F.col(point_time) / bucket).cast("bigint"))
     cond = [pts[p] == spans[i] for p, i in keys]
     cond.append(pts["__point_bucket"] == spans["__bucket"])

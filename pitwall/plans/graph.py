@@ -19,68 +19,86 @@ from pitwall.sources.landed import Archive
 class RaceModels:
     """Landed tables, staging views, intermediate models and marts of one archive."""
 
-    def __init__(self, archive: Archive, raw: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        archive: Archive,
+        raw: dict[str, DataFrame] | None = None,
+        documents: DataFrame | None = None,
+        seasons: DataFrame | None = None,
+    ):
         """``raw`` replaces ingested raw tables by name (``drivers``,
-        ``race_results`` ...), for models built from a loaded namespace."""
+        ``race_results`` ...), for models built from a loaded namespace;
+        ``documents`` are accepted responses to read instead of the archived ones;
+        ``seasons`` (series, season) narrows everything to some seasons."""
         self.archive = archive
         self.spark = archive.spark
-        self._raw = dict(raw or {})
+        self._raw = {name: self._narrowed(df, seasons) for name, df in (raw or {}).items()}
+        self._validated = documents is not None
+        self._documents = documents
+        self._seasons = seasons
+
+    @staticmethod
+    def _narrowed(df: DataFrame, seasons: DataFrame | None) -> DataFrame:
+        return df if seasons is None else df.join(seasons, ["series", "season"], "left_semi")
 
     # Feeds as landed.
     @cached_property
     def api_responses(self) -> DataFrame:
-        return self.archive.api_responses
+        return self._narrowed(self._documents if self._validated else self.archive.api_responses, self._seasons)
 
     @cached_property
     def season_schedule(self) -> DataFrame:
-        return sessions.season_schedule(self.archive.session_schedule)
+        return sessions.season_schedule(self._narrowed(self.archive.session_schedule, self._seasons))
+
+    def _session(self, table: str) -> DataFrame:
+        return self._narrowed(self.archive.table(table), self._seasons)
 
     # Raw tables.
     @cached_property
     def drivers(self) -> DataFrame:
         if "drivers" in self._raw:
             return self._raw["drivers"]
-        return api.ingest_drivers(self.api_responses)
+        return api.ingest_drivers(self.api_responses, self._validated)
 
     @cached_property
     def constructors(self) -> DataFrame:
         if "constructors" in self._raw:
             return self._raw["constructors"]
-        return api.ingest_constructors(self.api_responses)
+        return api.ingest_constructors(self.api_responses, self._validated)
 
     @cached_property
     def driver_standings(self) -> DataFrame:
         if "driver_standings" in self._raw:
             return self._raw["driver_standings"]
-        return api.ingest_driver_standings(self.api_responses)
+        return api.ingest_driver_standings(self.api_responses, self._validated)
 
     @cached_property
     def constructor_standings(self) -> DataFrame:
         if "constructor_standings" in self._raw:
             return self._raw["constructor_standings"]
-        return api.ingest_constructor_standings(self.api_responses)
+        return api.ingest_constructor_standings(self.api_responses, self._validated)
 
     @cached_property
     def race_results(self) -> DataFrame:
         if "race_results" in self._raw:
             return self._raw["race_results"]
-        return sessions.ingest_race_results(self.archive.session_results, self.season_schedule)
+        return sessions.ingest_race_results(self._session("session_results"), self.season_schedule)
 
     @cached_property
     def race_weather(self) -> DataFrame:
         if "race_weather" in self._raw:
             return self._raw["race_weather"]
-        return sessions.ingest_race_weather(self.archive.session_weather, self.season_schedule)
+        return sessions.ingest_race_weather(self._session("session_weather"), self.season_schedule)
 
     @cached_property
     def race_laps(self) -> DataFrame:
         if "race_laps" in self._raw:
             return self._raw["race_laps"]
-        return sessions.ingest_race_laps(self.archive.session_laps, self.season_schedule)
+        return sessions.ingest_race_laps(self._session("session_laps"), self.season_schedule)
 
     @cached_property
     def race_laps_with_nanos(self) -> DataFrame:
-        return sessions.current_laps(self.archive.session_laps, self.season_schedule)
+        return sessions.current_laps(self._session("session_laps"), self.season_schedule)
 
     # Staging.
     @cached_property

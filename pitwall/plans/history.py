@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitwall.operators.history import replay_history, snapshot_step, versions_as_of
+from pitwall.operators.history import fold_versions, replay_history, snapshot_changes, versions_as_of
 from pitwall.operators.incremental import rows_past_group_mark, rows_past_single_mark
 from pitwall.sources import api, lake
 from pitwall.sources.lake import lake_schema
@@ -55,6 +56,22 @@ def run_incremental(
     lake.append_rows(rows, target_path)
 
 
+def seasons_with_news(rounds: DataFrame, target_path: str, mode: str = MARK_PER_SEASON) -> DataFrame | None:
+    """The (series, season) pairs with ``rounds`` (series, season, round_number) that a
+    run would append to the stored mart, or None before the first run.
+
+    Only these seasons need a progression: its lags never cross a season.
+    """
+    target = lake.try_read(rounds.sparkSession, target_path, lake_schema(rounds))
+    return None if target is None else increment(rounds, target, mode).select("series", "season").distinct()
+
+
+def published_rounds(responses: DataFrame) -> DataFrame:
+    """Rounds for which driver standings were requested, found without reading a body."""
+    asked = responses.filter("endpoint = 'driverstandings' AND round_number IS NOT NULL")
+    return asked.select("series", "season", "round_number").distinct()
+
+
 def standings_observations(responses: DataFrame) -> DataFrame:
     """The staged driver standings each daily snapshot run would see, stamped
     with the run time ``run_ts`` (the last microsecond of the fetch day, UTC).
@@ -63,18 +80,11 @@ def standings_observations(responses: DataFrame) -> DataFrame:
     so each round contributes one observation per such day: the latest
     document fetched that day.
     """
-    docs = api.accepted_responses(responses).filter(
-        (F.col("endpoint") == "driverstandings") & F.col("round_number").isNotNull()
-    )
     day_end = F.date_add(F.to_date("fetched_at"), 1).cast("timestamp_ntz") - F.expr(
         "INTERVAL '0.000001' SECOND"
     )
-    docs = docs.withColumn("run_ts", day_end)
-    latest = (
-        docs.groupBy("series", "season", "round_number", "run_ts")
-        .agg(F.max(F.struct("fetched_at", "response_id", "payload")).alias("d"))
-        .select("series", "season", "round_number", "run_ts", F.col("d.payload").alias("payload"))
-    )
+    stamped = responses.withColumn("run_ts", day_end)
+    latest = api.latest_documents(stamped, "driverstandings", per_round=True, by=("run_ts",))
     flat = api.flatten_driver_standings(latest, carry=("run_ts",))
     return flat.select(
         "series",
@@ -89,16 +99,25 @@ def standings_observations(responses: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_history(responses: DataFrame) -> DataFrame:
+def snapshot_history(observations: DataFrame) -> DataFrame:
     """The Type 2 history after every daily run, built in one pass."""
-    return replay_history(standings_observations(responses), STANDINGS_KEY, CHECKED, "run_ts")
+    return replay_history(observations, STANDINGS_KEY, CHECKED, "run_ts")
+
 
+def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored history, or None before the first run."""
+    changes = lake.try_read(spark, path, schema)
+    return None if changes is None else fold_versions(changes)
 
-def snapshot_run(
-    history: DataFrame | None, source: DataFrame, run_ts: dt.datetime
-) -> DataFrame:
-    """Apply one snapshot run of staged driver standings to a stored history."""
-    return snapshot_step(history, source, run_ts, STANDINGS_KEY, CHECKED)
+
+def record_run(history: DataFrame | None, source: DataFrame, run_ts: dt.datetime, path: str) -> None:
+    """Add what one snapshot run of staged driver standings changes to the log at ``path``.
+
+    Stored files are never touched, so a run that fails leaves the history as it
+    was, and a run that finds nothing new adds no version.
+    """
+    changes = snapshot_changes(history, source, run_ts, STANDINGS_KEY, CHECKED)
+    changes.hint("rebalance").write.mode("append").parquet(path)
 
 
 def snapshot_as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:

@@ -1,7 +1,8 @@
 """The whole refresh as one job: validate the API responses (accepted
 documents to the lake, rejected ones to a quarantine), land both feeds in the
 lake, load the raw tables, build the staging views, intermediate models and
-marts, then run the checks and the history snapshot. A failed check blocks
+marts, then run the checks and the history snapshot. A round whose session file
+cannot be read is reported and the others load. A failed check blocks
 neither the marts nor the snapshot; its findings are stored next to them, and
 standings keys the snapshot set aside as duplicates are written to the
 quarantine.
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitwall.functions.schemas import API_RESPONSES
+from pitwall.operators.history import duplicate_keys, snapshot_changes
 from pitwall.plans import history, quality
 from pitwall.plans.graph import RaceModels
-from pitwall.operators.history import duplicate_keys
-from pitwall.sources import api, lake
+from pitwall.sources import api, lake, sessions
 from pitwall.sources.landed import Archive
 
 # Raw tables and the feed each is landed from.
@@ -89,11 +91,14 @@ def refresh(
     ``run_ts`` stamps the snapshot run; it defaults to the end of the day of
     the latest archived fetch, so reruns over the same archive agree.
     """
-    landed = RaceModels(archive)
-    api.write_validated(
-        archive.api_responses, f"{root}/lake/api/accepted_responses", f"{root}/quarantine/api_responses"
-    )
+    accepted = f"{root}/lake/api/accepted_responses"
+    api.write_validated(archive.api_responses, accepted, f"{root}/quarantine/api_responses")
+    documents = spark.read.schema(API_RESPONSES).parquet(accepted)
+    landed = RaceModels(archive, documents=documents)
     tables = ingest_to_lake(landed, f"{root}/lake", season)
+    skipped = sessions.skipped_rounds(
+        landed.season_schedule, {name: archive.table(t) for name, t in sessions.SESSION_TABLES.items()}
+    )
     namespace = namespace or "raw_" + re.sub(r"\W", "_", root.rstrip("/").rsplit("/", 1)[-1])
     loaded = lake.load_raw_tables(spark, f"{root}/lake", namespace, f"{root}/warehouse", tables)
     raw = {name: spark.table(f"{namespace}.{name}") for name in tables}
@@ -105,19 +110,22 @@ def refresh(
     checks = f"{root}/checks"
     run_ts = run_ts or _latest_fetch_day_end(archive.api_responses)
     snap = f"{root}/history/snap_driver_standings"
-    snap_version = f"{snap}/run={run_ts:%Y%m%dT%H%M%S%f}"
-    previous = _latest_history(spark, snap)
 
     # Plans are built here; only the writes run on the pool. The marts, the
     # checks and the snapshot read only the loaded raw tables, so they run as
     # concurrent jobs, and a failing check stops none of them.
     mart_race_results = models.mart_race_results
     mart_constructor_standings = models.mart_constructor_standings
-    progression = models.championship_progression
+    driver_mart = f"{marts}/mart_driver_standings"
+    rounds = raw["driver_standings"].select("series", "season", "round_number").distinct()
+    news = history.seasons_with_news(rounds, driver_mart)
+    progression = RaceModels(archive, raw, seasons=news).championship_progression
     not_null = quality.check_models(models)
     negative_points = quality.points_non_negative(mart_race_results)
-    new_history = history.snapshot_run(previous, models.stg_driver_standings, run_ts)
-    set_aside = duplicate_keys(models.stg_driver_standings, history.STANDINGS_KEY)
+    standings = models.stg_driver_standings
+    versions = snapshot_changes(None, standings, run_ts, history.STANDINGS_KEY, history.CHECKED).schema
+    previous = history.read_history(spark, snap, versions)
+    set_aside = duplicate_keys(standings, history.STANDINGS_KEY)
     lake.run_concurrently(
         [
             lambda: lake.materialize(
@@ -129,10 +137,11 @@ def refresh(
                 "table",
                 f"{marts}/mart_constructor_standings",
             ),
-            lambda: history.run_incremental(spark, progression, f"{marts}/mart_driver_standings"),
+            lambda: history.run_incremental(spark, progression, driver_mart),
+            lambda: skipped.write.mode("overwrite").parquet(f"{checks}/skipped_rounds"),
             lambda: not_null.write.mode("overwrite").parquet(f"{checks}/not_null"),
             lambda: negative_points.write.mode("overwrite").parquet(f"{checks}/points_non_negative"),
-            lambda: new_history.write.mode("overwrite").parquet(snap_version),
+            lambda: history.record_run(previous, standings, run_ts, snap),
             lambda: set_aside.write.mode("overwrite").parquet(
                 f"{root}/quarantine/snapshot_keys/run={run_ts:%Y%m%dT%H%M%S%f}"
             ),
@@ -145,7 +154,8 @@ def refresh(
         "mart_driver_standings": spark.read.parquet(f"{marts}/mart_driver_standings"),
         "check_not_null": spark.read.parquet(f"{checks}/not_null"),
         "check_points_non_negative": spark.read.parquet(f"{checks}/points_non_negative"),
-        "snap_driver_standings": spark.read.parquet(snap_version),
+        "check_skipped_rounds": spark.read.schema(skipped.schema).parquet(f"{checks}/skipped_rounds"),
+        "snap_driver_standings": history.read_history(spark, snap, versions),
         "quarantine_api_responses": spark.read.schema(
             api.validate_api_responses(archive.api_responses).schema
         ).parquet(f"{root}/quarantine/api_responses"),
@@ -160,14 +170,3 @@ def refresh(
             )
         )
     return report
-
-
-def _latest_history(spark: SparkSession, snap_root: str) -> DataFrame | None:
-    """The most recent stored history version, or None before the first run."""
-    versions = lake.try_list_files(spark, snap_root)
-    if versions is None or versions.isEmpty():
-        return None
-    latest = versions.select(
-        F.regexp_extract("path", r"run=([0-9T]+)", 1).alias("run")
-    ).agg(F.max("run")).first()[0]
-    return spark.read.parquet(f"{snap_root}/run={latest}")

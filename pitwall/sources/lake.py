@@ -139,24 +139,39 @@ def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) ->
     raise ValueError(f"unknown kind {kind!r}")
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so it is computed once and
+    Spark knows its size when it plans the joins that read it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a stored table without rewriting the stored ones."""
     by_season_files(df).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def try_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing is stored there yet."""
     try:
         return read_table(spark, path, schema)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if _is_missing(error):
+            return None
+        raise
 
 
 def try_list_files(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return parquet_files(spark, path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if _is_missing(error):
+            return None
+        raise
 
 
 def _register_stored(spark: SparkSession, qualified: str, location: str) -> None:
@@ -165,8 +180,9 @@ def _register_stored(spark: SparkSession, qualified: str, location: str) -> None
         return
     try:
         spark.catalog.createTable(qualified, path=location, source="parquet")
-    except AnalysisException:
-        pass  # nothing stored yet: the table starts empty
+    except AnalysisException as error:
+        if not _is_missing(error):  # nothing stored yet: the table starts empty
+            raise
 
 
 def load_raw_tables(

@@ -35,13 +35,16 @@ _LANDING_TIME = {
 }
 
 
+_SESSION_FILES = (SESSION_RESULTS, SESSION_LAPS, SESSION_WEATHER, CAR_TELEMETRY)
+
+
 @dataclass(frozen=True)
 class Archive:
     """The landed tables under ``folder``.
 
     ``landed_before`` narrows every table with a landing time to the rows that
     had landed before that instant, which replays the archive as it stood then.
-    With ``skip_unreadable`` a landed file that cannot be read is skipped, so
+    With ``skip_unreadable`` a session file that cannot be read is skipped, so
     the rounds in the other files still load; ``skipped_rounds`` then reports
     the rounds that are missing.
     """
@@ -57,7 +60,7 @@ class Archive:
 
     def table(self, table: str) -> DataFrame:
         reader = self.spark.read
-        if self.skip_unreadable:
+        if self.skip_unreadable and table in _SESSION_FILES:
             reader = reader.option("ignoreCorruptFiles", "true")
         if self.declared and table in LANDED:
             reader = reader.schema(LANDED[table])

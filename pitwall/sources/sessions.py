@@ -18,6 +18,8 @@ from pitwall.operators.latest import keep_latest_rows
 
 RACE_KEY = ("series", "season", "round_number")
 
+LAP_KEY = ("DriverNumber", "LapNumber")
+
 RESULT_DURATIONS = ("Time",)
 WEATHER_DURATIONS = ("Time",)
 LAP_DURATIONS = ("LapTime", "Sector1Time", "Sector2Time", "Sector3Time", "LapStartTime")
@@ -47,9 +49,13 @@ def season_schedule(schedule: DataFrame) -> DataFrame:
     )
 
 
-def current_landing(session: DataFrame) -> DataFrame:
-    """Rows of each race's latest landing, exact copies counted once."""
-    return keep_latest_rows(session, RACE_KEY, "landed_at").distinct()
+def current_landing(session: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Rows of each race's latest landing, copies counted once.
+
+    Rows of one landing that agree on ``row_key`` are copies. Comparing the key
+    alone lets Spark leave unread the columns that a job does not use.
+    """
+    return keep_latest_rows(session, RACE_KEY, "landed_at").dropDuplicates([*RACE_KEY, "landed_at", *row_key])
 
 
 def _feed_columns(
@@ -76,13 +82,14 @@ def _feed_columns(
 def _stamp(
     session: DataFrame,
     schedule: DataFrame,
+    row_key: Sequence[str],
     context: Sequence[str],
     durations: Sequence[str],
     timestamps: Sequence[str] = (),
     keep_nanos: bool = False,
 ) -> DataFrame:
     races = schedule.select(*RACE_KEY, *context)
-    current = current_landing(session)
+    current = current_landing(session, row_key)
     joined = current.join(races, list(RACE_KEY), "inner")
     return joined.selectExpr(
         *RACE_KEY,
@@ -97,23 +104,23 @@ def ingest_race_results(results: DataFrame, schedule: DataFrame) -> DataFrame:
 
     ``schedule`` is the output of ``season_schedule``.
     """
-    return _stamp(results, schedule, ("event_name", "event_date", "circuit", "country"), RESULT_DURATIONS)
+    return _stamp(results, schedule, ("DriverNumber",), ("event_name", "event_date", "circuit", "country"), RESULT_DURATIONS)
 
 
 def ingest_race_weather(weather: DataFrame, schedule: DataFrame) -> DataFrame:
     """Latest weather readings of each scheduled race, session time in seconds."""
-    return _stamp(weather, schedule, ("event_name", "circuit"), WEATHER_DURATIONS)
+    return _stamp(weather, schedule, ("Time",), ("event_name", "circuit"), WEATHER_DURATIONS)
 
 
 def current_laps(laps: DataFrame, schedule: DataFrame) -> DataFrame:
     """``ingest_race_laps`` plus the exact nanosecond columns ``lap_time_ns`` and
     ``lap_start_time_ns``, which interval joins with car samples compare."""
-    return _stamp(laps, schedule, ("event_name", "circuit"), LAP_DURATIONS, LAP_TIMESTAMPS, True)
+    return _stamp(laps, schedule, LAP_KEY, ("event_name", "circuit"), LAP_DURATIONS, LAP_TIMESTAMPS, True)
 
 
 def ingest_race_laps(laps: DataFrame, schedule: DataFrame) -> DataFrame:
     """Latest lap records of each scheduled race: durations in seconds, start dates as text."""
-    return _stamp(laps, schedule, ("event_name", "circuit"), LAP_DURATIONS, LAP_TIMESTAMPS)
+    return _stamp(laps, schedule, LAP_KEY, ("event_name", "circuit"), LAP_DURATIONS, LAP_TIMESTAMPS)
 
 
 def skipped_rounds(schedule: DataFrame, sessions: dict[str, DataFrame]) -> DataFrame:

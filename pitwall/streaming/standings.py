@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions.schemas import API_RESPONSES
 from pitwall.operators.latest import keep_latest_rows
-from pitwall.sources import api
+from pitwall.sources import api, lake
 
 ROUND_KEY = ["series", "season", "round_number"]
 STANDINGS_COLUMNS = [
@@ -37,15 +38,21 @@ STANDINGS_COLUMNS = [
 ]
 
 
-def landed_responses(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """Responses as a stream of Parquet files landing in ``folder`` whose names
-    match ``file_glob``; each new file is read once."""
-    reader = spark.readStream.schema(API_RESPONSES).option("pathGlobFilter", file_glob)
+STANDINGS_LOG = (
+    "series STRING, season BIGINT, round_number BIGINT, driver_id STRING, driver_code STRING, "
+    "position BIGINT, points DOUBLE, wins BIGINT, has_item BOOLEAN, batch_id BIGINT"
+)
+
+
+def landed_responses(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Responses as a stream of Parquet files; each new file is read once.
+
+    ``path`` is a landing folder, or a pattern that matches files and folders of files.
+    """
+    reader = spark.readStream.schema(API_RESPONSES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _write_changed_rounds(log_path: str):
@@ -64,15 +71,14 @@ def _write_changed_rounds(log_path: str):
 
 def start_standings_streams(
     spark: SparkSession,
-    folder: str,
+    path: str,
     work: str,
-    file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Start (or resume from ``work``) the quarantine and standings queries
-    over response files landing in ``folder``."""
-    responses = landed_responses(spark, folder, file_glob, files_per_batch)
+    over response files landing at ``path``."""
+    responses = landed_responses(spark, path, files_per_batch)
     classified = api.classify_responses(responses)
 
     rejected = (
@@ -106,7 +112,9 @@ def start_standings_streams(
 
 def current_standings(spark: SparkSession, work: str) -> DataFrame:
     """The standings of each round's latest document seen so far."""
-    log = spark.read.parquet(f"{work}/standings_log")
+    log = lake.try_read(spark, f"{work}/standings_log", StructType.fromDDL(STANDINGS_LOG))
+    if log is None:  # no standings document has landed yet
+        log = spark.createDataFrame([], STANDINGS_LOG)
     latest = keep_latest_rows(log, ROUND_KEY, "batch_id")
     return latest.filter(F.col("has_item")).select(*STANDINGS_COLUMNS)
 
@@ -115,11 +123,9 @@ def quarantined(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/quarantine")
 
 
-def standings_stream_job(
-    spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet"
-) -> DataFrame:
+def standings_stream_job(spark: SparkSession, path: str, work: str) -> DataFrame:
     """Process every landed response available now, then return the current standings."""
-    queries = start_standings_streams(spark, folder, work, file_glob)
+    queries = start_standings_streams(spark, path, work)
     for q in queries:
         q.awaitTermination()
     return current_standings(spark, work)
