@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 from pyspark.sql import functions as F
 
@@ -30,14 +31,14 @@ def _frame(spark, rows):
 
 
 DRIVER = {
-    "driverId": "verstappen",
-    "code": "VER",
-    "permanentNumber": "1",
-    "givenName": "Max",
-    "familyName": "Verstappen",
-    "dateOfBirth": "1997-09-30",
-    "nationality": "Dutch",
-    "url": "https://example.invalid/Max",
+    "driverId": "lindqvist",
+    "code": "LIQ",
+    "permanentNumber": "71",
+    "givenName": "Åsa Maj",
+    "familyName": "Lindqvist",
+    "dateOfBirth": "2001-02-28",
+    "nationality": "Swedish",
+    "url": "https://example.invalid/liq",
 }
 
 
@@ -54,6 +55,10 @@ def test_rejection_reasons_in_order(spark):
         _resp(8, "drivers", '{"MRData": {"total": "1"}} trailing text'),
         _resp(9, "drivers", '{"MRData": "{}"}'),
         _resp(10, "drivers", '{"MRData": {"total": "1"}}, {"MRData": {}}'),
+        _resp(11, "drivers", '{"MRData": {}}]'),
+        _resp(12, "drivers", "{'MRData': {}}"),
+        _resp(13, "drivers", '{"MRData": {"a": "tab\there"}}'),
+        _resp(14, "drivers", '{"MRData": {}}, "x": {}'),
     ]
     out = {r["response_id"]: r["reason"] for r in api.validate_api_responses(_frame(spark, rows)).collect()}
     assert out == {
@@ -65,7 +70,7 @@ def test_rejection_reasons_in_order(spark):
         7: "http_status",
         8: "invalid_json",
         9: "no_mrdata",
-        10: "invalid_json",
+        **dict.fromkeys(range(10, 15), "invalid_json"),
     }
     accepted = api.accepted_responses(_frame(spark, rows)).select("response_id").distinct().collect()
     assert [r["response_id"] for r in accepted] == [6]
@@ -81,13 +86,10 @@ def test_driver_fields_and_full_name(spark):
     ]
     got = api.ingest_drivers(_frame(spark, rows)).collect()
     assert len(got) == 4
-    ver = [r for r in got if r["driver_id"] == "verstappen"][0]
-    assert (ver["driver_code"], ver["full_name"], ver["season"], ver["nationality"]) == (
-        "VER",
-        "Max Verstappen",
-        2024,
-        "Dutch",
-    )
+    full = [tuple(r) for r in got if r["driver_id"] == "lindqvist"]
+    assert full == 2 * [
+        ("f1", 2024, "lindqvist", "LIQ", "71", "Åsa Maj", "Lindqvist", "Åsa Maj Lindqvist", "2001-02-28", "Swedish", DRIVER["url"])
+    ]
     solo = [r for r in got if r["driver_id"] == "solo"][0]
     assert (solo["full_name"], solo["given_name"], solo["permanent_number"]) == ("Solo", None, None)
     ghost = [r for r in got if r["driver_id"] == "ghost"][0]
@@ -95,10 +97,10 @@ def test_driver_fields_and_full_name(spark):
 
 
 def test_constructor_fields(spark):
-    team = {"constructorId": "red_bull", "name": "Red Bull", "nationality": "Austrian", "url": "u"}
+    team = {"constructorId": "north", "name": " Nørth ", "nationality": None, "url": "u"}
     rows = [_resp(1, "constructors", {"MRData": {"ConstructorTable": {"Constructors": [team]}}})]
     got = api.ingest_constructors(_frame(spark, rows)).collect()
-    assert [(r["constructor_id"], r["name"], r["season"]) for r in got] == [("red_bull", "Red Bull", 2024)]
+    assert [tuple(r) for r in got] == [("f1", 2024, "north", " Nørth ", None, "u")]
 
 
 def test_standings_numbers_and_empty_lists(spark):
@@ -106,6 +108,7 @@ def test_standings_numbers_and_empty_lists(spark):
         {"position": "1", "points": "12.5", "wins": "1", "Driver": {"driverId": "a", "code": "AAA"}},
         {"positionText": "-", "points": "3", "wins": None, "Driver": {"driverId": "b"}},
         {"position": "x", "points": "n/a", "wins": "0", "Driver": {"driverId": "c", "code": "CCC"}},
+        *[{"position": "9", "points": text, "Driver": {"driverId": text}} for text in ("12.5d", "NaN", "inf", "1e2", " -.5 ", "7.")],
     ]
     doc = {"MRData": {"StandingsTable": {"StandingsLists": [{"DriverStandings": items}, {"DriverStandings": items}]}}}
     empty = {"MRData": {"StandingsTable": {"StandingsLists": []}}}
@@ -117,7 +120,7 @@ def test_standings_numbers_and_empty_lists(spark):
         _resp(4, "driverstandings", empty, rnd=1, fetched=dt.datetime(2024, 1, 1)),
     ]
     got = {r["driver_id"]: r for r in api.ingest_driver_standings(_frame(spark, rows)).collect()}
-    assert set(got) == {"a", "b", "c"}
+    assert [got[x]["points"] for x in ("12.5d", "NaN", "inf", "1e2", " -.5 ", "7.")] == [None, None, None, 100.0, -0.5, 7.0]
     assert (got["a"]["position"], got["a"]["points"], got["a"]["wins"]) == (1, 12.5, 1)
     assert (got["b"]["position"], got["b"]["driver_code"], got["b"]["wins"]) == (0, None, 0)
     assert (got["c"]["position"], got["c"]["points"]) == (None, None)
@@ -163,21 +166,18 @@ def test_results_durations_and_missing_values(spark):
     landed = dt.datetime(2024, 3, 3, 6, 0)
     results = spark.createDataFrame(
         [
-            ("f1", 2024, 1, "1", "VER", "Max Verstappen", "Red Bull Racing", 1.0, 1.0, 5_765_100_000_000, "Finished", 25.0, landed),
-            ("f1", 2024, 1, "11", "PER", "Sergio Perez", "Red Bull Racing", None, 2.0, None, "Accident", 0.0, landed),
-            ("f1", 2024, 1, "11", "PER", "Sergio Perez", "Red Bull Racing", None, 2.0, None, "Accident", 0.0, landed),
+            ("f1", 2024, 1, "71", "LIQ", "Åsa Lindqvist", "North", 2.0, float("nan"), 83_250_000_001, "Finished", 18.0, landed),
+            ("f1", 2024, 1, "8", "OKO", "Ada Okoro", "", None, 0.0, None, None, 0.0, landed),
+            ("f1", 2024, 1, "8", "OKO", "Ada Okoro", "", None, 0.0, None, None, 0.0, landed),
+            ("f1", 2024, 3, "8", "OKO", "Ada Okoro", "", 1.0, 0.0, 1, "Finished", 0.0, landed),
         ],
         RESULTS,
     )
-    got = {r["driver_number"]: r for r in sessions.ingest_race_results(results, _schedule(spark)).collect()}
-    assert len(got) == 2
-    assert abs(got["1"]["time"] - 5765.1) < 0.01
-    assert got["11"]["time"] is None
-    assert (got["1"]["event_name"], got["1"]["event_date"], got["1"]["circuit"]) == (
-        "Bahrain Grand Prix",
-        "2024-03-02 00:00:00",
-        "Sakhir",
-    )
+    rows = sorted(sessions.ingest_race_results(results, _schedule(spark)).collect(), key=lambda r: r["driver_number"])
+    event = ("f1", 2024, 1, "Bahrain Grand Prix", "2024-03-02 00:00:00", "Sakhir", "Bahrain")
+    assert tuple(rows[1]) == (*event, "8", "OKO", "Ada Okoro", "", None, 0.0, None, None, 0.0, landed)
+    assert [tuple(rows[0])[i] for i in (7, 11, 13)] == ["71", 2.0, 83.250000001] and math.isnan(rows[0]["grid_position"])
+    assert len(rows) == 2
 
 
 def test_a_later_landing_replaces_the_race_and_failed_rounds_are_reported(spark):

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pitwall import jobs
 from pitwall.sources import api
 from pitwall.streaming.standings import current_standings, quarantined, start_standings_streams
 
@@ -51,3 +52,15 @@ def test_stream_ends_equal_to_the_batch_ingest(spark, data_dir, scratch):
         rejected.select("response_id", "reason").collect(),
         api.validate_api_responses(responses).select("response_id", "reason").collect(),
     )
+
+
+def test_any_archive_layout_gives_the_batch_result(spark, data_dir, scratch):
+    """One file, a folder of files, and an archive in which no standings have landed."""
+    responses = spark.read.parquet(f"{data_dir}/sf0.01/api_responses.parquet")
+    responses.repartition(3).write.parquet(f"{scratch}/parts/api_responses.parquet")
+    responses.filter("endpoint = 'drivers'").write.parquet(f"{scratch}/none/api_responses.parquet")
+    for folder in (f"{data_dir}/sf0.01", f"{scratch}/parts", f"{scratch}/none"):
+        got = jobs.standings_ingest_incremental(spark, folder)
+        expected = jobs.ingest_driver_standings(spark, folder)
+        assert got.columns == expected.columns
+        assert_same_rows(got.collect(), expected.collect())
