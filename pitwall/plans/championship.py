@@ -82,7 +82,7 @@ def standings_after_round(
 def championship_battle_page(mart: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Everything the championship page shows, one row per round of each
     season's top ``n`` drivers (matched by name): cumulative points, position
-    and points scored that round, with the driver's final position, whole
+    and points scored that round, with the driver's final position, wins, whole
     points, percent of the leader and medal.
 
     The standings model is partitioned by season, so the final round, the
@@ -111,14 +111,17 @@ def championship_battle_page(mart: DataFrame, n: int = DEFAULT_TOP_N) -> DataFra
     ).filter(F.col("__top"))
     driver = Window.partitionBy(*SEASON, "driver_name")
     final_pos = first_value_by(F.col("championship_position"), [rank], keep=rank.isNotNull()).over(driver)
+    final_wins = first_value_by(F.col("cumulative_wins"), [rank], keep=rank.isNotNull()).over(driver)
     final_whole = first_value_by(F.col("__whole"), [rank], keep=rank.isNotNull()).over(driver)
     return rows.select(
         *SEASON,
         "round_number",
         "driver_name",
+        "driver_code",
         "cumulative_points",
         "championship_position",
         "points_this_round",
+        final_wins.alias("final_wins"),
         final_pos.alias("final_pos"),
         final_whole.alias("final_points_whole"),
         divide_half_even(final_whole * 100, F.col("__leader"), 1).alias("pct"),

@@ -106,9 +106,11 @@ def constructor_battle_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         "round_number",
         "event_name",
         "constructor_name",
+        "constructor_nationality",
         "cumulative_points",
         "championship_position",
         "points_this_round",
+        first_value_by(F.col("cumulative_wins"), [rank], keep=rank.isNotNull()).over(team).alias("final_wins"),
         first_value_by(F.col("championship_position"), [rank], keep=rank.isNotNull()).over(team).alias("final_pos"),
         final_whole.alias("final_points_whole"),
         divide_half_even(final_whole * 100, F.max(F.when(F.col("__final"), whole)).over(season), 1).alias("pct"),

@@ -141,7 +141,7 @@ def driver_profile_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         "is_podium",
         "is_winner",
         F.when(dnf, F.lit(RETIREMENT_POSITION).cast("bigint"))
-        .otherwise(F.col("finish_position"))
+        .when(~dnf, F.col("finish_position"))
         .alias("plotted_position"),
         F.count_if(F.col("is_winner")).over(driver).alias("wins"),
         F.count_if(F.col("is_podium")).over(driver).alias("podiums"),

@@ -7,7 +7,7 @@ selection of one race becomes an optional filter that Catalyst pushes down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import truncate_to_long
@@ -115,27 +115,27 @@ def biggest_gainer(mart: DataFrame) -> DataFrame:
     return top.select(*RACE, "driver_name", "driver_code", "team_name", "positions_gained")
 
 
-def classification_labels(mart: DataFrame) -> DataFrame:
-    """Display values of every result: position or DNF, medal, gain and its
-    direction, finished flag, and whole points (none for a retirement)."""
+def _labels() -> dict[str, Column]:
+    """Display values of a result, by name."""
     dnf = F.col("did_not_finish")
     not_dnf = dnf.isNull() | ~dnf
     gain = F.coalesce(F.col("positions_gained"), F.lit(0).cast("bigint"))
-    return mart.select(
-        *RACE,
-        "driver_code",
-        "driver_name",
-        F.when(dnf, F.lit("DNF"))
-        .otherwise(F.col("finish_position").cast("string"))
-        .alias("position_label"),
-        F.when(not_dnf & (F.col("finish_position") <= 3), F.col("finish_position")).alias("medal"),
-        gain.alias("gain"),
-        F.when(gain > 0, F.lit("up")).when(gain < 0, F.lit("down")).otherwise(F.lit("none")).alias(
-            "gain_direction"
-        ),
-        F.coalesce(F.col("status") == F.lit("Finished"), F.lit(False)).alias("finished_status"),
-        F.when(not_dnf, truncate_to_long("points")).alias("points_whole"),
-    )
+    direction = F.when(gain > 0, F.lit("up")).when(gain < 0, F.lit("down")).otherwise(F.lit("none"))
+    labels = {
+        "position_label": F.when(dnf, F.lit("DNF")).otherwise(F.col("finish_position").cast("string")),
+        "medal": F.when(not_dnf & (F.col("finish_position") <= 3), F.col("finish_position")),
+        "gain": gain,
+        "gain_direction": direction,
+        "finished_status": F.coalesce(F.col("status") == F.lit("Finished"), F.lit(False)),
+        "points_whole": F.when(not_dnf, truncate_to_long("points")),
+    }
+    return {name: value.alias(name) for name, value in labels.items()}
+
+
+def classification_labels(mart: DataFrame) -> DataFrame:
+    """Display values of every result: position or DNF, medal, gain and its
+    direction, finished flag, and whole points (none for a retirement)."""
+    return mart.select(*RACE, "driver_code", "driver_name", *_labels().values())
 
 
 def team_colour_lookup(mart: DataFrame, palette: DataFrame) -> DataFrame:
@@ -152,14 +152,15 @@ def team_colour_lookup(mart: DataFrame, palette: DataFrame) -> DataFrame:
 
 def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
     """Everything the race page shows, one row per result: classification,
-    labels and colour, with the race's label, retirements, total points,
-    podium names and biggest gainer.
+    labels, medal and colour, with the race's place, label, retirements, total
+    points, podium (names, teams and points) and biggest gainer.
 
     The results are partitioned once by season; every race-level value is a
     window over that partitioning, so the page costs one exchange however many
     metrics it shows. The palette is a fixed lookup and is broadcast.
     """
     race = Window.partitionBy(*RACE)
+    labels = _labels()
     dnf = F.col("did_not_finish")
     finisher = F.coalesce(dnf == F.lit(False), F.lit(False))
     name, code, gain, pos = (F.col(c) for c in ("driver_name", "driver_code", "positions_gained", "finish_position"))
@@ -173,13 +174,16 @@ def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
     podium = {}
     for k in (1, 2, 3):
         placed_k = F.col("__finisher") & (pos == k)
-        exact = first_value_by(name, [rank], keep=placed_k).over(race)
-        has_exact = F.count_if(placed_k).over(race) > 0
-        fallback = F.max(F.when(rank == k, name)).over(race) if k > 1 else F.lit(None).cast("string")
-        podium[f"podium_{k}"] = F.when(enough, F.when(has_exact, exact).otherwise(fallback))
+        shown = F.struct(name, F.col("team_name"), truncate_to_long("points").alias("points"))
+        exact = first_value_by(shown, [rank], keep=placed_k).over(race)
+        fallback = F.max(F.when(rank == k, shown)).over(race) if k > 1 else F.lit(None)
+        place = F.when(enough, F.coalesce(exact, fallback))
+        podium |= {f"podium_{k}": place["driver_name"], f"podium_{k}_team": place["team_name"], f"podium_{k}_points": place["points"]}
     page = rows.select(
         *RACE,
         "event_name",
+        "circuit",
+        "country",
         F.concat(F.lit("Round "), F.col("round_number").cast("string"), F.lit("  ·  "), F.col("event_name")).alias(
             "round_label"
         ),
@@ -193,13 +197,14 @@ def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         "points",
         "status",
         "did_not_finish",
-        F.when(dnf, F.lit("DNF")).otherwise(pos.cast("string")).alias("position_label"),
-        F.when(~F.coalesce(dnf, F.lit(False)), truncate_to_long("points")).alias("points_whole"),
+        labels["position_label"],
+        *[labels[c] for c in ("medal", "gain", "gain_direction", "finished_status", "points_whole")],
         F.count_if(dnf).over(race).alias("retirements"),
         truncate_to_long(F.sum("points").over(race)).alias("total_points"),
         *[c.alias(n) for n, c in podium.items()],
         first_value_by(
             name, [gain.isNull(), -gain, name.isNull(), name, code.isNull(), code]
         ).over(race).alias("biggest_gainer"),
+        F.max(gain).over(race).alias("biggest_gain"),
     )
     return attach_attribute(page, palette, "team_name", "team_name", "colour", "colour", DEFAULT_TEAM_COLOUR)

@@ -126,7 +126,7 @@ def percent_of_leader(final_drivers: DataFrame, final_constructors: DataFrame) -
 
 def season_overview_page(mart_driver_standings: DataFrame, mart_race_results: DataFrame) -> DataFrame:
     """Everything the season page shows, one row per final driver standing:
-    whole points, percent of the leader and medal, the season's podium names,
+    nationality, wins, whole points, percent of the leader and medal, the season's podium names,
     and its most-wins and most-podiums drivers.
 
     Both marts are partitioned by season (the standings model already is), so
@@ -144,6 +144,8 @@ def season_overview_page(mart_driver_standings: DataFrame, mart_race_results: Da
         "pos",
         "driver_name",
         "driver_code",
+        "driver_nationality",
+        "wins",
         whole.alias("points_whole"),
         divide_half_even(whole * 100, F.max(whole).over(season), 1).alias("pct"),
         F.when(pos <= 3, pos).alias("medal"),
