@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.history import duplicate_keys
 from pitwall.operators.incremental import sync_columns as align_and_append
-from pitwall.plans import championship, constructor, driver, history, laps, quality, race, season
+from pitwall.plans import championship, constructor, driver, history, laps, quality, race, season, stints
 from pitwall.plans.graph import RaceModels
 from pitwall.plans.refresh import ingest_to_lake, refresh
 from pitwall.session import work_folder
@@ -507,3 +507,44 @@ def telemetry_by_lap(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     spans = lake.stored(laps.lap_spans(m.race_laps_with_nanos), work_folder(spark, "lap-spans"))
     return laps.telemetry_by_lap(spans, m.archive.car_telemetry)
+
+
+# Race analysis.
+
+
+def stg_race_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperatures and rain readings of every race."""
+    return race.race_weather_summary(_models(spark, folder).stg_race_weather)
+
+
+def lap_time_by_compound(spark: SparkSession, folder: str) -> DataFrame:
+    """Laps and median lap time per race and tyre compound."""
+    return stints.lap_time_by_compound(_models(spark, folder).race_laps)
+
+
+def race_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's tyre stints with typical lap time and fading pace."""
+    return stints.race_strategy(_models(spark, folder).race_laps)
+
+
+def mart_race_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """The lap mart: every lap with driver, team, running position, gap and weather."""
+    m = _models(spark, folder)
+    laps_mart = stints.mart_race_laps(m.race_laps_with_nanos, m.stg_race_results, m.stg_race_weather)
+    return _mart(laps_mart, "mart_race_laps")
+
+
+def lap_telemetry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed, throttle, braking, gear and distance of every lap."""
+    return stints.lap_telemetry_summary(telemetry_by_lap(spark, folder))
+
+
+def standings_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published correction of driver standings, with the old and new values."""
+    return history.standings_corrections(snapshot_driver_standings(spark, folder))
+
+
+def standings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Published standings compared with the points summed from race results."""
+    m = _models(spark, folder)
+    return quality.standings_reconciliation(m.stg_driver_standings, m.stg_race_results, m.season_schedule)

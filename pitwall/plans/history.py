@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,3 +123,15 @@ def record_run(history: DataFrame | None, source: DataFrame, run_ts: dt.datetime
 def snapshot_as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
     """The standings versions that were current at ``ts``."""
     return versions_as_of(history, ts)
+
+
+def standings_corrections(versions: DataFrame) -> DataFrame:
+    """Every published correction: each version of the history that replaced an
+    earlier one of its key, with the old and new position, points and wins."""
+    w = Window.partitionBy(*STANDINGS_KEY).orderBy("valid_from")
+    names = {"championship_position": "position", "cumulative_points": "points", "cumulative_wins": "wins"}
+    old = {f"old_{name}": F.lag(c).over(w) for c, name in names.items()}
+    later = versions.withColumns({**old, "earlier": F.lag("valid_from").over(w)}).filter("earlier IS NOT NULL")
+    values = [c for column, name in names.items() for c in (F.col(f"old_{name}"), F.col(column).alias(f"new_{name}"))]
+    change = (F.col("cumulative_points") - F.col("old_points")).alias("points_change")
+    return later.select(*STANDINGS_KEY, "driver_id", F.col("valid_from").alias("corrected_at"), *values, change)

@@ -208,3 +208,19 @@ def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         F.max(gain).over(race).alias("biggest_gain"),
     )
     return attach_attribute(page, palette, "team_name", "team_name", "colour", "colour", DEFAULT_TEAM_COLOUR)
+
+
+def race_weather_summary(stg_race_weather: DataFrame) -> DataFrame:
+    """Mean air and track temperature and the number of rain readings of each race."""
+
+    def mean(c: str) -> Column:
+        return F.avg(F.nanvl(c, F.lit(None).cast("double"))).alias(f"mean_{c}")
+
+    return stg_race_weather.groupBy(*RACE).agg(
+        F.first("event_name").alias("event_name"),
+        F.first("circuit").alias("circuit"),
+        mean("air_temp_c"),
+        mean("track_temp_c"),
+        F.count("*").alias("readings"),
+        F.count_if("is_raining").alias("rain_readings"),
+    )
