@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pitwall.session import work_folder
 
 BUCKET_BYTES = 32 << 20
+BROADCAST_BUCKETS = 500_000  # a row of three numbers each; enough for 16 TB of text
 RESULT = ("size", "shard", "bucket", "place", "slot")
 
 
@@ -75,4 +76,6 @@ def write_shards(
     written = spark.read.schema(T.StructType([*[f for f in schema if f.name != "shard"], schema["shard"]])).parquet(folder)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").count().select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    if shards * buckets <= BROADCAST_BUCKETS:  # else Spark shuffles both sides
+        starts = F.broadcast(starts)
     return written.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("_start") + F.col("place")).select(*[f"`{c}`" for c in given.columns], *RESULT)
