@@ -21,6 +21,7 @@ from pitwall.plans.refresh import ingest_to_lake, refresh
 from pitwall.session import work_folder
 from pitwall.sources import api, lake, sessions
 from pitwall.sources.landed import Archive
+from pitwall.streaming.sessions import start_session_streams, stored_table
 from pitwall.streaming.standings import standings_stream_job
 
 # Defaults of the parameterised jobs.
@@ -151,6 +152,16 @@ def standings_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return standings_stream_job(spark, f"{folder}/api_responses*.parquet", work_folder(spark, "stream"))
 
 
+def session_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Race results, laps and weather from streams over the archive's session files;
+    returns the stored race results."""
+    schedule, work = _models(spark, folder).season_schedule, work_folder(spark, "session-stream")
+    paths = {name: f"{folder}/{table}*.parquet" for name, table in sessions.SESSION_TABLES.items()}
+    for query in start_session_streams(spark, paths, schedule, work):
+        query.awaitTermination()
+    return stored_table(spark, "race_results", schedule, work)
+
+
 # Staging and models.
 
 
