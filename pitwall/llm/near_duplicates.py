@@ -275,8 +275,8 @@ def deduplicate(docs: DataFrame, words: int = 5, percent: int = 80, key_col: str
 
     Documents without a key all stay.
     """
-    key = F.col(f"`{key_col}`")
+    key, text = F.col(f"`{key_col}`"), F.col(f"`{text_col}`")
     grouped = group_near_duplicates(docs, words, percent, key_col, text_col)
     copies = grouped.filter(key != F.col("component_id")).select(key).distinct()
-    again = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(f"`{text_col}`")))
+    again = F.row_number().over(Window.partitionBy(key, F.when(key.isNull(), F.xxhash64(text))).orderBy(F.xxhash64(text)))
     return docs.join(copies, key_col, "left_anti").withColumn("_again", again).filter((F.col("_again") == 1) | key.isNull()).select(*[f"`{c}`" for c in docs.columns])
