@@ -130,7 +130,9 @@ class Items:
 
 def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     block = []
-    for row in items.select(F.col(f"`{id_col}`").cast("long"), f"`{text_col}`").dropna(subset=[text_col]).toLocalIterator():
+    for row in items.select(
+        F.col(f"`{id_col}`").cast("long"), f"`{text_col}`"
+    ).dropna(subset=[text_col]).toLocalIterator():
         block.append(tuple(row))
         if len(block) == ITEMS_AT_ONCE:
             yield block
@@ -139,7 +141,14 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
         yield block
 
 
-def leaks_in(docs: DataFrame, items: DataFrame, edits: float = EDITS, text_col: str = "text", id_col: str = "item_id", item_text_col: str = "text") -> list[Column]:
+def leaks_in(
+    docs: DataFrame,
+    items: DataFrame,
+    edits: float = EDITS,
+    text_col: str = "text",
+    id_col: str = "item_id",
+    item_text_col: str = "text",
+) -> list[Column]:
     """For each block of items, a column with the items that a document holds."""
 
     def column(block: list[tuple[int, str]]) -> Column:
@@ -147,10 +156,19 @@ def leaks_in(docs: DataFrame, items: DataFrame, edits: float = EDITS, text_col:
 
         @F.arrow_udf(LEAKS)
         def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_char", pa.int64())]))
+            kind = pa.list_(
+                pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_char", pa.int64())])
+            )
             own = Items(*shared.value)
             for column in texts:
-                yield pa.array([[dict(zip(("item_id", "distance", "first_char"), x)) for x in own.find(text.as_py() or "")] for text in column], kind)
+                yield pa.array(
+                    [
+                        [
+                            dict(zip(("item_id", "distance", "first_char"), x)) for x in own.find(text.as_py() or "")
+                        ] for text in column
+                    ],
+                    kind,
+                )
 
         return find(F.col(f"`{text_col}`"))
 

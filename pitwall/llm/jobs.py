@@ -37,7 +37,9 @@ def identify_languages(spark: SparkSession, archive: str) -> DataFrame:
 def judge_quality(spark: SparkSession, archive: str) -> DataFrame:
     """Length, symbol and repetition measures of every document, and whether the rules keep it."""
     judged = quality_rules.judge(_table(spark, archive, "documents"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
 
 
 ALLOWED_URLS = ("org/", "com/fr/")
@@ -77,7 +79,15 @@ def shard_documents(spark: SparkSession, archive: str) -> DataFrame:
     written = sharding.write_shards(_table(spark, archive, "documents"), SHARDS)
     text = F.coalesce("text", F.lit("")).cast("binary")
     grown = sharding.shard_of(F.col("doc_id"), SHARDS + 1)
-    return written.select("doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
+    return written.select(
+        "doc_id",
+        "size",
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        grown.alias("grown_shard"),
+    )
 
 
 def mix_documents(spark: SparkSession, archive: str) -> DataFrame:

@@ -96,12 +96,18 @@ class Model:
             context, tail = gram // SYMBOLS, gram % SYMBOLS**2
             zero = np.bincount(gram % SYMBOLS, n, SYMBOLS)
             kinds = np.count_nonzero(zero)
-            p0 = np.where(zero > 0, zero, kinds / max(1, SYMBOLS - kinds)) / (zero.sum() + (kinds if kinds < SYMBOLS else 0))
+            p0 = np.where(
+                zero > 0, zero, kinds / max(1, SYMBOLS - kinds)
+            ) / (zero.sum() + (kinds if kinds < SYMBOLS else 0))
             one = np.bincount(tail, n, SYMBOLS**2).reshape(SYMBOLS, SYMBOLS)
             total, kinds = one.sum(1, keepdims=True), np.count_nonzero(one, axis=1)[:, None]
             left = 1 - ((one > 0) * p0).sum(1, keepdims=True)
             with np.errstate(divide="ignore", invalid="ignore"):
-                p1 = np.where(total == 0, p0, np.where(one > 0, one / (total + kinds), kinds / (total + kinds) * p0 / np.maximum(left, 1e-12))).ravel()
+                p1 = np.where(
+                    total == 0,
+                    p0,
+                    np.where(one > 0, one / (total + kinds), kinds / (total + kinds) * p0 / np.maximum(left, 1e-12)),
+                ).ravel()
             short[:, k] = -_log2(p1)
             total, kinds = np.bincount(context, n, SYMBOLS**2), np.bincount(context, minlength=SYMBOLS**2)
             left = np.maximum(1 - np.bincount(context, p1[tail], SYMBOLS**2), 1e-12)
@@ -120,7 +126,9 @@ class Model:
         total = np.zeros(len(self.languages))
         for gram in grams(text):
             row = self.rows[gram]
-            total += np.bincount(row, minlength=len(self.seen)) @ self.seen if len(gram) > 4 * len(self.seen) else self.seen[row].sum(0)
+            total += np.bincount(
+                row, minlength=len(self.seen)
+            ) @ self.seen if len(gram) > 4 * len(self.seen) else self.seen[row].sum(0)
             new = gram[row == 0]
             if len(new):
                 total += (self.escape[new // SYMBOLS] + self.short[new % SYMBOLS**2]).sum(0)
@@ -149,7 +157,10 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
                 add(language)
             for language, n in held.items():
                 gram = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(gram), pa.string()), pa.array(gram), pa.array(n[gram])], ["lang", "gram", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(gram), pa.string()), pa.array(gram), pa.array(n[gram])],
+                    ["lang", "gram", "n"],
+                )
             held.clear()
 
         for batch in batches:
@@ -164,8 +175,12 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
         yield from rows()
 
     labelled = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).dropna()
-    counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    return Model.fit({language: (own["gram"].to_numpy(), own["n"].to_numpy()) for language, own in counts.groupby("lang")})
+    counts = labelled.mapInArrow(
+        count, "lang string, gram long, n long"
+    ).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    return Model.fit(
+        {language: (own["gram"].to_numpy(), own["n"].to_numpy()) for language, own in counts.groupby("lang")}
+    )
 
 
 def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -179,7 +194,9 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
             names, scores = [], []
             for k, text in enumerate(utf8_arrays(column)):
                 symbols = FOLD[text[:256]]
-                letters = ((symbols >= LETTER) & (symbols < HIGH)).any() or any(x.isalpha() for x in column[k].as_py() or "")
+                letters = ((symbols >= LETTER) & (symbols < HIGH)).any() or any(
+                    x.isalpha() for x in column[k].as_py() or ""
+                )
                 if not letters or not model.languages:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
@@ -188,7 +205,9 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
                 first = int(bits.argmin())
                 names.append(model.languages[first])
                 scores.append(float(1 / np.exp2(np.maximum(bits[first] - bits, -1000)).sum()))
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
+            )
 
     given = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.withColumn("_best", best(F.col(f"`{text_col}`"))).select(*[f"`{c}`" for c in given], "_best.*")

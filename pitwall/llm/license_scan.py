@@ -40,14 +40,29 @@ PHRASES = {
 
 # Standard notices, as their licences word them.
 NOTICES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction",
+    ),
+    (
+        "apache-2",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    ),
+    (
+        "gpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    ),
     ("gpl", "licensed under the GNU General Public License, version 3"),
     ("gpl", "licensed under the GNU General Public License, version 2"),
     ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -61,7 +76,9 @@ RESULT = (
 FIELDS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans")
 
 # Letters lower-cased, every other ASCII character but digits a space.
-_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
+_WORDS = bytes(
+    c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256)
+)
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -148,7 +165,7 @@ class LicenceAutomaton:
             worth = (stops - starts >= self.shortest) | (starts == 0) | (stops == len(ids))
             at = 0
             for start, stop in zip(starts[worth].tolist(), stops[worth].tolist()):
-                if start > at or start > 0:
+                if start > 0:  # a run at the start goes on from the piece before
                     if length >= SHORTEST_RUN:
                         runs.append((count + at, length, state))
                     state = length = 0
@@ -184,7 +201,9 @@ class LicenceAutomaton:
                     by_template.setdefault(t, []).append((end - length, position - length, length))
         for t, found in by_template.items():
             found.sort()
-            chain: list[tuple[int, int, int, int]] = []  # words covered, first word, end in the text, end in the template
+            chain: list[
+                tuple[int, int, int, int]
+            ] = []  # words covered, first word, end in the text, end in the template
             best: list[tuple[int, int, int]] = []
             for start, position, length in found:
                 covered, first, recent = length, start, []
@@ -239,12 +258,16 @@ def scan_licences(docs: DataFrame, automaton: LicenceAutomaton | None = None, te
     @F.arrow_udf(RESULT)
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = shared.value
-        span = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("label", pa.string()), ("covered", pa.float64())])
+        span = pa.struct(
+            [("first_word", pa.int64()), ("last_word", pa.int64()), ("label", pa.string()), ("covered", pa.float64())]
+        )
         kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(span)]
         for column in texts:
             rows = [automaton.scan(text) for text in utf8_arrays(column)]
             columns = zip(*rows) if rows else [[] for _ in kinds]
-            yield pa.StructArray.from_arrays([pa.array(list(own), kind) for own, kind in zip(columns, kinds)], list(FIELDS))
+            yield pa.StructArray.from_arrays(
+                [pa.array(list(own), kind) for own, kind in zip(columns, kinds)], list(FIELDS)
+            )
 
     given = [f"`{c}`" for c in docs.columns if c not in FIELDS]
     return docs.withColumn("_found", scan(F.col(f"`{text_col}`"))).select(*given, "_found.*")

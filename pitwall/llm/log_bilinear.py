@@ -47,7 +47,9 @@ WORDS_HELD = 500_000  # distinct words that a task counts before it hands them o
 RESULT = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def fit_vectors(pairs: np.ndarray, steps: int = STEPS, dimensions: int = DIMENSIONS, noise: int = NOISE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def fit_vectors(
+    pairs: np.ndarray, steps: int = STEPS, dimensions: int = DIMENSIONS, noise: int = NOISE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Vectors of contexts and classes and the classes' biases, from the counts of all pairs.
 
     Each step follows the gradient of the expected contrastive objective with ``noise``
@@ -144,7 +146,9 @@ class Model:
             known += int(np.count_nonzero(self.word_count[found]))
             rare.update(away)
             last = int(classes[-1]) if len(classes) else last
-        return tokens, known, float(base - tokens * np.log10(self.train_tokens + self.train_words + 1)), float(score), rare
+        return tokens, known, float(
+            base - tokens * np.log10(self.train_tokens + self.train_words + 1)
+        ), float(score), rare
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -154,7 +158,9 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         held: Counter = Counter()
 
         def rows() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"]
+            )
             held.clear()
             return batch
 
@@ -167,7 +173,9 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
                         yield rows()
         yield rows()
 
-    return docs.select(f"`{text_col}`").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(f"`{text_col}`").mapInArrow(
+        count, "word binary, n long"
+    ).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_pairs(docs: DataFrame, model: Model, text_col: str = "text") -> np.ndarray:
@@ -193,7 +201,9 @@ def count_pairs(docs: DataFrame, model: Model, text_col: str = "text") -> np.nda
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
 
-    counts = docs.select(f"`{text_col}`").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = docs.select(f"`{text_col}`").mapInArrow(
+        count, "pair long, n long"
+    ).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size)
     pairs[counts["pair"].to_numpy()] = counts["n"].to_numpy()
     return pairs.reshape(size, size)
@@ -206,7 +216,9 @@ def _frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
     have counts of each magnitude; so only the words taken travel to the driver.
     """
     words = counts.filter((F.length("word") <= LONGEST_FREQUENT) & (F.col("word") != F.lit(END)))
-    magnitudes = words.groupBy(F.floor(F.log2("n") * 16).alias("m")).agg(F.count("*").alias("words"), F.min("n").alias("least"))
+    magnitudes = words.groupBy(F.floor(F.log2("n") * 16).alias("m")).agg(
+        F.count("*").alias("words"), F.min("n").alias("least")
+    )
     least, total = None, 0
     for row in sorted(magnitudes.collect(), reverse=True):
         total += row.words
@@ -239,7 +251,16 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         class_total[endings.get(ending, WORD_CLASSES)] += total
     word_class = [i if i < WORD_CLASSES else endings.get(w[-2:], WORD_CLASSES) for w, i in position.items()]
     word_count = [texts, *(n for _, n in frequent)]
-    model = Model(position, np.array(word_class, np.int32), np.array(word_count, np.int64), endings, class_total, tokens, words, counts_folder=folder)
+    model = Model(
+        position,
+        np.array(word_class, np.int32),
+        np.array(word_count, np.int64),
+        endings,
+        class_total,
+        tokens,
+        words,
+        counts_folder=folder,
+    )
     model.vectors = fit_vectors(count_pairs(docs, model, text_col))
     return model
 
@@ -253,7 +274,9 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, n: long>>")
+    @F.arrow_udf(
+        "n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, n: long>>"
+    )
     def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         word = pa.struct([("word", pa.binary()), ("n", pa.int64())])
@@ -263,19 +286,26 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
             ends = np.cumsum([0, *(len(r[4]) for r in rows)], dtype=np.int32)
             words = pa.array([w for r in rows for w in r[4]], pa.binary())
             times = pa.array([n for r in rows for n in r[4].values()], pa.int64())
-            rare = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([words, times], fields=list(word)))
+            rare = pa.ListArray.from_arrays(
+                pa.array(ends), pa.StructArray.from_arrays([words, times], fields=list(word))
+            )
             yield pa.StructArray.from_arrays([*numbers, rare], ["n_tokens", "n_known", "base_score", "score", "rare"])
 
     given = [c for c in docs.columns if c != text_col and c not in RESULT]
     kept = F.struct(*[f"`{c}`" for c in given]).alias("_given")
-    parts = docs.withColumn("_scored", scored(F.col(f"`{text_col}`"))).select(F.monotonically_increasing_id().alias("_row"), kept, "_scored.*")
+    parts = docs.withColumn("_scored", scored(F.col(f"`{text_col}`"))).select(
+        F.monotonically_increasing_id().alias("_row"), kept, "_scored.*"
+    )
     folder = work_folder(spark, "scored")
     parts.write.parquet(folder)  # fixes the row numbers
     parts = spark.read.schema(parts.schema).parquet(folder)
     counts = spark.read.schema("word binary, n long").parquet(model.counts_folder).withColumnRenamed("n", "count")
     met = parts.select("_row", F.inline("rare")).join(counts, "word", "left")
     times = F.coalesce("count", F.lit(0))
-    rare = met.groupBy("_row").agg(F.sum(F.col("n") * F.log10(times + 1)).alias("_log"), F.sum(F.when(times > 0, F.col("n")).otherwise(0)).alias("_known"))
+    rare = met.groupBy("_row").agg(
+        F.sum(F.col("n") * F.log10(times + 1)).alias("_log"),
+        F.sum(F.when(times > 0, F.col("n")).otherwise(0)).alias("_known"),
+    )
     log, known = F.coalesce("_log", F.lit(0.0)), F.coalesce("_known", F.lit(0))
     return parts.join(rare, "_row", "left").select(
         "_given.*",

@@ -35,7 +35,9 @@ def word_count(text_col: str = "text") -> Column:
 def cyclic_weights(sources: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """``sources`` with a weight each: the cycle repeated over the sources in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, cycle)), (place % len(cycle) + 1).cast("int")))
+    return sources.withColumn(
+        "weight", F.element_at(F.array(*map(F.lit, cycle)), (place % len(cycle) + 1).cast("int"))
+    )
 
 
 def fill_targets(sources: DataFrame, epochs: int = 3) -> DataFrame:
@@ -51,13 +53,20 @@ def fill_targets(sources: DataFrame, epochs: int = 3) -> DataFrame:
     levels = (
         sources.withColumn("_full", full)
         .withColumn("_full_at", full / F.col("weight"))
-        .withColumn("_left", F.sum("source_size").over(all_rows) - F.coalesce(F.sum("_full").over(before), F.lit(0.0)))
-        .withColumn("_level", F.col("_left") / (F.sum("weight").over(all_rows) - F.coalesce(F.sum("weight").over(before), F.lit(0))))
+        .withColumn(
+            "_left", F.sum("source_size").over(all_rows) - F.coalesce(F.sum("_full").over(before), F.lit(0.0))
+        )
+        .withColumn(
+            "_level",
+            F.col("_left") / (F.sum("weight").over(all_rows) - F.coalesce(F.sum("weight").over(before), F.lit(0))),
+        )
         .withColumn("_place", F.row_number().over(by_level))
     )
     fits = F.when(F.col("_level") <= F.col("_full_at") * (1 + 1e-12), F.struct("_place", "_level"))
     level = F.min(fits).over(all_rows)["_level"]
-    return levels.withColumn("target", F.least("_full", level * F.col("weight"))).drop("_full", "_full_at", "_left", "_level", "_place")
+    return levels.withColumn(
+        "target", F.least("_full", level * F.col("weight"))
+    ).drop("_full", "_full_at", "_left", "_level", "_place")
 
 
 def apportion(sources: DataFrame, block_tokens: int, shards: int = 1) -> DataFrame:
@@ -74,8 +83,12 @@ def apportion(sources: DataFrame, block_tokens: int, shards: int = 1) -> DataFra
         .withColumn("_sources", F.count("*").over(all_rows))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         .withColumn("_seats", F.floor(F.round(F.col("_total") / block_tokens) * (F.col("shard") + 1) / shards))
-        .withColumn("_share", F.coalesce(F.try_divide(F.col("target") * F.col("_seats"), F.col("_total")), F.lit(0.0)))
-        .withColumn("_slack", F.coalesce(F.try_divide(F.col("_share") * F.col("_sources"), 2 * F.col("_seats")), F.lit(0.0)))
+        .withColumn(
+            "_share", F.coalesce(F.try_divide(F.col("target") * F.col("_seats"), F.col("_total")), F.lit(0.0))
+        )
+        .withColumn(
+            "_slack", F.coalesce(F.try_divide(F.col("_share") * F.col("_sources"), 2 * F.col("_seats")), F.lit(0.0))
+        )
         .withColumn("_sure", F.greatest(F.lit(0), F.floor(F.col("_share") - F.col("_slack") - 0.5)))
     )
     last = F.ceil(F.col("_share") + F.col("_slack") + 0.5)
@@ -83,10 +96,20 @@ def apportion(sources: DataFrame, block_tokens: int, shards: int = 1) -> DataFra
     ranked = (
         houses.withColumn("_open", F.col("_seats") - F.sum("_sure").over(per_shard))
         .withColumn("_next", F.explode(F.sequence(F.col("_sure"), last)))
-        .withColumn("_rank", F.row_number().over(per_shard.orderBy((F.col("target") / (2 * F.col("_next") + 1)).desc(), F.col("source").asc_nulls_last(), "_next")))
+        .withColumn(
+            "_rank",
+            F.row_number().over(
+                per_shard.orderBy(
+                    (F.col("target") / (2 * F.col("_next") + 1)).desc(), F.col("source").asc_nulls_last(), "_next"
+                )
+            ),
+        )
     )
     given = [F.first(c).alias(c) for c in sources.columns if c != "source"]
-    quotas = ranked.groupBy("source", "shard").agg(*given, (F.first("_sure") + F.count_if((F.col("_rank") <= F.col("_open")) & (F.col("target") > 0))).alias("_upto"))
+    quotas = ranked.groupBy("source", "shard").agg(
+        *given,
+        (F.first("_sure") + F.count_if((F.col("_rank") <= F.col("_open")) & (F.col("target") > 0))).alias("_upto"),
+    )
     earlier = F.coalesce(F.lag("_upto").over(Window.partitionBy("source").orderBy("shard")), F.lit(0))
     return quotas.withColumn("first_block", earlier).withColumn("blocks", F.col("_upto") - earlier).drop("_upto")
 
@@ -124,10 +147,16 @@ def mix_sources(
     offsets = parts.withColumn("_offset", F.coalesce(F.sum("_tokens").over(before), F.lit(0)))
     plan = (
         offsets.join(wanted.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name")))
-        .select(F.col("source").alias("_name"), F.col("_part").alias("_at"), "_offset", "source_size", "target", "_asked")
+        .select(
+            F.col("source").alias("_name"), F.col("_part").alias("_at"), "_offset", "source_size", "target", "_asked"
+        )
+    )
+    in_part = Window.partitionBy("_source", "_part").orderBy("_order", f"`{key_col}`", "size").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    placed = sized.withColumn("_end", F.sum("size").over(in_part)).join(
+        plan, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_part") == F.col("_at"))
     )
-    in_part = Window.partitionBy("_source", "_part").orderBy("_order", f"`{key_col}`", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = sized.withColumn("_end", F.sum("size").over(in_part)).join(plan, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_part") == F.col("_at")))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("_asked") / F.col("source_size"))).otherwise(0)
     start = F.col("_offset") + F.col("_end") - F.col("size")
     in_last_pass = F.least(F.col("size"), F.col("_asked") - passes * F.col("source_size") - start)
@@ -142,4 +171,6 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     mixed = mix_sources(docs, **options).withColumn("_copies", copies).filter("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[f"`{c}`" for c in docs.columns])
+    return mixed.withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    ).select(*[f"`{c}`" for c in docs.columns])

@@ -4,8 +4,9 @@ A document is the set of its word shingles. A tree sends it down a path chosen b
 its minwise tokens: at each node, the shingle with the lowest seeded hash picks
 the branch, so two documents stay together with a chance equal to their Jaccard
 similarity. A node that has become small is not split further: all its documents are
-compared on their full sets. Independent trees repeat this until hardly a
-similar pair (a share of ``(1 - similarity) ** TREES`` after one branch) has been parted in all of them.
+compared on their full sets. Independent trees repeat this. A pair parted by the first
+branch of one tree meets in another; all :data:`TREES` of them part a share of
+``(1 - similarity) ** TREES`` of the similar pairs, one in a hundred million at 85 %.
 
 Only links between groups matter for who belongs together, so a node is searched
 from one document to the next, and documents already linked are not compared again.
@@ -39,7 +40,9 @@ NODE_SHINGLES = 4_000_000  # of all documents that one task compares, 8 bytes ea
 
 _LOWER = np.frombuffer(PLAIN_WORDS, np.uint8)
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, TREES * DEPTH, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_SEEDS = np.random.default_rng(7).integers(
+    1, 2**63, TREES * DEPTH, np.int64
+).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -140,7 +143,10 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                 sizes.append(len(shingles))
                 ids.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 tokens.append(_minwise(shingles).view(np.int64) if len(shingles) else None)
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))], ["n_shingles", "set_id", "tokens"])
+            yield pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))],
+                ["n_shingles", "set_id", "tokens"],
+            )
 
     return docs.select("id", describe("text").alias("_set")).select("id", "_set.*")
 
@@ -156,23 +162,33 @@ def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes to compare, as (node, id) rows: the small ones, and those too large for one task."""
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     rows = sets.select("id", "n_shingles", "tokens", tree).select(
-        "id", "n_shingles", F.slice("tokens", F.col("tree") * DEPTH + 1, DEPTH).alias("path"), F.xxhash64("tree", F.element_at("tokens", F.col("tree") * DEPTH + 1)).alias("node")
+        "id", "n_shingles", F.slice("tokens", F.col("tree") * DEPTH + 1, DEPTH).alias("path"), F.xxhash64(
+            "tree", F.element_at("tokens", F.col("tree") * DEPTH + 1)
+        ).alias("node")
     )
     small, large = [], None
     for depth in range(1, DEPTH + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")).filter("members > 1")
+        sizes = rows.groupBy("node").agg(
+            F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")
+        ).filter("members > 1")
         rows = _stored(rows.join(sizes, "node"), "nodes")
         fits = F.col("shingles") <= NODE_SHINGLES
         done = fits if depth == DEPTH else fits & (F.col("members") <= SMALL_NODE)
         small.append(rows.filter(done).select("node", "id"))
         large = rows.filter(~done).select("node", "id", "n_shingles", "path")
         if depth < DEPTH:
-            rows = large.select("id", "n_shingles", "path", F.xxhash64("node", F.element_at("path", depth + 1)).alias("node"))
+            rows = large.select(
+                "id", "n_shingles", "path", F.xxhash64("node", F.element_at("path", depth + 1)).alias("node")
+            )
     every = small[0]
     for more in small[1:]:
         every = every.unionByName(more)
     # Trees often find the same company again: one node of each is enough.
-    company = every.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b"))
+    company = every.groupBy("node").agg(
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("a"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b"),
+    )
     once = company.groupBy("n", "a", "b").agg(F.min("node").alias("node")).select("node")
     return every.join(once, "node"), large.select("node", "id", "n_shingles")
 
@@ -187,10 +203,14 @@ def _compare(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
             if len(ids) > 1:
                 found = [(ids[i], ids[first]) for i, first in enumerate(link(sets, percent)) if i != first]
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(own, batch.column(1).type) for own in zip(*found)], ["id", "other"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own, batch.column(1).type) for own in zip(*found)], ["id", "other"]
+                    )
 
         for batch in batches:
-            for at, own, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8_arrays(batch.column(2))):
+            for at, own, text in zip(
+                batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8_arrays(batch.column(2))
+            ):
                 if at != node:
                     yield from links()
                     node, ids, sets = at, [], []
@@ -217,15 +237,29 @@ def _large_nodes(large: DataFrame, docs: DataFrame, words: int, percent: int) ->
         return pa.array(found, pa.bool_())
 
     first_text = docs.select(F.col("id").alias("first"), F.col("text").alias("first_text"))
-    tested = pairs.join(docs, "id").join(first_text, "first").select("id", F.col("first").alias("other"), alike("text", "first_text").alias("alike"))
+    tested = pairs.join(docs, "id").join(first_text, "first").select(
+        "id", F.col("first").alias("other"), alike("text", "first_text").alias("alike")
+    )
     links = _stored(tested.filter("alike").select("id", "other"), "links-to-first")
     linked = links.join(firsts.withColumnRenamed("first", "other"), "other").select("node", "id")
     rest = large.join(firsts, "node").filter("id != first").drop("first").join(linked, ["node", "id"], "left_anti")
     half = NODE_SHINGLES / 2
-    blocks = large.groupBy("node").agg(F.ceil(F.sum("n_shingles") / half).alias("blocks")).join(rest.groupBy("node").agg(F.ceil(F.sum("n_shingles") / half).alias("rest_blocks")), "node")
+    blocks = large.groupBy("node").agg(F.ceil(F.sum("n_shingles") / half).alias("blocks")).join(
+        rest.groupBy("node").agg(F.ceil(F.sum("n_shingles") / half).alias("rest_blocks")), "node"
+    )
     place = F.xxhash64("id", F.lit(5))
-    rows = rest.join(blocks, "node").select("node", "id", F.pmod(place, "rest_blocks").alias("a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("b"))
-    columns = large.join(blocks, "node").select("node", "id", F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("a"), F.pmod(place, "blocks").alias("b"))
+    rows = rest.join(blocks, "node").select(
+        "node",
+        "id",
+        F.pmod(place, "rest_blocks").alias("a"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("b"),
+    )
+    columns = large.join(blocks, "node").select(
+        "node",
+        "id",
+        F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("a"),
+        F.pmod(place, "blocks").alias("b"),
+    )
     return links, rows.unionByName(columns).select(F.xxhash64("node", "a", "b").alias("node"), "id").distinct()
 
 
@@ -235,21 +269,32 @@ def components(links: DataFrame) -> DataFrame:
     Each round ties neighbours to the smallest one (first those above an id, then
     those below it), until every id is tied to the smallest of its group.
     """
-    links = _stored(links.select(F.greatest("id", "other").alias("high"), F.least("id", "other").alias("low")).filter("high != low").distinct(), "links")
+    links = _stored(
+        links.select(
+            F.greatest("id", "other").alias("high"), F.least("id", "other").alias("low")
+        ).filter("high != low").distinct(),
+        "links",
+    )
     state = None
     while True:
         both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
         lowest = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("to"))
-        above = both.join(lowest, "high").filter("low > high").select(F.col("low").alias("high"), F.col("to").alias("low")).distinct()
+        above = both.join(lowest, "high").filter("low > high").select(
+            F.col("low").alias("high"), F.col("to").alias("low")
+        ).distinct()
         lowest = above.groupBy("high").agg(F.min("low").alias("to"))
-        below = above.join(lowest, "high").filter("low != to").select(F.col("low").alias("high"), F.col("to").alias("low"))
+        below = above.join(lowest, "high").filter("low != to").select(
+            F.col("low").alias("high"), F.col("to").alias("low")
+        )
         links = _stored(below.unionByName(lowest.select("high", F.col("to").alias("low"))).distinct(), "links")
         before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
         if state == before:
             return links.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
 
 
-def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One row for each document: its key, ``n_shingles`` and ``component_id``.
 
     Documents are linked when their sets of ``words``-word shingles have a Jaccard
@@ -257,7 +302,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ke
     """
     docs = docs.select(F.col(f"`{key_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     described = _stored(_describe(docs, words), "shingle-sets")
-    alike = described.filter("set_id IS NOT NULL AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
+    alike = described.filter("set_id IS NOT NULL AND id IS NOT NULL").groupBy("set_id").agg(
+        F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")
+    )
     alike = _stored(alike, "distinct-sets")
     small, large = _nodes(alike.select(F.col("first").alias("id"), "n_shingles", "tokens"))
     links = _compare(small, docs, words, percent)
@@ -265,12 +312,20 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ke
         to_first, blocks = _large_nodes(large, docs, words, percent)
         links = links.unionByName(to_first).unionByName(_compare(blocks, docs, words, percent))
     groups = components(links).withColumnRenamed("id", "first")
-    same = alike.select("set_id", "first").join(groups, "first", "left").select("set_id", F.coalesce("component_id", "first").alias("component_id"))
+    same = alike.select("set_id", "first").join(groups, "first", "left").select(
+        "set_id", F.coalesce("component_id", "first").alias("component_id")
+    )
     found = described.select("id", "n_shingles", "set_id").join(same, "set_id", "left")
-    return found.select(F.col("id").alias(key_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+    return found.select(
+        F.col("id").alias(key_col),
+        "n_shingles",
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+    )
 
 
-def deduplicate(docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate(
+    docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """``docs`` with one document of each group: that with the smallest key, once if its row repeats.
 
     Documents without a key all stay.
@@ -278,5 +333,9 @@ def deduplicate(docs: DataFrame, words: int = 5, percent: int = 80, key_col: str
     key, text = F.col(f"`{key_col}`"), F.col(f"`{text_col}`")
     grouped = group_near_duplicates(docs, words, percent, key_col, text_col)
     copies = grouped.filter(key != F.col("component_id")).select(key).distinct()
-    again = F.row_number().over(Window.partitionBy(key, F.when(key.isNull(), F.xxhash64(text))).orderBy(F.xxhash64(text)))
-    return docs.join(copies, key_col, "left_anti").withColumn("_again", again).filter((F.col("_again") == 1) | key.isNull()).select(*[f"`{c}`" for c in docs.columns])
+    again = F.row_number().over(
+        Window.partitionBy(key, F.when(key.isNull(), F.xxhash64(text))).orderBy(F.xxhash64(text))
+    )
+    return docs.join(copies, key_col, "left_anti").withColumn("_again", again).filter(
+        (F.col("_again") == 1) | key.isNull()
+    ).select(*[f"`{c}`" for c in docs.columns])

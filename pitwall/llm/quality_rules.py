@@ -86,7 +86,12 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     given = [f"`{c}`" for c in docs.columns if c not in MEASURES]
     stop = ", ".join(f"'{w}'" for w in STOP_WORDS)
     text = f"coalesce(`{text_col}`, '')"
-    words = docs.selectExpr("struct(*) AS _row", f"array_remove(split({text}, '{SPACE}+'), '') AS _words", f"filter(split({text}, '\\n'), x -> x RLIKE '{WORD_CHARACTER}') AS _lines", f"length(regexp_replace({text}, '[^{SYMBOLS}]+', '')) AS _symbols")
+    words = docs.selectExpr(
+        "struct(*) AS _row",
+        f"array_remove(split({text}, '{SPACE}+'), '') AS _words",
+        f"filter(split({text}, '\\n'), x -> x RLIKE '{WORD_CHARACTER}') AS _lines",
+        f"length(regexp_replace({text}, '[^{SYMBOLS}]+', '')) AS _symbols",
+    )
     hashed = words.selectExpr("*", "transform(_words, w -> xxhash64(w)) AS _hashes")
     windows = hashed.selectExpr(
         "*",
@@ -127,4 +132,6 @@ def judge(
     every = " AND ".join(r.passes() for r in (*base_rules, *rules)) or "true"
     own = ("base_failed", "broken_rules", "kept")
     measured = measure(docs.drop(*own), text_col)
-    return measured.selectExpr("*", f"NOT ({base}) AS base_failed", f"array_compact(array({names})) AS broken_rules", f"({every}) AS kept")
+    return measured.selectExpr(
+        "*", f"NOT ({base}) AS base_failed", f"array_compact(array({names})) AS broken_rules", f"({every}) AS kept"
+    )

@@ -32,7 +32,10 @@ RESULT = ("size", "shard", "bucket", "place", "slot")
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     """The shard, from 0, with the highest seeded hash for this key."""
-    draws = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.struct(F.xxhash64(F.lit(seed), s, key).alias("draw"), s.alias("shard")))
+    draws = F.transform(
+        F.sequence(F.lit(0), F.lit(shards - 1)),
+        lambda s: F.struct(F.xxhash64(F.lit(seed), s, key).alias("draw"), s.alias("shard")),
+    )
     return F.array_max(draws)["shard"]
 
 
@@ -68,14 +71,22 @@ def write_shards(
         order = np.argsort(bucket.column("_hash").to_numpy(), kind="stable")
         where = [bucket.column(c)[0].as_py() for c in ("shard", "bucket")]
         np.random.default_rng([seed, *where]).shuffle(order)
-        return bucket.drop_columns("_hash").take(pa.array(order)).append_column("place", pa.array(np.arange(len(order))))
+        return bucket.drop_columns("_hash").take(pa.array(order)).append_column(
+            "place", pa.array(np.arange(len(order)))
+        )
 
     schema = T.StructType([*scattered.drop("_hash").schema.fields, T.StructField("place", T.LongType())])
     shuffled = scattered.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
     shuffled.sortWithinPartitions("shard", "bucket", "place").write.partitionBy("shard").parquet(folder)
-    written = spark.read.schema(T.StructType([*[f for f in schema if f.name != "shard"], schema["shard"]])).parquet(folder)
+    written = spark.read.schema(
+        T.StructType([*[f for f in schema if f.name != "shard"], schema["shard"]])
+    ).parquet(folder)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = written.groupBy("shard", "bucket").count().select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    starts = written.groupBy("shard", "bucket").count().select(
+        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
+    )
     if shards * buckets <= BROADCAST_BUCKETS:  # else Spark shuffles both sides
         starts = F.broadcast(starts)
-    return written.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("_start") + F.col("place")).select(*[f"`{c}`" for c in given.columns], *RESULT)
+    return written.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("_start") + F.col("place")).select(
+        *[f"`{c}`" for c in given.columns], *RESULT
+    )

@@ -13,7 +13,9 @@ def utf8_arrays(column: pa.Array) -> Iterator[np.ndarray]:
     kind = np.int64 if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else np.int32
     _, offsets, data = column.buffers()
     data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
-    ends = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].tolist() if len(column) else [0]
+    ends = np.frombuffer(offsets, kind)[
+        column.offset : column.offset + len(column) + 1
+    ].tolist() if len(column) else [0]
     valid = column.is_valid().to_pylist()
     for start, end, there in zip(ends, ends[1:], valid):
         yield data[start:end] if there else data[:0]

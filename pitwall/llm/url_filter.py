@@ -79,7 +79,9 @@ class UrlTrie:
             for segment in segments:
                 if paths is None:
                     break
-                for tail, found in paths[1].items() if len(paths[1]) <= len(segment) else ((segment[:n], paths[1].get(segment[:n])) for n in range(len(segment) + 1)):
+                for tail, found in paths[1].items() if len(paths[1]) <= len(segment) else (
+                    (segment[:n], paths[1].get(segment[:n])) for n in range(len(segment) + 1)
+                ):
                     if found and segment.startswith(tail) and len(found[0]) >= length:
                         best, length = found, len(found[0])
                 paths = paths[0].get(segment)
@@ -100,7 +102,9 @@ def filter_urls(
     """
     allow, block = list(allow), list(block)
     if len(allow) + len(block) > MAX_ENTRIES:
-        raise ValueError(f"{len(allow) + len(block)} entries; one broadcast trie holds {MAX_ENTRIES}. Filter with one part of the lists after the other.")
+        raise ValueError(
+            f"{len(allow) + len(block)} entries; one broadcast trie holds {MAX_ENTRIES}. Filter with one part of the lists after the other."
+        )
     shared = df.sparkSession.sparkContext.broadcast(UrlTrie(allow, block))
 
     @F.pandas_udf(RESULT)

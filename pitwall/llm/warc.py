@@ -63,7 +63,9 @@ def arc_records(path: str, content: bytes) -> Iterator[tuple]:
         first = line.startswith(b"filedesc://")
         own = ARC_FIELDS[b"1" if line.count(b" ") < 9 else b"2"] if first else fields
         values = dict(zip(own, line.rsplit(b" ", len(own) - 1)))
-        if end < 0 or len(values) < len(own) or not values["length"].isdigit() or not re.fullmatch(rb"\d{8,14}", values["date"]):
+        if end < 0 or len(values) < len(own) or not values["length"].isdigit() or not re.fullmatch(
+            rb"\d{8,14}", values["date"]
+        ):
             raise ValueError(f"{path}: no ARC record header at byte {at}: {line[:80]!r}")
         length = int(values["length"])
         block = content[end + 1 : end + 1 + length]
@@ -73,7 +75,9 @@ def arc_records(path: str, content: bytes) -> Iterator[tuple]:
             continue
         http = block.startswith(b"HTTP/")
         blank = re.search(rb"\r?\n\r?\n", block) if http else None
-        head, payload = (block[: blank.end()], block[blank.end() :]) if blank else (block, b"") if http else (b"", block)
+        head, payload = (
+            block[: blank.end()], block[blank.end() :]
+        ) if blank else (block, b"") if http else (b"", block)
         digest = hashlib.sha256(payload).hexdigest()
         d = values["date"].decode().ljust(14, "0")
         date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
@@ -105,7 +109,9 @@ def warc_records(path: str, content: bytes) -> Iterator[tuple]:
             raise ValueError(f"{path}: no WARC record header at byte {at}: {content[at : at + 80]!r}")
         block = content[end + 4 : end + 4 + int(fields["content-length"])]
         blank = re.search(rb"\r?\n\r?\n", block) if fields.get("content-type") == HTTP else None
-        head, payload = (block[: blank.end()], block[blank.end() :]) if blank else (block, b"") if fields.get("content-type") == HTTP else (b"", block)
+        head, payload = (
+            block[: blank.end()], block[blank.end() :]
+        ) if blank else (block, b"") if fields.get("content-type") == HTTP else (b"", block)
         digest = hashlib.sha256(payload).hexdigest()
         kind, declared = fields["warc-type"], fields.get("warc-payload-digest", "").removeprefix("sha256:")
         if kind == "revisit":
@@ -134,7 +140,9 @@ def _parse(archives: DataFrame, parser, schema: str, payload: bool) -> DataFrame
         types = [kinds[field.split()[1]] for field in schema.split(", ")]
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(own), kind) for own, kind in zip(zip(*rows), types)], names)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(own), kind) for own, kind in zip(zip(*rows), types)], names
+            )
 
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
@@ -182,11 +190,20 @@ def convert(archives: DataFrame, folder: str | None = None, first_by: str = "dat
         .groupBy("payload_digest")
         .agg(F.min(first).alias("first"), F.count("*").alias("captures"))
         .filter("captures > 1")
-        .select(F.col("payload_digest").alias("_digest"), F.col("first.record_id").alias("_id"), F.col("first.target_uri").alias("_uri"), F.col("first.date").alias("_date"))
+        .select(
+            F.col("payload_digest").alias("_digest"),
+            F.col("first.record_id").alias("_id"),
+            F.col("first.target_uri").alias("_uri"),
+            F.col("first.date").alias("_date"),
+        )
     )
     found = work_folder(spark, "repeated-payloads")
     repeated.write.parquet(found)
-    records = read_arc(archives).join(spark.read.schema(repeated.schema).parquet(found), (F.col("payload_digest") == F.col("_digest")) & (F.col("payload_bytes") >= revisit_bytes), "left")
+    records = read_arc(archives).join(
+        spark.read.schema(repeated.schema).parquet(found),
+        (F.col("payload_digest") == F.col("_digest")) & (F.col("payload_bytes") >= revisit_bytes),
+        "left",
+    )
     again = F.col("_id").isNotNull() & (F.col("_id") != F.col("record_id"))
     block = F.when(again, F.col("head")).otherwise(F.concat("head", "payload"))
     header = F.concat(
