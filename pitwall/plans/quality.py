@@ -51,9 +51,13 @@ def standings_reconciliation(standings: DataFrame, results: DataFrame, schedule:
     round order and the points summed up to each row.
     """
     season, driver = ["series", "season"], ["series", "season", "driver_code"]
-    published = standings.select(*driver, "round_number", "driver_id", "cumulative_points", F.lit(True).alias("published"))
+    published = standings.select(
+        *driver, "round_number", "driver_id", "cumulative_points", F.lit(True).alias("published")
+    )
     scored = results.groupBy(*driver, "round_number").agg(F.sum("points").alias("points"))
-    so_far = Window.partitionBy(*driver).orderBy("round_number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*driver).orderBy("round_number").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     same_round = Window.partitionBy(*driver, "round_number")
     rows = (
         published.unionByName(scored, allowMissingColumns=True)
@@ -76,5 +80,7 @@ def standings_reconciliation(standings: DataFrame, results: DataFrame, schedule:
     )
     count = F.coalesce(F.expr("size(filter(missing, r -> r <= round_number))"), F.lit(0)).cast("bigint")
     return rows.join(missing, season, "left").select(
-        *season, "round_number", "driver_code", "driver_id", a, b, F.when(F.col("missing").isNull(), 0).otherwise(count).cast("bigint").alias("missing_rounds"), outcome.alias("outcome")
+        *season, "round_number", "driver_code", "driver_id", a, b, F.when(
+            F.col("missing").isNull(), 0
+        ).otherwise(count).cast("bigint").alias("missing_rounds"), outcome.alias("outcome")
     )

@@ -178,7 +178,11 @@ def race_results_page(mart: DataFrame, palette: DataFrame) -> DataFrame:
         exact = first_value_by(shown, [rank], keep=placed_k).over(race)
         fallback = F.max(F.when(rank == k, shown)).over(race) if k > 1 else F.lit(None)
         place = F.when(enough, F.coalesce(exact, fallback))
-        podium |= {f"podium_{k}": place["driver_name"], f"podium_{k}_team": place["team_name"], f"podium_{k}_points": place["points"]}
+        podium |= {
+            f"podium_{k}": place["driver_name"],
+            f"podium_{k}_team": place["team_name"],
+            f"podium_{k}_points": place["points"],
+        }
     page = rows.select(
         *RACE,
         "event_name",

@@ -30,8 +30,12 @@ def race_strategy(race_laps: DataFrame) -> DataFrame:
     """
     stint = [*RACE, "driver_number", "driver", "stint"]
     whole = Window.partitionBy(*stint)
-    running = (F.col("lap_number") > F.min("lap_number").over(whole)) & (F.col("lap_number") < F.max("lap_number").over(whole))
-    laps = race_laps.select(*stint, "lap_number", "compound", F.when(running, F.col("lap_time")).alias("running_time"))
+    running = (
+        F.col("lap_number") > F.min("lap_number").over(whole)
+    ) & (F.col("lap_number") < F.max("lap_number").over(whole))
+    laps = race_laps.select(
+        *stint, "lap_number", "compound", F.when(running, F.col("lap_time")).alias("running_time")
+    )
     return laps.groupBy(*stint).agg(
         F.min("lap_number").alias("first_lap"),
         F.max("lap_number").alias("last_lap"),
@@ -53,7 +57,9 @@ def mart_race_laps(race_laps_with_nanos: DataFrame, stg_results: DataFrame, stg_
     start = F.col("lap_start_time_ns")
     next_lap = Window.partitionBy(*RACE, "driver_number").orderBy("lap_number")
     follows = F.lead("lap_number").over(next_lap) == F.col("lap_number") + 1
-    laps = race_laps_with_nanos.withColumn("end", F.coalesce(start + F.col("lap_time_ns"), F.when(follows, F.lead(start).over(next_lap))))
+    laps = race_laps_with_nanos.withColumn(
+        "end", F.coalesce(start + F.col("lap_time_ns"), F.when(follows, F.lead(start).over(next_lap)))
+    )
     same_lap = Window.partitionBy(*RACE, "lap_number", F.col("end").isNull())
     ended = F.col("end").isNotNull()
     ranked = laps.withColumns(
@@ -65,8 +71,12 @@ def mart_race_laps(race_laps_with_nanos: DataFrame, stg_results: DataFrame, stg_
     )
     reading = F.struct("air_temp_c", "track_temp_c", "is_raining")
     readings = stg_weather.select(*RACE, F.col("session_time_seconds").alias("at"), reading.alias("reading"))
-    timeline = ranked.withColumns({"at": F.col("lap_start_time"), "is_lap": F.lit(True)}).unionByName(readings, allowMissingColumns=True)
-    in_order = Window.partitionBy(*RACE).orderBy("at", F.col("is_lap").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = ranked.withColumns(
+        {"at": F.col("lap_start_time"), "is_lap": F.lit(True)}
+    ).unionByName(readings, allowMissingColumns=True)
+    in_order = Window.partitionBy(*RACE).orderBy("at", F.col("is_lap").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     weather = timeline.withColumn("weather", F.last("reading", ignorenulls=True).over(in_order)).filter("is_lap")
     drivers = stg_results.select(*RACE, "driver_number", "driver_name", "team_name")
     return weather.join(drivers, [*RACE, "driver_number"], "left").select(
