@@ -6,10 +6,24 @@ returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, language_id, license_scan, log_bilinear, mixing, near_duplicates, quality_rules, sharding, url_filter
+from pitwall.llm import (
+    decontamination,
+    importance_resampling,
+    language_id,
+    license_scan,
+    log_bilinear,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    sharding,
+    token_files,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -94,3 +108,25 @@ def mix_documents(spark: SparkSession, archive: str) -> DataFrame:
     """Words taken from every document by a mix of all sources at cyclic weights."""
     mixed = mixing.mix_sources(_table(spark, archive, "documents"))
     return mixed.select("doc_id", *mixing.RESULT)
+
+
+END_OF_TEXT = 2
+
+
+def encode_documents(spark: SparkSession, archive: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from token files.
+
+    ``tokenizer`` is the file of a byte-level tokenizer; by default that in the folder
+    named by the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = token_files.write_token_files(_table(spark, archive, "documents"), tokenizer, END_OF_TEXT)
+    return token_files.read_token_files(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def draw_like_benchmark(spark: SparkSession, archive: str) -> DataFrame:
+    """Importance weight of every document for the benchmark's texts, and the rank of the quarter drawn."""
+    docs, benchmark = _table(spark, archive, "documents"), _table(spark, archive, "benchmark")
+    return importance_resampling.resample(docs, benchmark, percent=25, least_words=20, seed=7)
