@@ -15,7 +15,21 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.history import duplicate_keys
 from pitwall.operators.incremental import sync_columns as align_and_append
-from pitwall.plans import championship, constructor, driver, history, laps, quality, race, season, stints
+from pitwall.plans import (
+    championship,
+    constructor,
+    driver,
+    history,
+    laps,
+    pace,
+    quality,
+    race,
+    ratings,
+    running_order,
+    season,
+    speed_traces,
+    stints,
+)
 from pitwall.plans.graph import RaceModels
 from pitwall.plans.refresh import ingest_to_lake, refresh
 from pitwall.session import work_folder
@@ -559,3 +573,46 @@ def standings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Published standings compared with the points summed from race results."""
     m = _models(spark, folder)
     return quality.standings_reconciliation(m.stg_driver_standings, m.stg_race_results, m.season_schedule)
+
+
+def battles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of laps that a car spent within a second of the same car ahead, and whether it got past."""
+    return running_order.battles(_models(spark, folder).race_laps_with_nanos)
+
+
+def overtakes_by_lap(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of running order on every lap, and how many came from pit stops."""
+    return running_order.overtakes_by_lap(_models(spark, folder).race_laps_with_nanos)
+
+
+def pace_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's stretches of even pace in every race."""
+    return pace.pace_changes(_models(spark, folder).race_laps)
+
+
+def lap_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of lap times at every circuit, merged from one stored summary per race."""
+    stored = f"{work_folder(spark, 'lap-time-summaries')}/summaries"
+    summaries = pace.lap_time_summaries(_models(spark, folder).race_laps)
+    pace.store_summaries(summaries, stored)
+    return pace.lap_time_distribution(lake.read_table(spark, stored, summaries.schema))
+
+
+def lap_speed_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's best lap against the race's fastest, at each percent of the distance."""
+    m = _models(spark, folder)
+    best = lake.stored(speed_traces.best_laps(m.race_laps_with_nanos), work_folder(spark, "best-laps"))
+    return speed_traces.lap_speed_comparison(best, m.archive.car_telemetry)
+
+
+# Comparing drivers.
+
+
+def driver_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of every driver and team, told apart by who beat whom."""
+    return ratings.driver_ratings(_models(spark, folder).stg_race_results)
+
+
+def driver_comparison_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortest chains of team-mates between drivers who never raced each other."""
+    return ratings.driver_comparison_paths(_models(spark, folder).stg_race_results)

@@ -46,20 +46,25 @@ def race_strategy(race_laps: DataFrame) -> DataFrame:
     )
 
 
+def lap_ends(race_laps_with_nanos: DataFrame) -> DataFrame:
+    """Laps with ``end``, the session time in nanoseconds at which each was completed:
+    after its lap time or, when that is missing, where the driver's next lap starts."""
+    start = F.col("lap_start_time_ns")
+    next_lap = Window.partitionBy(*RACE, "driver_number").orderBy("lap_number")
+    follows = F.lead("lap_number").over(next_lap) == F.col("lap_number") + 1
+    return race_laps_with_nanos.withColumn(
+        "end", F.coalesce(start + F.col("lap_time_ns"), F.when(follows, F.lead(start).over(next_lap)))
+    )
+
+
 def mart_race_laps(race_laps_with_nanos: DataFrame, stg_results: DataFrame, stg_weather: DataFrame) -> DataFrame:
     """Every lap with driver, team, running position, gap to the leader and weather.
 
-    A lap ends after its lap time or, when that is missing, where the driver's next lap
-    starts. Cars are ranked by when they end the same lap. The weather is the race's last
+    Cars are ranked by when they end the same lap (``lap_ends``). The weather is the race's last
     reading up to the lap's start: readings and laps are put in one order and the
     last reading is carried forward, so no lap meets more than one reading.
     """
-    start = F.col("lap_start_time_ns")
-    next_lap = Window.partitionBy(*RACE, "driver_number").orderBy("lap_number")
-    follows = F.lead("lap_number").over(next_lap) == F.col("lap_number") + 1
-    laps = race_laps_with_nanos.withColumn(
-        "end", F.coalesce(start + F.col("lap_time_ns"), F.when(follows, F.lead(start).over(next_lap)))
-    )
+    laps = lap_ends(race_laps_with_nanos)
     same_lap = Window.partitionBy(*RACE, "lap_number", F.col("end").isNull())
     ended = F.col("end").isNotNull()
     ranked = laps.withColumns(

@@ -24,6 +24,10 @@ from pitwall.functions.schemas import (
     RACES_DOCUMENT,
 )
 from pitwall.operators.latest import latest_rows_with_body
+from pitwall.session import work_folder
+
+# Files that a write keeps open at once instead of sorting its rows by partition.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 RESPONSE_COLUMNS = (
     "response_id",
@@ -78,26 +82,53 @@ def validate_api_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def response_verdicts(responses: DataFrame) -> DataFrame:
+    """Every stored response's place in its file and its ``reason``, without its body."""
+    placed = responses.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return classify_responses(placed).select(*RESPONSE_COLUMNS, "file", "row", "reason")
+
+
+def first_accepted(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of each accepted response_id, found by ``response_verdicts``.
+
+    The rows to leave out are few: surplus copies and bodies that are no documents. Bodies are
+    neither parsed again nor moved while these places fit a broadcast.
+    """
+    usable = verdicts.filter("reason IS NULL")
+    copied = usable.groupBy("response_id").agg(
+        F.min(F.struct("file", "row")).alias("kept"), F.count("*").alias("copies")
+    ).filter("copies > 1")
+    surplus = usable.join(copied, "response_id").filter("struct(file, row) != kept").select("file", "row")
+    broken = verdicts.filter("http_status = 200 AND reason IS NOT NULL").select("file", "row")
+    leave_out = surplus.unionByName(broken)
+    received = responses.filter("http_status = 200").select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    )
+    return received.join(leave_out, ["file", "row"], "left_anti").select(responses.columns)
+
+
 def write_validated(responses: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write the accepted documents and the quarantine (rejected responses
     with their reason), both partitioned by endpoint.
 
+    Bodies are parsed once, into a table of verdicts that both sets are taken from.
     Each write replaces its folder, so running again, or again after a stop
     part-way, leaves the same two sets: every distinct response_id lands in
     exactly one of them.
     """
-    classified = classify_responses(responses)
-    (
-        classified.filter("reason IS NULL")
-        .drop("reason")
-        .dropDuplicates(["response_id"])
-        .write.mode("overwrite")
-        .partitionBy("endpoint")
-        .parquet(accepted_path)
-    )
-    validate_api_responses(responses).write.mode("overwrite").partitionBy("endpoint").parquet(
-        quarantine_path
-    )
+    spark = responses.sparkSession
+    judged = response_verdicts(responses)
+    place = work_folder(spark, "response-verdicts")
+    judged.write.parquet(place)
+    verdicts = spark.read.schema(judged.schema).parquet(place)
+    open_files = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, "16")  # more than endpoints: bodies needn't be sorted by them
+    try:
+        first_accepted(responses, verdicts).write.mode("overwrite").partitionBy("endpoint").parquet(accepted_path)
+    finally:
+        spark.conf.set(OPEN_FILES, open_files)
+    rejected = verdicts.filter("reason IS NOT NULL").select(*RESPONSE_COLUMNS, "reason").distinct()
+    rejected.write.mode("overwrite").partitionBy("endpoint").parquet(quarantine_path)
 
 
 def accepted_responses(responses: DataFrame) -> DataFrame:

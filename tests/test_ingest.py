@@ -12,7 +12,8 @@ import math
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import divide_half_even, snake_case
-from pitwall.sources import api, sessions
+from pitwall.sources import api, lake, sessions
+from pitwall.sources.landed import Archive
 
 RESPONSES = (
     "response_id bigint, series string, season bigint, round_number bigint, endpoint string, "
@@ -245,3 +246,15 @@ def test_validated_documents_and_quarantine_partition_the_responses(spark, data_
     assert len(rejected) == len(set(rejected))
     assert not accepted & set(rejected)
     assert accepted | set(rejected) == {r[0] for r in responses.select("response_id").distinct().collect()}
+
+
+def test_validation_parses_bodies_once_and_does_not_sort_them(spark, data_dir, scratch):
+    responses = Archive(spark, f"{data_dir}/sf0.1").api_responses
+    verdicts = lake.stored(api.response_verdicts(responses), f"{scratch}/verdicts")
+    assert "payload" not in verdicts.columns
+    accepted = api.first_accepted(responses, verdicts)
+    plan = accepted._jdf.queryExecution().executedPlan().toString()
+    assert "json" not in plan and "SortMergeJoin" not in plan
+    api.write_validated(responses, f"{scratch}/accepted", f"{scratch}/quarantine")
+    kept = {r.response_id for r in responses.filter(F.expr(f"({api.REJECTION_REASON_SQL}) IS NULL")).collect()}
+    assert sorted(r.response_id for r in spark.read.parquet(f"{scratch}/accepted").collect()) == sorted(kept)

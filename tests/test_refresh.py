@@ -54,7 +54,9 @@ def test_one_season_can_be_refreshed(spark, data_dir, scratch):
 def archive_with_a_bad_file(spark, data_dir, scratch):
     """Results stored one file per round, one of which is cut short."""
     folder = f"{scratch}/archive"
-    shutil.copytree(f"{data_dir}/sf0.01", folder, ignore=shutil.ignore_patterns("documents*", "pages*", "lineitem*", "session_results*"))
+    os.makedirs(folder)  # not a copy of the data folder, which may be read-only
+    for table in ("api_responses", "session_schedule", "session_laps", "session_weather", "team_palette"):
+        shutil.copyfile(f"{data_dir}/sf0.01/{table}.parquet", f"{folder}/{table}.parquet")
     results = spark.read.parquet(f"{data_dir}/sf0.01/session_results.parquet")
     rounds = [tuple(r) for r in results.select("series", "season", "round_number").distinct().orderBy("series", "season", "round_number").collect()]
     target = f"{folder}/session_results.parquet"
