@@ -20,6 +20,7 @@ from pitwall.plans import (
     constructor,
     driver,
     history,
+    identities,
     laps,
     pace,
     quality,
@@ -35,6 +36,7 @@ from pitwall.plans.refresh import ingest_to_lake, refresh
 from pitwall.session import work_folder
 from pitwall.sources import api, lake, sessions
 from pitwall.sources.landed import Archive
+from pitwall.streaming import live_board, overdue
 from pitwall.streaming.sessions import start_session_streams, stored_table
 from pitwall.streaming.standings import standings_stream_job
 
@@ -616,3 +618,29 @@ def driver_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def driver_comparison_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Shortest chains of team-mates between drivers who never raced each other."""
     return ratings.driver_comparison_paths(_models(spark, folder).stg_race_results)
+
+
+def driver_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers of the standings feed linked to those of the session feed, by number, code and name."""
+    m = _models(spark, folder)
+    return identities.driver_identities(m.drivers, m.stg_race_results)
+
+
+# Watching what lands.
+
+
+def live_lap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The live timing board after streaming all laps and car samples of the archive."""
+    work = work_folder(spark, "live-board")
+    paths = {table: f"{folder}/{table}*.parquet" for table in live_board.TABLES}
+    for query in live_board.start_board_streams(spark, paths, work):
+        query.awaitTermination()
+    return live_board.current_board(spark, work)
+
+
+def overdue_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Races whose results had not landed in time, after streaming the schedule and all results."""
+    work = work_folder(spark, "overdue-results")
+    paths = [f"{folder}/{table}*.parquet" for table in ("session_schedule", "session_results")]
+    overdue.start_overdue_stream(spark, *paths, work).awaitTermination()
+    return overdue.current_alerts(spark, work)
