@@ -11,9 +11,11 @@ Letter case and the amount of white space do not count. Items are broadcast in
 blocks of a fixed size, each matched against all documents, so a large benchmark
 costs more passes, not more memory.
 
+Items of fewer than ten characters allow no edit; they must stand as words of their own. Where
+short items are too common to prove a leak, ``shortest`` leaves them out.
+
 Defined results for odd rows: a null or empty text holds no item; items that are null
-or shorter than :data:`SHORTEST_ITEM` characters are too common to prove a leak and are
-left out; items with equal texts are each reported; repeated rows are searched one
+or blank are in no document; items with equal texts are each reported; repeated rows are searched one
 by one; an empty table on either side gives no leaks; extra columns pass through.
 """
 
@@ -26,12 +28,12 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-SHORTEST_ITEM = 40
 ITEMS_AT_ONCE = 20_000
 EDITS = 0.1  # edits allowed for each character of an item
 
-LEAKS = "array<struct<item_id: long, distance: int, first_char: long>>"
+LEAKS = "array<struct<item_id: {}, distance: int, first_char: long>>"
 
 
 def normalise(text: str) -> str:
@@ -73,12 +75,12 @@ def cut(text: str, parts: int) -> list[tuple[int, str]]:
 class Items:
     """A block of items: their pieces in one search automaton, and what aligning them needs."""
 
-    def __init__(self, items: list[tuple[int, str]], edits: float = EDITS) -> None:
+    def __init__(self, items: list[tuple], edits: float = EDITS, shortest: int = 0) -> None:
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             text = normalise(text)
-            if len(text) < SHORTEST_ITEM:
+            if len(text) < max(1, shortest):
                 continue
             budget = int(len(text) * edits)
             for start, piece in cut(text, budget + 1):
@@ -119,6 +121,11 @@ class Items:
                     continue
                 tried[item] = start
                 item_id, pattern, budget, _ = self.items[item]
+                if not budget:
+                    around = text[max(0, start - 1) : start] + text[last + 1 : last + 2]
+                    if not any(map(str.isalnum, around)):
+                        found[item] = (item_id, 0, start)
+                    continue
                 if start >= 0 and text.startswith(pattern, start):
                     found[item] = (item_id, 0, start)
                     continue
@@ -131,8 +138,8 @@ class Items:
 def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     block = []
     for row in items.select(
-        F.col(f"`{id_col}`").cast("long"), f"`{text_col}`"
-    ).dropna(subset=[text_col]).toLocalIterator():
+        F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")
+    ).dropna(subset=["text"]).toLocalIterator():
         block.append(tuple(row))
         if len(block) == ITEMS_AT_ONCE:
             yield block
@@ -148,16 +155,18 @@ def leaks_in(
     text_col: str = "text",
     id_col: str = "item_id",
     item_text_col: str = "text",
+    shortest: int = 0,
 ) -> list[Column]:
     """For each block of items, a column with the items that a document holds."""
+    id_type = items.schema[id_col].dataType
 
     def column(block: list[tuple[int, str]]) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast((block, edits))
+        shared = docs.sparkSession.sparkContext.broadcast((block, edits, shortest))
 
-        @F.arrow_udf(LEAKS)
+        @F.arrow_udf(LEAKS.format(id_type.simpleString()))
         def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kind = pa.list_(
-                pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_char", pa.int64())])
+                pa.struct([("item_id", to_arrow_type(id_type)), ("distance", pa.int32()), ("first_char", pa.int64())])
             )
             own = Items(*shared.value)
             for column in texts:
@@ -177,8 +186,9 @@ def leaks_in(
 
 def find_leaks(docs: DataFrame, items: DataFrame, key_col: str = "doc_id", **options) -> DataFrame:
     """One row for each document and item that it holds: key, ``item_id``, ``distance``, ``first_char``."""
+    id_type = items.schema[options.get("id_col", "item_id")].dataType.simpleString()
     found = [docs.select(f"`{key_col}`", F.inline(leaks)) for leaks in leaks_in(docs, items, **options)]
-    none = docs.select(f"`{key_col}`", F.inline(F.lit(None).cast(LEAKS))).limit(0)
+    none = docs.select(f"`{key_col}`", F.inline(F.lit(None).cast(LEAKS.format(id_type)))).limit(0)
     return reduce(DataFrame.unionByName, found) if found else none
 
 

@@ -16,8 +16,9 @@ them, and only the rest with all others, in blocks of bounded size.
 
 Defined results for odd rows: a text without words has an empty set and is
 linked with nothing; one with fewer words than a shingle has its whole sequence as the only
-shingle; rows that share an id are one document; a null id is linked with nothing;
-an empty table gives an empty result.
+shingle; rows that share an id are one document, whose texts are all linked; a null id is
+linked with nothing; an empty table gives an empty result. When copies are dropped, each row
+is a document of its own, so a text goes only if a near copy of it stays.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.text import PIECE, PLAIN_WORDS, utf8_arrays
@@ -311,6 +312,12 @@ def group_near_duplicates(
     if not large.isEmpty():
         to_first, blocks = _large_nodes(large, docs, words, percent)
         links = links.unionByName(to_first).unionByName(_compare(blocks, docs, words, percent))
+    several = described.filter("set_id IS NOT NULL").groupBy("id").agg(
+        F.min("set_id").alias("set_id"), F.max("set_id").alias("last")
+    ).filter("id IS NOT NULL AND set_id != last").select("id")
+    if not several.isEmpty():  # ids with more than one text
+        own = described.join(several, "id", "left_semi").join(alike, "set_id")
+        links = links.unionByName(own.select("id", F.col("first").alias("other")))
     groups = components(links).withColumnRenamed("id", "first")
     same = alike.select("set_id", "first").join(groups, "first", "left").select(
         "set_id", F.coalesce("component_id", "first").alias("component_id")
@@ -326,16 +333,27 @@ def group_near_duplicates(
 def deduplicate(
     docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest key, once if its row repeats.
+    """``docs`` with one row of each group of near copies: that with the smallest key.
 
-    Documents without a key all stay.
+    Rows without a key all stay, and so do rows without words unless key and text repeat.
     """
     key, text = F.col(f"`{key_col}`"), F.col(f"`{text_col}`")
-    grouped = group_near_duplicates(docs, words, percent, key_col, text_col)
-    copies = grouped.filter(key != F.col("component_id")).select(key).distinct()
-    again = F.row_number().over(
-        Window.partitionBy(key, F.when(key.isNull(), F.xxhash64(text))).orderBy(F.xxhash64(text))
-    )
-    return docs.join(copies, key_col, "left_anti").withColumn("_again", again).filter(
-        (F.col("_again") == 1) | key.isNull()
-    ).select(*[f"`{c}`" for c in docs.columns])
+    repeated = docs.filter(key.isNotNull()).groupBy(key).count().filter("count > 1")
+    if repeated.isEmpty():
+        grouped = group_near_duplicates(docs, words, percent, key_col, text_col)
+        return docs.join(grouped.filter(key != F.col("component_id")).select(key), key_col, "left_anti").select(
+            *[f"`{c}`" for c in docs.columns]
+        )
+    # Keys don't tell rows apart: number the rows, and group those.
+    whole = F.struct(*[f"`{c}`" for c in docs.columns]).alias("row")
+    rows = _stored(docs.select(F.monotonically_increasing_id().alias("id"), whole), "numbered-rows")
+    texts = rows.select("id", F.col(f"row.`{text_col}`").alias("text"))
+    grouped = group_near_duplicates(texts, words, percent, "id", "text")
+    known = rows.select("id", F.col(f"row.`{key_col}`").alias("key"), F.xxhash64(f"row.`{text_col}`").alias("text"))
+    silent = F.col("n_shingles") == 0
+    group = [F.when(~silent, F.col("component_id")), F.when(silent, F.col("key")), F.when(silent, F.col("text"))]
+    stay = grouped.join(known.filter("key IS NOT NULL"), "id").groupBy(
+        *[c.alias(f"group_{i}") for i, c in enumerate(group)]
+    ).agg(F.min(F.struct("key", "id")).alias("first")).select("first.id")
+    without_key = known.filter("key IS NULL").select("id")
+    return rows.join(stay.unionByName(without_key), "id", "left_semi").select("row.*")

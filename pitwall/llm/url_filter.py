@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.session import work_folder
+
 # Entries that one broadcast trie may hold (a few hundred MB in each worker).
 MAX_ENTRIES = 2_000_000
 
@@ -97,14 +99,12 @@ def filter_urls(
 ) -> DataFrame:
     """``df`` with host, path, the deciding rule (or null) and the verdict of each URL.
 
-    The lists are broadcast, so their joint length is checked against
-    :data:`MAX_ENTRIES` first.
+    The lists are broadcast. Longer ones than :data:`MAX_ENTRIES` are looked up in parts, one
+    after the other, and the longest entry of all parts decides.
     """
     allow, block = list(allow), list(block)
     if len(allow) + len(block) > MAX_ENTRIES:
-        raise ValueError(
-            f"{len(allow) + len(block)} entries; one broadcast trie holds {MAX_ENTRIES}. Filter with one part of the lists after the other."
-        )
+        return _filter_in_parts(df, allow, block, default, url_col)
     shared = df.sparkSession.sparkContext.broadcast(UrlTrie(allow, block))
 
     @F.pandas_udf(RESULT)
@@ -121,3 +121,29 @@ def filter_urls(
     judged = df.withColumn("_judged", look_up(F.col(f"`{url_col}`")))
     kept = [f"`{c}`" for c in df.columns if c not in ("host", "path", "rule", "verdict")]
     return judged.select(*kept, "_judged.*")
+
+
+def _filter_in_parts(df: DataFrame, allow: list[str], block: list[str], default: str, url_col: str) -> DataFrame:
+    """:func:`filter_urls` for lists of any length; the best entry so far is stored after each part."""
+    spark = df.sparkSession
+    best = "struct<length: int, host_length: int, blocks: boolean, rule: string, verdict: string>"
+    rows = df.select(
+        F.struct(*[f"`{c}`" for c in df.columns]).alias("row"),
+        F.col(f"`{url_col}`").alias("url"),
+        F.lit(None).cast(best).alias("best"),
+    )
+    listed = [([entry], []) for entry in allow] + [([], [entry]) for entry in block]
+    for start in range(0, len(listed), MAX_ENTRIES):
+        part = listed[start : start + MAX_ENTRIES]
+        judged = filter_urls(rows, [e for a, _ in part for e in a], [e for _, b in part for e in b])
+        host_length = F.length(F.substring_index("rule", "/", 1))
+        found = F.struct(F.length("rule"), host_length, F.col("verdict") == "block", "rule", "verdict").cast(best)
+        judged = judged.select(
+            "row", "url", F.greatest("best", F.when(F.col("rule").isNotNull(), found)).alias("best"), "host", "path"
+        )
+        folder = work_folder(spark, "judged-urls")
+        judged.write.parquet(folder)
+        rows = spark.read.schema(judged.schema).parquet(folder)
+    kept = [F.col(f"row.`{c}`") for c in df.columns if c not in ("host", "path", "rule", "verdict")]
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return rows.select(*kept, "host", "path", "best.rule", verdict)

@@ -19,6 +19,7 @@ ignored.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import uuid
@@ -53,14 +54,17 @@ WARC_RECORD = (
 
 def arc_records(path: str, content: bytes) -> Iterator[tuple]:
     """The records of one ARC archive as rows of :data:`ARC_RECORD`, without the version block."""
-    at, fields = 0, ARC_FIELDS[b"1"]
+    if content.startswith(b"\x1f\x8b"):  # most archives are compressed, each record by itself
+        content = gzip.decompress(content)
+    at, fields, begun = 0, ARC_FIELDS[b"1"], False
     while at < len(content):
         if content[at : at + 1] in b"\r\n":  # records are parted by an empty line
             at += 1
             continue
         end = content.find(b"\n", at)
         line = content[at : end if end >= 0 else len(content)].rstrip(b"\r")
-        first = line.startswith(b"filedesc://")
+        first = not begun and line.startswith(b"filedesc://")  # later ones are captured URLs
+        begun = True
         own = ARC_FIELDS[b"1" if line.count(b" ") < 9 else b"2"] if first else fields
         values = dict(zip(own, line.rsplit(b" ", len(own) - 1)))
         if end < 0 or len(values) < len(own) or not values["length"].isdigit() or not re.fullmatch(

@@ -10,7 +10,7 @@ import pytest
 
 from pitwall.llm import near_duplicates
 from pitwall.llm import text as texts
-from pitwall.llm.near_duplicates import components, group_near_duplicates, link, shingle_set
+from pitwall.llm.near_duplicates import deduplicate, components, group_near_duplicates, link, shingle_set
 
 
 def _set(text, words):
@@ -77,6 +77,20 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: min(names) for i in names if i != min(names)} | {2001: 2000, 2002: 2000}
 
 
+def test_ids_that_repeat_with_other_texts(spark):
+    draw = random.Random(5)
+    one, other, third = (_copies(draw, 1, 60, 0)[0] for _ in range(3))
+    rows = [(3, one), (5, one), (5, other), (7, other), (5, third), (None, one), (None, one), (8, ""), (8, ""), (9, None)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, row string")
+    grouped = {tuple(r)[::2] for r in group_near_duplicates(docs).collect()}
+    assert grouped == {(3, 3), (5, 3), (7, 3), (None, None), (8, 8), (9, 9)}  # all texts of an id are linked
+    kept = deduplicate(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(
+        map(str, [(3, one), (5, other), (5, third), (None, one), (None, one), (8, ""), (9, None)])
+    )
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert link([np.array([1, 2], np.uint64), np.array([1, 2], np.uint64)], 80) == [0, 0]

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from pitwall.llm import url_filter
 from pitwall.llm.url_filter import UrlTrie, filter_urls, split_url
 
 ALLOW = ["org/", "com/fr/", "a.b.net/x/y"]
@@ -56,3 +57,14 @@ def test_filter_handles_odd_rows_and_clashing_columns(spark):
         [(1, "example.org/es/", "block"), (2, None, "allow"), (2, None, "allow"), (3, None, "allow")], key=str
     )
     assert filter_urls(df.limit(0), ALLOW, BLOCK).count() == 0
+
+
+@pytest.mark.parametrize("most", [1, 3])
+def test_lists_longer_than_one_trie(spark, monkeypatch, most):
+    hosts, paths = ["example.org", "w.example.org", "a.b.net", "b.net", "q.com"], ["", "/es/1", "/en/12", "/x/y", "/fr/", "/de/"]
+    df = spark.createDataFrame([(f"http://{h}{p}", "old") for h in hosts for p in paths] + [(None, "old")], "url string, rule string")
+    whole = sorted(map(tuple, filter_urls(df, ALLOW, BLOCK, "block").collect()), key=str)
+    monkeypatch.setattr(url_filter, "MAX_ENTRIES", most)
+    parts = filter_urls(df, ALLOW, BLOCK, "block")
+    assert parts.columns == ["url", "host", "path", "rule", "verdict"]
+    assert sorted(map(tuple, parts.collect()), key=str) == whole

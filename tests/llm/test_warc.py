@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pytest
@@ -42,6 +43,14 @@ def test_both_versions_are_parsed():
         list(arc_records("p", _v1(records) + b"stray line\n"))
 
 
+def test_compressed_archives_and_urls_like_version_blocks():
+    records = [(b"filedesc://x", b"19961031123456", HEAD + LONG), (b"http://e/", b"19961031123456", b"")]
+    plain = _v2(records)
+    assert [r[2] for r in arc_records("p", plain)] == ["filedesc://x", "http://e/"]
+    parts = [gzip.compress(part) for part in (plain[:150], plain[150:])]
+    assert list(arc_records("p", b"".join(parts))) == list(arc_records("p", plain))
+
+
 def test_round_trip_and_revisits(spark):
     early, late = b"19960101000000", b"19990101000000"
     archives = [
