@@ -61,7 +61,8 @@ def pace_changes(race_laps: DataFrame, segment_cost: float = SEGMENT_COST) -> Da
                 pa.list_(pa.int32()),
             )
 
-    ends = laps.withColumn("ends", cut(F.expr("transform(laps, l -> l.lap_time)")))
+    cut_once = cut.asNondeterministic()  # else it runs again for a filter on its result
+    ends = laps.withColumn("ends", cut_once(F.expr("transform(laps, l -> l.lap_time)")))
     segments = ends.select(*driver, "laps", "ends", F.posexplode("ends").alias("place", "upto")).selectExpr(
         *driver,
         "CAST(place + 1 AS BIGINT) AS segment",
