@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,19 +41,23 @@ BLOCK_BYTES = 4 << 20
 BATCH_BYTES = 8 << 20  # of texts or ids that a task handles at a time
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 1000, 4000  # what the dictionary is trained on
-KNOWN_WORDS = 1_000_000  # whose ids a task remembers
+KNOWN_RUNS = 500_000  # whose ids a worker remembers, in about 100 MB
 BROADCAST_FILES = 500_000  # a row of two numbers each; enough for 16 TB of frames
 LEVEL = 3
 
 # White space next to white space: a tokenizer may join the two.
 _WIDE_GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 
+# A word with the space before it, or what stands between words; an apostrophe may belong to what follows.
+_RUNS = regex.compile(r" ?\p{L}+|[^\p{L}]+(?:(?<=')\p{L}+)?")
+
 
 class WordTokenizer:
     """A byte-level tokenizer that encodes each distinct word of many texts once.
 
-    Byte-level tokenizers never join characters across a single space between words, so a
-    text's ids are those of its words. Texts with wider gaps are encoded whole.
+    Byte-level tokenizers part texts into runs of letters, digits and marks before they
+    join characters, and a single space belongs to the run after it. So a text's ids are
+    those of its runs. Texts with wider gaps or special tokens are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -63,48 +68,67 @@ class WordTokenizer:
         for token, token_id in vocabulary.items():
             self.lengths[token_id] = len(token)
         self.known: dict[str, bytes] = {}
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsafe = "|".join([_WIDE_GAP, *map(re.escape, special)])
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Ids of words that follow a space, encoded many at a time and parted by their bytes."""
-        for start in range(0, len(words), 1000):
-            some = words[start : start + 1000]
-            joined = " " + " ".join(some)
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.kind)
-            ends = np.cumsum([len(word.encode()) + 1 for word in some])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, "left") + 1
-            data, at = ids.tobytes(), 0
-            for word, cut in zip(some, (cuts * self.kind.itemsize).tolist()):
-                self.known[word], at = data[at:cut], cut
+    def _learn(self, runs: Iterable[str]) -> None:
+        """Ids of runs, encoded many at a time and parted by their bytes.
+
+        Runs without a space of their own are parted by line feeds, each an id by itself.
+        """
+        spaced, bare = [], []
+        for run in runs:
+            if run[-1:].isspace() or run[:1].isspace() and (run[0] != " " or run[1].isspace()):
+                self.known[run] = self.whole(run)
+            else:
+                (spaced if run[0] == " " else bare).append(run)
+        for group, gap in ((spaced, ""), (bare, "\n")):
+            for start in range(0, len(group), 1000):
+                some = group[start : start + 1000]
+                joined = gap + gap.join(some)
+                ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.kind)
+                ends = np.cumsum([len(run.encode()) + len(gap) for run in some])
+                cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, "left") + 1
+                data, at, skip = ids.tobytes(), 0, len(gap) * self.kind.itemsize
+                for run, cut in zip(some, (cuts * self.kind.itemsize).tolist()):
+                    self.known[run], at = data[at + skip : cut], cut
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The serialised ids of each text; null has none."""
         texts = pc.fill_null(texts, "")
-        wide = pc.match_substring_regex(texts, _WIDE_GAP).to_pylist()
+        wide = pc.match_substring_regex(texts, self.unsafe).to_pylist()
         pieces = pc.split_pattern(texts, " ")
         coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
+        words = pc.binary_join_element_wise("", coded.dictionary, " ").to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > KNOWN_RUNS:
             self.known = {}
-        self._learn([word for word in words if word and word not in self.known and not re.search(r"\s", word)])
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.whole(" " + word)
+        new = {
+            word: (word,) if word[1:].isalpha() else _RUNS.findall(word) for word in words if word not in self.known
+        }
+        self._learn({run for own in new.values() for run in own if run not in self.known})
+        for word, own in new.items():
+            if len(own) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, own))
         ids = list(map(self.known.__getitem__, words))
+        table = np.frombuffer(b"".join(ids), self.kind)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
         places = coded.indices.to_numpy()
-        ends = np.cumsum(pc.list_value_length(pieces).to_numpy()).tolist()
-        start = 0
-        for i, end in enumerate(ends):
+        ends = np.cumsum(pc.list_value_length(pieces).to_numpy())
+        firsts = np.append(0, ends)[: len(ends)]
+        # Copy the ids of all words at once, but for the first of each text, which has no space before it.
+        counts = sizes[places]
+        counts[firsts] = 0
+        upto = np.cumsum(counts)
+        shift = ((np.cumsum(sizes) - sizes)[places] - (upto - counts)).astype(np.int32)
+        copied = table[np.arange(upto[-1] if len(upto) else 0, dtype=np.int32) + np.repeat(shift, counts)]
+        for i, (first, start, end) in enumerate(zip(places[firsts].tolist(), upto[firsts].tolist(), upto[ends - 1].tolist())):
             if wide[i]:
                 yield self.whole(texts[i].as_py())
             else:
-                first = words[places[start]]
-                yield (self.whole(first) if first else b"") + b"".join(
-                    map(ids.__getitem__, places[start + 1 : end].tolist())
-                )
-            start = end
+                yield self.whole(words[first][1:]) + copied[start:end].tobytes()
 
 
 def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
