@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import carry, column
 from pitwall.llm.text import utf8_arrays
 
 UNDETERMINED = "und"
@@ -209,5 +210,5 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
             )
 
-    given = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.withColumn("_best", best(F.col(f"`{text_col}`"))).select(*[f"`{c}`" for c in given], "_best.*")
+    carried, given = carry(docs, ("lang_pred", "score"))
+    return docs.select(*carried, best(column(text_col)).alias("best")).select(*given, "best.*")

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import carry, column
 from pitwall.llm.text import utf8_arrays, word_pieces
 
 SHORTEST_RUN = 4  # words of a run that may join a chain
@@ -269,5 +270,5 @@ def scan_licences(docs: DataFrame, automaton: LicenceAutomaton | None = None, te
                 [pa.array(list(own), kind) for own, kind in zip(columns, kinds)], list(FIELDS)
             )
 
-    given = [f"`{c}`" for c in docs.columns if c not in FIELDS]
-    return docs.withColumn("_found", scan(F.col(f"`{text_col}`"))).select(*given, "_found.*")
+    carried, given = carry(docs, FIELDS)
+    return docs.select(*carried, scan(column(text_col)).alias("found")).select(*given, "found.*")

@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import carry, column
 from pitwall.llm.text import utf8_arrays, word_pieces
 from pitwall.session import work_folder
 
@@ -291,11 +292,10 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
             )
             yield pa.StructArray.from_arrays([*numbers, rare], ["n_tokens", "n_known", "base_score", "score", "rare"])
 
-    given = [c for c in docs.columns if c != text_col and c not in RESULT]
-    kept = F.struct(*[f"`{c}`" for c in given]).alias("_given")
-    parts = docs.withColumn("_scored", scored(F.col(f"`{text_col}`"))).select(
-        F.monotonically_increasing_id().alias("_row"), kept, "_scored.*"
-    )
+    carried, given = carry(docs, (text_col, *RESULT))
+    parts = docs.select(*carried, scored(column(text_col)).alias("scored")).select(
+        "*", F.monotonically_increasing_id().alias("_row"), "scored.*"
+    ).drop("scored")
     folder = work_folder(spark, "scored")
     parts.write.parquet(folder)  # fixes the row numbers
     parts = spark.read.schema(parts.schema).parquet(folder)
@@ -308,7 +308,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     )
     log, known = F.coalesce("_log", F.lit(0.0)), F.coalesce("_known", F.lit(0))
     return parts.join(rare, "_row", "left").select(
-        "_given.*",
+        *given,
         "n_tokens",
         (F.col("n_known") + known).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),

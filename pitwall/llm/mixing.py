@@ -7,8 +7,10 @@ among the others. The shares are dealt as whole blocks by Sainte-Laguë's method
 and a source's blocks are taken from its documents in a seeded order.
 
 The totals per source are small tables; documents are never gathered by source.
-A source is cut into ``PARTS`` seeded parts, so running token counts are built
-inside a part and shifted by the totals of the parts before it.
+Documents fall into seeded parts of about :data:`PART_ROWS` each, whatever the size of
+the corpus, so running token counts are built inside a part of a source and shifted by the
+totals of the parts before it. The sources themselves are ranked together: there may be
+millions of them, not billions.
 
 Defined results for odd rows: a null text has no tokens and is never taken; null
 is a source of its own and comes last; repeated rows are documents of their own;
@@ -21,14 +23,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import carry, column
 from pitwall.session import checkpoint_root
 
-PARTS = 1024
+PART_ROWS = 100_000  # rows of one source that a part holds at most, on average
+LEAST_PARTS = 64
 RESULT = ("size", "source_size", "target", "taken")
+INPUTS = {"key": "doc_id", "source": "source", "text": "text"}
 
 
 def word_count(text_col: str = "text") -> Column:
     """Words of a text, parted by ASCII white space; null has none."""
+    text_col = text_col.replace("`", "``")
     return F.expr(f"CAST(coalesce(size(array_remove(split(`{text_col}`, '[ \\\\t-\\\\r]+'), '')), 0) AS BIGINT)")
 
 
@@ -130,13 +136,16 @@ def mix_sources(
     times. The document in which a source's last block ends is taken in part.
     """
     checkpoint_root(docs.sparkSession)
-    order = F.xxhash64(F.lit(seed), F.col(f"`{key_col}`"))
-    sized = (
-        docs.drop(*RESULT)
-        .withColumn("size", word_count(text_col))
-        .withColumn("_source", F.col(f"`{source_col}`"))
-        .withColumn("_order", order)
-        .withColumn("_part", F.pmod(order, F.lit(PARTS)))
+    n_parts = max(LEAST_PARTS, -(-docs.count() // PART_ROWS))
+    carried, given = carry(docs, RESULT)
+    # The text counts too, so that documents with one key, or none, spread over all parts.
+    order = F.xxhash64(F.lit(seed), column(key_col), column(text_col))
+    sized = docs.select(
+        *carried,
+        word_count(text_col).alias("size"),
+        column(source_col).alias("_source"),
+        order.alias("_order"),
+        F.pmod(order, F.lit(n_parts)).alias("_part"),
     )
     parts = sized.groupBy(F.col("_source").alias("source"), "_part").agg(F.sum("size").alias("_tokens")).checkpoint()
     sources = cyclic_weights(parts.groupBy("source").agg(F.sum("_tokens").alias("source_size")), cycle)
@@ -151,7 +160,7 @@ def mix_sources(
             F.col("source").alias("_name"), F.col("_part").alias("_at"), "_offset", "source_size", "target", "_asked"
         )
     )
-    in_part = Window.partitionBy("_source", "_part").orderBy("_order", f"`{key_col}`", "size").rowsBetween(
+    in_part = Window.partitionBy("_source", "_part").orderBy("_order", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     placed = sized.withColumn("_end", F.sum("size").over(in_part)).join(
@@ -161,7 +170,7 @@ def mix_sources(
     start = F.col("_offset") + F.col("_end") - F.col("size")
     in_last_pass = F.least(F.col("size"), F.col("_asked") - passes * F.col("source_size") - start)
     taken = (passes * F.col("size") + F.greatest(F.lit(0), in_last_pass)).cast("long")
-    return placed.withColumn("taken", taken).select(*[f"`{c}`" for c in docs.columns if c not in RESULT], *RESULT)
+    return placed.withColumn("taken", taken).select(*given, *RESULT)
 
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
@@ -170,7 +179,8 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     A document taken in part is rounded to whole copies. Texts without words are never taken.
     """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    mixed = mix_sources(docs, **options).withColumn("_copies", copies).filter("_copies > 0")
-    return mixed.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    ).select(*[f"`{c}`" for c in docs.columns])
+    names = {f"{name}_col": options.pop(f"{name}_col", default) for name, default in INPUTS.items()}
+    carried, given = carry(docs)
+    inputs = [column(name).alias(option) for option, name in names.items()]
+    mixed = mix_sources(docs.select(*carried, *inputs), **{option: option for option in names}, **options)
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*given)

@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import carry, column
 from pitwall.llm.text import PIECE, PLAIN_WORDS, utf8_arrays
 from pitwall.session import work_folder
 
@@ -301,7 +302,7 @@ def group_near_duplicates(
     Documents are linked when their sets of ``words``-word shingles have a Jaccard
     similarity of ``percent`` or more; ``component_id`` is the smallest key that links lead to.
     """
-    docs = docs.select(F.col(f"`{key_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    docs = docs.select(column(key_col).alias("id"), column(text_col).alias("text"))
     described = _stored(_describe(docs, words), "shingle-sets")
     alike = described.filter("set_id IS NOT NULL AND id IS NOT NULL").groupBy("set_id").agg(
         F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")
@@ -337,23 +338,29 @@ def deduplicate(
 
     Rows without a key all stay, and so do rows without words unless key and text repeat.
     """
-    key, text = F.col(f"`{key_col}`"), F.col(f"`{text_col}`")
-    repeated = docs.filter(key.isNotNull()).groupBy(key).count().filter("count > 1")
+    carried, given = carry(docs)
+    repeated = docs.select(column(key_col).alias("key")).dropna().groupBy("key").count().filter("count > 1")
     if repeated.isEmpty():
         grouped = group_near_duplicates(docs, words, percent, key_col, text_col)
-        return docs.join(grouped.filter(key != F.col("component_id")).select(key), key_col, "left_anti").select(
-            *[f"`{c}`" for c in docs.columns]
-        )
+        gone = grouped.filter(column(key_col) != F.col("component_id")).select(column(key_col).alias("key"))
+        rows = docs.select(*carried, column(key_col).alias("key"))
+        return rows.join(gone, "key", "left_anti").select(*given)
     # Keys don't tell rows apart: number the rows, and group those.
-    whole = F.struct(*[f"`{c}`" for c in docs.columns]).alias("row")
-    rows = _stored(docs.select(F.monotonically_increasing_id().alias("id"), whole), "numbered-rows")
-    texts = rows.select("id", F.col(f"row.`{text_col}`").alias("text"))
+    rows = _stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("id"),
+            F.struct(*carried).alias("row"),
+            column(key_col).alias("key"),
+            F.xxhash64(column(text_col)).alias("hash"),
+        ),
+        "numbered-rows",
+    )
+    texts = rows.select("id", F.col("row").getField(f"given_{docs.columns.index(text_col)}").alias("text"))
     grouped = group_near_duplicates(texts, words, percent, "id", "text")
-    known = rows.select("id", F.col(f"row.`{key_col}`").alias("key"), F.xxhash64(f"row.`{text_col}`").alias("text"))
     silent = F.col("n_shingles") == 0
-    group = [F.when(~silent, F.col("component_id")), F.when(silent, F.col("key")), F.when(silent, F.col("text"))]
-    stay = grouped.join(known.filter("key IS NOT NULL"), "id").groupBy(
+    group = [F.when(~silent, F.col("component_id")), F.when(silent, F.col("key")), F.when(silent, F.col("hash"))]
+    stay = grouped.join(rows.select("id", "key", "hash").filter("key IS NOT NULL"), "id").groupBy(
         *[c.alias(f"group_{i}") for i, c in enumerate(group)]
     ).agg(F.min(F.struct("key", "id")).alias("first")).select("first.id")
-    without_key = known.filter("key IS NULL").select("id")
-    return rows.join(stay.unionByName(without_key), "id", "left_semi").select("row.*")
+    without_key = rows.filter("key IS NULL").select("id")
+    return rows.join(stay.unionByName(without_key), "id", "left_semi").select("row.*").select(*given)

@@ -15,6 +15,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitwall.llm.columns import carry, column
 
 SPACE = r"[ \\t-\\r]"
 WORD_CHARACTER = r"[^ \\t-\\r]"
@@ -83,11 +86,11 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     twice or more in the text. Windows are compared by a 64-bit hash and sorted
     with their positions, so the work grows with n log n of the text's length.
     """
-    given = [f"`{c}`" for c in docs.columns if c not in MEASURES]
+    carried, given = carry(docs, MEASURES)
     stop = ", ".join(f"'{w}'" for w in STOP_WORDS)
-    text = f"coalesce(`{text_col}`, '')"
-    words = docs.selectExpr(
-        "struct(*) AS _row",
+    text = "coalesce(_text, '')"
+    words = docs.select(F.struct(*carried).alias("_row"), column(text_col).alias("_text")).selectExpr(
+        "_row",
         f"array_remove(split({text}, '{SPACE}+'), '') AS _words",
         f"filter(split({text}, '\\n'), x -> x RLIKE '{WORD_CHARACTER}') AS _lines",
         f"length(regexp_replace({text}, '[^{SYMBOLS}]+', '')) AS _symbols",
@@ -117,7 +120,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         # below, the filter would hold a copy of every earlier column for each of its uses.
         "size(array_distinct(flatten(transform(_starts, p -> array(p, p + 1, p + 2))))) + CAST(rand() AS BIGINT) AS n_repeat_words",
     )
-    return counted.selectExpr(*[f"_row.{c}" for c in given], *MEASURES)
+    return counted.select("_row.*", *MEASURES).select(*given, *MEASURES)
 
 
 def judge(

@@ -1,8 +1,9 @@
 """Shuffle a corpus into shards with two passes and bounded memory.
 
 The first pass scatters records by seeded hashes: a record's key chooses its
-shard, the hash of the whole record one of the shard's buckets, and buckets are
-many enough to fit in a worker's memory. The second pass puts each bucket in a random
+shard, the hash of the whole record one of the shard's buckets. Each shard has as
+many buckets as its bytes need to fit in a worker's memory one by one, and a row that is
+repeated so often that its copies would fill a bucket is numbered, so they spread over all. The second pass puts each bucket in a random
 order with a Fisher-Yates shuffle and writes it. Reading a shard bucket by bucket
 is then a uniform random order of its records.
 
@@ -10,7 +11,7 @@ The shard is the one with the highest hash of (key, shard), so it depends only o
 the key and the number of shards, and one more shard takes records only into itself.
 
 Defined results for odd rows: a null text has no bytes; records with a null key
-share a shard; repeated rows are kept, each in a slot of its own; an empty table
+share a shard, which then has more buckets; repeated rows are kept, each in a slot of its own; an empty table
 gives an empty result; extra columns pass through, and columns named like a result
 column are replaced.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.llm.columns import carry, column
 from pitwall.session import work_folder
 
 BUCKET_BYTES = 32 << 20
@@ -39,6 +41,18 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     return F.array_max(draws)["shard"]
 
 
+def _spread_repeated(sized: DataFrame, heavy: DataFrame) -> DataFrame:
+    """``sized`` with a hash of its own for each copy of the rows whose hashes are in ``heavy``.
+
+    Such rows are counted and made again from one copy each, so no task gathers them.
+    """
+    copies = sized.join(heavy, "_hash", "left_semi").groupBy(*sized.columns).agg(F.count("*").alias("copies"))
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).withColumn(
+        "_hash", F.xxhash64("_hash", "copy")
+    )
+    return sized.join(heavy, "_hash", "left_anti").unionByName(numbered.select(*sized.columns))
+
+
 def write_shards(
     docs: DataFrame,
     shards: int,
@@ -56,15 +70,24 @@ def write_shards(
     """
     spark = docs.sparkSession
     folder = folder or work_folder(spark, "shards")
-    given = docs.drop(*RESULT)
-    sized = given.withColumn("size", (F.coalesce(F.octet_length(f"`{text_col}`"), F.lit(0)) + 1).cast("long"))
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_bytes)))
-    scattered = (
-        sized.withColumn("shard", shard_of(F.col(f"`{key_col}`"), shards, seed))
-        .withColumn("_hash", F.xxhash64(F.lit(seed), *[f"`{c}`" for c in given.columns]))
-        .withColumn("bucket", F.pmod("_hash", F.lit(buckets)).cast("int"))
+    carried, given = carry(docs, RESULT)
+    sized = docs.select(
+        *carried,
+        (F.coalesce(F.octet_length(column(text_col)), F.lit(0)) + 1).cast("long").alias("size"),
+        shard_of(column(key_col), shards, seed).alias("shard"),
     )
+    sized = sized.withColumn("_hash", F.xxhash64(F.lit(seed), *sized.columns[: len(given)]))
+    alike = sized.groupBy("shard", "_hash").agg(F.count("*").alias("copies"), F.sum("size").alias("bytes"))
+    measured = work_folder(spark, "row-sizes")
+    alike.write.parquet(measured)
+    alike = spark.read.schema(alike.schema).parquet(measured)
+    held = {r.shard: r.bytes for r in alike.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
+    buckets = [max(1, -(-held.get(shard, 0) // bucket_bytes)) for shard in range(shards)]
+    heavy = alike.filter((F.col("copies") > 1) & (F.col("bytes") >= bucket_bytes // 2)).select("_hash")
+    if not heavy.isEmpty():
+        sized = _spread_repeated(sized, heavy)
+    own_buckets = F.element_at(F.array(*map(F.lit, buckets)), F.col("shard") + 1)
+    scattered = sized.withColumn("bucket", F.pmod("_hash", own_buckets).cast("int"))
 
     def shuffle(bucket: pa.Table) -> pa.Table:
         # Rows arrive as tasks finish; starting from the order of their hashes makes reruns agree.
@@ -77,16 +100,19 @@ def write_shards(
 
     schema = T.StructType([*scattered.drop("_hash").schema.fields, T.StructField("place", T.LongType())])
     shuffled = scattered.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
-    shuffled.sortWithinPartitions("shard", "bucket", "place").write.partitionBy("shard").parquet(folder)
+    ordered = shuffled.sortWithinPartitions("shard", "bucket", "place")
+    ordered.select(*given, "size", "bucket", "place", "shard").write.partitionBy("shard").parquet(folder)
+    fields = [T.StructField(name, docs.schema[name].dataType) for name in docs.columns if name.lower() not in RESULT]
     written = spark.read.schema(
-        T.StructType([*[f for f in schema if f.name != "shard"], schema["shard"]])
+        T.StructType([*fields, *[schema[name] for name in ("size", "bucket", "place", "shard")]])
     ).parquet(folder)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").count().select(
-        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
+        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
     )
-    if shards * buckets <= BROADCAST_BUCKETS:  # else Spark shuffles both sides
+    if sum(buckets) <= BROADCAST_BUCKETS:  # else Spark shuffles both sides
         starts = F.broadcast(starts)
-    return written.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("_start") + F.col("place")).select(
-        *[f"`{c}`" for c in given.columns], *RESULT
+    placed = written.select(*carry(written, RESULT)[0], "size", "shard", "bucket", "place").join(
+        starts, ["shard", "bucket"]
     )
+    return placed.withColumn("slot", F.col("start") + F.col("place")).select(*given, *RESULT)

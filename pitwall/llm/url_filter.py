@@ -20,12 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import carry, column
 from pitwall.session import work_folder
 
 # Entries that one broadcast trie may hold (a few hundred MB in each worker).
 MAX_ENTRIES = 2_000_000
 
-RESULT = "host string, path string, rule string, verdict string"
+FIELDS = ("host", "path", "rule", "verdict")
+RESULT = ", ".join(f"{name} string" for name in FIELDS)
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _HOST_END = re.compile(r"[/?#]")
@@ -116,20 +118,20 @@ def filter_urls(
                 host, path = split_url(url)
                 rule, verdict = trie.find(host, path)
                 rows.append((host, path, rule, verdict or default))
-            yield pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"])
+            yield pd.DataFrame(rows, columns=list(FIELDS))
 
-    judged = df.withColumn("_judged", look_up(F.col(f"`{url_col}`")))
-    kept = [f"`{c}`" for c in df.columns if c not in ("host", "path", "rule", "verdict")]
-    return judged.select(*kept, "_judged.*")
+    carried, given = carry(df, FIELDS)
+    return df.select(*carried, look_up(column(url_col)).alias("judged")).select(*given, "judged.*")
 
 
 def _filter_in_parts(df: DataFrame, allow: list[str], block: list[str], default: str, url_col: str) -> DataFrame:
     """:func:`filter_urls` for lists of any length; the best entry so far is stored after each part."""
     spark = df.sparkSession
     best = "struct<length: int, host_length: int, blocks: boolean, rule: string, verdict: string>"
+    carried, given = carry(df, FIELDS)
     rows = df.select(
-        F.struct(*[f"`{c}`" for c in df.columns]).alias("row"),
-        F.col(f"`{url_col}`").alias("url"),
+        F.struct(*carried).alias("row"),
+        column(url_col).alias("url"),
         F.lit(None).cast(best).alias("best"),
     )
     listed = [([entry], []) for entry in allow] + [([], [entry]) for entry in block]
@@ -144,6 +146,5 @@ def _filter_in_parts(df: DataFrame, allow: list[str], block: list[str], default:
         folder = work_folder(spark, "judged-urls")
         judged.write.parquet(folder)
         rows = spark.read.schema(judged.schema).parquet(folder)
-    kept = [F.col(f"row.`{c}`") for c in df.columns if c not in ("host", "path", "rule", "verdict")]
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    return rows.select(*kept, "host", "path", "best.rule", verdict)
+    return rows.select("row.*", "host", "path", "best.rule", verdict).select(*given, *FIELDS)

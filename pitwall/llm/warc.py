@@ -8,7 +8,9 @@ digest. Payloads that repeat are stored once; later captures become ``revisit``
 records that refer to the first.
 
 Archives are handled as ``binaryFile`` rows, so any store that Spark reads will do,
-and written by Spark's text writer, which leaves bytes as they are.
+and written by Spark's text writer, which leaves bytes as they are. Each written file is
+closed once it holds ``file_bytes``, so reading one back takes that much memory and no more
+than one record beyond it.
 
 Defined results for odd input: an archive that is null or empty has no records; a record
 cut off by the end of its archive is kept and marked as truncated; a line that is
@@ -37,7 +39,8 @@ ARC_FIELDS = {
     b"2": ("url", "ip", "date", "content_type", "status", "checksum", "location", "offset", "filename", "length"),
 }
 
-RECORDS_PER_FILE = 2000
+FILE_BYTES = 16 << 20
+RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "application/http; msgtype=response"
 
@@ -176,7 +179,33 @@ def _line(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
 
-def convert(archives: DataFrame, folder: str | None = None, first_by: str = "date", revisit_bytes: int = 100) -> str:
+def _write_files(records: DataFrame, folder: str, file_bytes: int) -> None:
+    """Write the only column of ``records`` as files of about ``file_bytes``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[bytes] = []
+        size = 0
+        for batch in batches:
+            for record in batch.column(0):
+                if held and size + len(record.as_buffer()) > file_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([RECORD_END.join(held)])], ["value"])
+                    held, size = [], 0
+                held.append(record.as_py())
+                size += len(held[-1]) + len(RECORD_END)
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([RECORD_END.join(held)])], ["value"])
+
+    files = records.mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
+    files.write.option("lineSep", RECORD_END.decode()).option("maxRecordsPerFile", 1).text(folder)
+
+
+def convert(
+    archives: DataFrame,
+    folder: str | None = None,
+    first_by: str = "date",
+    revisit_bytes: int = 100,
+    file_bytes: int = FILE_BYTES,
+) -> str:
     """Write the records of ARC ``archives`` as WARC files and return their folder.
 
     Among records with equal payloads of at least ``revisit_bytes`` bytes, the one that
@@ -232,6 +261,5 @@ def convert(archives: DataFrame, folder: str | None = None, first_by: str = "dat
         _line("Content-Length", F.length(block).cast("string")),
         F.lit("\r\n"),
     )
-    written = records.select(F.concat(header.cast("binary"), block).cast("string").alias("value"))
-    written.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    _write_files(records.select(F.concat(header.cast("binary"), block).alias("record")), folder, file_bytes)
     return folder

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from pitwall.llm.mixing import apportion, fill_targets, mix_sources
+from pitwall.llm.mixing import apportion, fill_targets, mix_sources, repeat_documents
 
 
 def _reshare(sizes, weights, epochs):
@@ -68,3 +68,14 @@ def test_mix_properties_and_odd_rows(spark):
     assert sorted((r.doc_id, r.taken) for r in got) == sorted((r.doc_id, r.taken) for r in again)
     assert mix_sources(docs.limit(0)).count() == 0
     assert [r.taken for r in mix_sources(docs.filter("text is null")).collect()] == [0]
+
+
+def test_repeats_follow_the_mix(spark):
+    docs = spark.createDataFrame([(i, "one two", "ab"[i % 10 == 0], "kept") for i in range(200)], "doc_id long, text string, source string, taken string")
+    taken = {r.doc_id: r.taken // r.size for r in mix_sources(docs).collect()}
+    got = repeat_documents(docs).collect()
+    assert {r.taken for r in got} == {"kept"} and got[0].asDict().keys() == {"doc_id", "text", "source", "taken"}
+    copies = defaultdict(int)
+    for r in got:
+        copies[r.doc_id] += 1
+    assert all(abs(copies[i] - taken[i]) <= 1 for i in taken) and max(copies.values()) == 3

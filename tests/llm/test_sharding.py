@@ -41,3 +41,18 @@ def test_one_more_shard_only_takes(spark):
 
 def test_empty_table(spark):
     assert write_shards(_docs(spark).limit(0), 4).count() == 0
+
+
+def test_buckets_stay_small_whatever_repeats(spark):
+    """Half the rows have no key, and one row is repeated until it outweighs all others."""
+    rows = [(i if i % 2 else None, f"{i} " + "x" * 40) for i in range(2000)] + [(7, "again " * 10)] * 3000
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = write_shards(docs, 4, bucket_bytes=10_000).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(rows)
+    held = Counter()
+    for r in got:
+        held[r.shard, r.bucket] += r.size
+    assert max(held.values()) < 16_000
+    for shard in {r.shard for r in got}:
+        slots = sorted(r.slot for r in got if r.shard == shard)
+        assert slots == list(range(len(slots)))

@@ -75,3 +75,11 @@ def test_round_trip_and_revisits(spark):
 def test_no_archives(spark):
     empty = spark.createDataFrame([], "path string, content binary")
     assert read_warc(spark, convert(empty)).count() == 0
+
+
+def test_files_are_cut_by_bytes(spark, scratch):
+    pages = [(b"http://e/%d" % i, b"19961031123456", HEAD + b"%d " % i + b"x" * size) for i, size in enumerate([20_000] * 30 + [300_000] + [10] * 50)]
+    folder = convert(spark.createDataFrame([("a", _v1(pages))], "path string, content binary"), f"{scratch}/warc", file_bytes=100_000)
+    sizes = sorted(r.length for r in spark.read.format("binaryFile").load(folder).select("length").collect())
+    assert len(sizes) > 6 and sizes[-2] <= 101_000 and sizes[-1] < 302_000
+    assert read_warc(spark, folder).count() == len(pages)
