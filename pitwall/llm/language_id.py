@@ -1,12 +1,16 @@
 """Language identification by prediction by partial matching.
 
-For every language a tree of byte contexts, two bytes deep, holds how often each
-byte followed. A byte that was seen after the longest context is coded with its
+For every language a tree of byte contexts, up to :data:`ORDER` bytes deep, holds how
+often each byte followed. A byte that was seen after the longest known context is coded with its
 frequency there; otherwise an escape leads to the next shorter context, in which the
 bytes already ruled out are left out of the count. The statistics are frozen after training, so
 the code length of a text is a plain sum, and the language that codes it in the
 fewest bits wins.
 
+The order varies: a context is a node of the tree only if it makes up a large enough share
+of its language, which bounds the tree however much text is learned from. All nodes together
+grow with the number of languages, of which there may be some hundreds.
+
 Bytes are folded to symbols first: letters lose their case, digits are one
 symbol, and so are spaces and punctuation marks.
 
@@ -19,19 +23,23 @@ through, and columns named like a result column are replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.columns import carry, column
 from pitwall.llm.text import utf8_arrays
+from pitwall.session import work_folder
 
 UNDETERMINED = "und"
-CHUNK = 1 << 20  # bytes looked at together
-LANGUAGES_AT_ONCE = 16  # count arrays that a training task keeps in memory
+ORDER = 4
+CHUNK = 1 << 18  # bytes looked at together
+COUNTED = 1 << 22  # bytes that a training task counts together
+NODES = 1 << 15  # contexts of one length, over all languages
 
 SPACE, DIGIT, MARK, LETTER, HIGH = 0, 1, 2, 3, 29
 SYMBOLS = HIGH + 128
@@ -51,137 +59,179 @@ FOLD = _fold()
 
 
 def grams(text: np.ndarray) -> Iterator[np.ndarray]:
-    """Every byte with the two before it, as one number, in chunks; spaces stand before the text."""
+    """Every byte with the :data:`ORDER` before it, as one number, in chunks; spaces stand before the text."""
     for start in range(0, len(text), CHUNK):
-        symbols = FOLD[text[max(0, start - 2) : start + CHUNK]]
+        symbols = FOLD[text[max(0, start - ORDER) : start + CHUNK]].astype(np.int64)
         if start == 0:
-            symbols = np.concatenate([np.zeros(2, np.int32), symbols])
-        yield (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-
-
-def _log2(x: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(x, 1e-300))
+            symbols = np.concatenate([np.full(ORDER, SPACE), symbols])
+        gram = symbols[: len(symbols) - ORDER]
+        for place in range(1, ORDER + 1):
+            gram = gram * SYMBOLS + symbols[place : len(symbols) - ORDER + place]
+        yield gram
 
 
 @dataclass
-class Model:
-    """Code lengths in bits, one column for each language.
+class Level:
+    """Code lengths in bits after contexts of one length, one column for each language.
 
-    ``rows`` leads from a gram to its line in ``seen``, or to 0 where no language has
-    it; ``escape`` is the way from a two-byte context to the shorter one, whose
-    code lengths are ``short``.
+    ``known`` has every gram that some language saw there. ``escape`` is the way from a
+    context to the next shorter one; its last line, for contexts that none has, costs nothing.
     """
 
-    languages: list[str]
     known: np.ndarray
-    seen: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
     escape: np.ndarray
-    short: np.ndarray
-
-    def __post_init__(self) -> None:
-        self.rows = None
+    rows: tuple[pd.Index, pd.Index] | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"rows": None}  # large and mostly empty: made where it is used
+        return self.__dict__ | {"rows": None}  # made where it is used
+
+    def find(self, gram: np.ndarray) -> np.ndarray:
+        """The line of each gram in ``bits``, or -1."""
+        self.rows = self.rows or (pd.Index(self.known), pd.Index(self.contexts))
+        return self.rows[0].get_indexer(gram)
+
+    def leave(self, gram: np.ndarray) -> np.ndarray:
+        """What it costs to escape from the context of each gram."""
+        return self.escape[self.rows[1].get_indexer(gram // SYMBOLS)]
+
+
+@dataclass
+class Model:
+    """The languages, the code length of each symbol without context, and a level for each longer context."""
+
+    languages: list[str]
+    alone: np.ndarray
+    levels: list[Level] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
-        """From the grams and their counts of each language."""
-        languages = sorted(counts)
-        known = np.unique(np.concatenate([counts[x][0] for x in languages])) if languages else np.empty(0, np.int64)
-        seen = np.zeros((len(known) + 1, len(languages)))
-        escape = np.zeros((SYMBOLS**2, len(languages)))
-        short = np.zeros((SYMBOLS**2, len(languages)))
+    def fit(cls, counts: pd.DataFrame) -> Model:
+        """From rows of (lang, depth, gram, n): how often each gram of ``depth`` + 1 symbols was seen."""
+        languages = sorted(counts["lang"].unique())
+        seen = {key: (own["gram"].to_numpy(), own["n"].to_numpy()) for key, own in counts.groupby(["lang", "depth"])}
+        alone = np.zeros((SYMBOLS, len(languages)))
         for k, language in enumerate(languages):
-            gram, n = counts[language]
-            context, tail = gram // SYMBOLS, gram % SYMBOLS**2
-            zero = np.bincount(gram % SYMBOLS, n, SYMBOLS)
-            kinds = np.count_nonzero(zero)
-            p0 = np.where(
-                zero > 0, zero, kinds / max(1, SYMBOLS - kinds)
-            ) / (zero.sum() + (kinds if kinds < SYMBOLS else 0))
-            one = np.bincount(tail, n, SYMBOLS**2).reshape(SYMBOLS, SYMBOLS)
-            total, kinds = one.sum(1, keepdims=True), np.count_nonzero(one, axis=1)[:, None]
-            left = 1 - ((one > 0) * p0).sum(1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                p1 = np.where(
-                    total == 0,
-                    p0,
-                    np.where(one > 0, one / (total + kinds), kinds / (total + kinds) * p0 / np.maximum(left, 1e-12)),
-                ).ravel()
-            short[:, k] = -_log2(p1)
-            total, kinds = np.bincount(context, n, SYMBOLS**2), np.bincount(context, minlength=SYMBOLS**2)
-            left = np.maximum(1 - np.bincount(context, p1[tail], SYMBOLS**2), 1e-12)
-            met = total > 0
-            escape[met, k] = -_log2(kinds[met] / (total[met] + kinds[met]) / left[met])
-            lines = known // SYMBOLS
-            seen[1:, k] = escape[lines, k] + short[known % SYMBOLS**2, k]
-            seen[1 + np.searchsorted(known, gram), k] = -_log2(n / (total[context] + kinds[context]))
-        return cls(languages, known, seen, escape, short)
-
-    def bits(self, text: np.ndarray) -> np.ndarray:
-        """Code length of the whole text in each language."""
-        if self.rows is None:
-            self.rows = np.zeros(SYMBOLS**3, np.int32)
-            self.rows[self.known] = np.arange(1, len(self.known) + 1)
-        total = np.zeros(len(self.languages))
-        for gram in grams(text):
-            row = self.rows[gram]
-            total += np.bincount(
-                row, minlength=len(self.seen)
-            ) @ self.seen if len(gram) > 4 * len(self.seen) else self.seen[row].sum(0)
-            new = gram[row == 0]
-            if len(new):
-                total += (self.escape[new // SYMBOLS] + self.short[new % SYMBOLS**2]).sum(0)
+            gram, n = seen[language, 0]
+            kinds = len(gram)
+            alone[:, k] = kinds / max(1, SYMBOLS - kinds)
+            alone[gram, k] = n
+            alone[:, k] /= n.sum() + (kinds if kinds < SYMBOLS else 0)
+        model = cls(languages, -np.log2(alone))
+        for depth in range(1, ORDER + 1):
+            own = [seen.get((language, depth), (np.empty(0, np.int64),) * 2) for language in languages]
+            known = np.unique(np.concatenate([gram for gram, _ in own])) if own else np.empty(0, np.int64)
+            contexts, place = np.unique(known // SYMBOLS, return_inverse=True)
+            shorter = model.codes(known, depth - 1)
+            bits, escape = shorter.copy(), np.zeros((len(contexts) + 1, len(languages)))
+            for k, (gram, n) in enumerate(own):
+                row = np.searchsorted(known, gram)
+                total, kinds, ruled_out = (
+                    np.bincount(place[row], x, len(contexts)) for x in (n, np.ones(len(n)), np.exp2(-shorter[row, k]))
+                )
+                met = np.flatnonzero(total)
+                left = np.maximum(1 - ruled_out[met], 1e-12)
+                escape[met, k] = -np.log2(kinds[met] / (total[met] + kinds[met]) / left)
+                bits[:, k] += escape[place, k]
+                bits[row, k] = -np.log2(n / (total + kinds)[place[row]])
+            model.levels.append(Level(known, bits, contexts, escape))
+        return model
+
+    def codes(self, gram: np.ndarray, depth: int) -> np.ndarray:
+        """Code length of each gram's last symbol after the ``depth`` symbols before it, in each language."""
+        gram = gram % SYMBOLS ** (depth + 1)
+        if depth == 0:
+            return self.alone[gram]
+        level = self.levels[depth - 1]
+        row = level.find(gram)
+        new = np.flatnonzero(row < 0)
+        if len(new) == len(gram):
+            return level.leave(gram) + self.codes(gram, depth - 1)
+        found = level.bits[row]
+        if len(new):
+            found[new] = level.leave(gram[new]) + self.codes(gram[new], depth - 1)
+        return found
+
+    def bits(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Code length of each whole text (row) in each language; short texts are looked up together."""
+        total = np.zeros((len(texts), len(self.languages)))
+        waiting: list[np.ndarray] = []
+        owners: list[int] = []
+
+        def add() -> None:
+            starts = np.cumsum([0, *map(len, waiting[:-1])])
+            np.add.at(total, owners, np.add.reduceat(self.codes(np.concatenate(waiting), ORDER), starts))
+            waiting.clear()
+            owners.clear()
+
+        held = 0
+        for owner, text in enumerate(texts):
+            for gram in grams(text):
+                waiting.append(gram)
+                owners.append(owner)
+                held += len(gram)
+                if held >= CHUNK:
+                    add()
+                    held = 0
+        if waiting:
+            add()
         return total
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Count the byte contexts of all labelled texts and freeze them.
 
-    Tasks count whole texts; what reaches the driver is one row for each language and
-    distinct three-byte string, whose number is bounded by the alphabet.
+    Tasks count whole texts and Spark adds the counts up. Contexts of each length that make up
+    less than their language's part of one in :data:`NODES` are left out before the rest
+    travels to the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, np.ndarray] = {}
         waiting: dict[str, list[np.ndarray]] = {}
-        length: dict[str, int] = {}
-
-        def add(language: str) -> None:
-            n = np.bincount(np.concatenate(waiting.pop(language)), minlength=SYMBOLS**3)
-            held[language] = held[language] + n if language in held else n
-            length[language] = 0
+        held = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for language in list(waiting):
-                add(language)
-            for language, n in held.items():
-                gram = np.flatnonzero(n)
+            for language, found in waiting.items():
+                gram, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(gram), pa.string()), pa.array(gram), pa.array(n[gram])],
-                    ["lang", "gram", "n"],
+                    [pa.array([language] * len(gram), pa.string()), pa.array(gram), pa.array(n)], ["lang", "gram", "n"]
                 )
-            held.clear()
+            waiting.clear()
 
         for batch in batches:
             for text, language in zip(utf8_arrays(batch.column(0)), batch.column(1).to_pylist()):
                 for found in grams(text):
                     waiting.setdefault(language, []).append(found)
-                    length[language] = length.get(language, 0) + len(found)
-                    if length[language] > CHUNK:
-                        add(language)
-                if len(held.keys() | waiting.keys()) > LANGUAGES_AT_ONCE:
-                    yield from rows()
+                    held += len(found)
+                    if held >= COUNTED:
+                        yield from rows()
+                        held = 0
         yield from rows()
 
-    labelled = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).dropna()
-    counts = labelled.mapInArrow(
-        count, "lang string, gram long, n long"
-    ).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    return Model.fit(
-        {language: (own["gram"].to_numpy(), own["n"].to_numpy()) for language, own in counts.groupby("lang")}
+    spark = docs.sparkSession
+    labelled = docs.select(column(text_col).alias("text"), column(lang_col).alias("lang")).dropna()
+    counted = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n")
+    )
+    folder = work_folder(spark, "byte-contexts")
+    counted.write.parquet(folder)
+    counted = spark.read.schema(counted.schema).parquet(folder)
+    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
+    languages = totals.count()
+    depths = F.array(
+        *[
+            F.struct(F.lit(depth).alias("depth"), (F.col("gram") % SYMBOLS ** (depth + 1)).alias("gram"))
+            for depth in range(ORDER + 1)
+        ]
+    )
+    every = counted.select("lang", "n", F.explode(depths).alias("at")).groupBy("lang", "at.depth", "at.gram").agg(
+        F.sum("n").alias("n")
     )
+    context = F.floor(F.col("gram") / SYMBOLS).alias("context")
+    nodes = every.groupBy("lang", "depth", context).agg(F.sum("n").alias("seen")).join(totals, "lang")
+    nodes = nodes.filter(F.col("seen") * NODES >= F.col("total") * languages).select("lang", "depth", "context")
+    kept = every.select("*", context).join(nodes, ["lang", "depth", "context"], "left_semi")
+    return Model.fit(kept.select("lang", "depth", "gram", "n").toArrow().to_pandas())
 
 
 def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -191,21 +241,19 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
     @F.arrow_udf("lang_pred string, score double")
     def best(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        for column in texts:
-            names, scores = [], []
-            for k, text in enumerate(utf8_arrays(column)):
-                symbols = FOLD[text[:256]]
-                letters = ((symbols >= LETTER) & (symbols < HIGH)).any() or any(
-                    x.isalpha() for x in column[k].as_py() or ""
+        for batch in texts:
+            found = list(utf8_arrays(batch))
+            told = [
+                k for k, text in enumerate(found) if model.languages and (
+                    ((FOLD[text[:256]] >= LETTER) & (FOLD[text[:256]] < HIGH)).any()
+                    or any(x.isalpha() for x in batch[k].as_py() or "")
                 )
-                if not letters or not model.languages:
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                bits = model.bits(text)
+            ]
+            names, scores = [UNDETERMINED] * len(found), [0.0] * len(found)
+            for k, bits in zip(told, model.bits([found[k] for k in told])):
                 first = int(bits.argmin())
-                names.append(model.languages[first])
-                scores.append(float(1 / np.exp2(np.maximum(bits[first] - bits, -1000)).sum()))
+                names[k] = model.languages[first]
+                scores[k] = float(1 / np.exp2(np.maximum(bits[first] - bits, -1000)).sum())
             yield pa.StructArray.from_arrays(
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
             )

@@ -11,18 +11,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.language_id import FOLD, SYMBOLS, classify, train
+from pitwall.llm.language_id import FOLD, ORDER, SYMBOLS, classify, train
 
 
 class PlainCoder:
     """Escapes from longer to shorter contexts, one byte at a time."""
 
     def __init__(self, texts):
-        self.after = [defaultdict(Counter) for _ in range(3)]
+        self.after = [defaultdict(Counter) for _ in range(ORDER + 1)]
         for text in texts:
-            s = [0, 0, *FOLD[np.frombuffer(text.encode(), np.uint8)].tolist()]
-            for i in range(2, len(s)):
-                for order in range(3):
+            s = [0] * ORDER + FOLD[np.frombuffer(text.encode(), np.uint8)].tolist()
+            for i in range(ORDER, len(s)):
+                for order in range(ORDER + 1):
                     self.after[order][tuple(s[i - order : i])][s[i]] += 1
 
     def p(self, context, symbol):
@@ -40,8 +40,8 @@ class PlainCoder:
         return kinds / (total + kinds) * self.p(context[1:], symbol) / left
 
     def bits(self, text):
-        s = [0, 0, *FOLD[np.frombuffer(text.encode(), np.uint8)].tolist()]
-        return -sum(math.log2(self.p(tuple(s[i - 2 : i]), s[i])) for i in range(2, len(s)))
+        s = [0] * ORDER + FOLD[np.frombuffer(text.encode(), np.uint8)].tolist()
+        return -sum(math.log2(self.p(tuple(s[i - ORDER : i]), s[i])) for i in range(ORDER, len(s)))
 
 
 def test_code_lengths_equal_a_plain_coder(spark):
@@ -50,9 +50,10 @@ def test_code_lengths_equal_a_plain_coder(spark):
     df = spark.createDataFrame([(t, x) for x, own in texts.items() for t in own] + [("zz", None), (None, "cc")], "text string, lang string")
     model = train(df)
     assert model.languages == ["aa", "bb"]
-    for text in ["abcd", "xyz ß1 ééé", "QQQ ~~ abca", "a" * 3000]:
-        got = model.bits(np.frombuffer(text.encode(), np.uint8))
-        assert got == pytest.approx([PlainCoder(texts[x]).bits(text) for x in model.languages])
+    read = ["abcd", "xyz ß1 ééé", "", "QQQ ~~ abca", "a" * 3000]
+    got = model.bits([np.frombuffer(text.encode(), np.uint8) for text in read])
+    for text, bits in zip(read, got):
+        assert bits == pytest.approx([PlainCoder(texts[x]).bits(text) for x in model.languages])
 
 
 def test_held_out_accuracy_and_odd_rows(spark, data_dir):
