@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import nanos_to_seconds
 
 RACE = ["series", "season", "round_number"]
+SAMPLES_PER_TASK = 200_000  # which a task summarises in about 500 MB
 
 
 def lap_time_by_compound(race_laps: DataFrame) -> DataFrame:
@@ -105,17 +106,22 @@ def mart_race_laps(race_laps_with_nanos: DataFrame, stg_results: DataFrame, stg_
     )
 
 
-def lap_telemetry_summary(tagged_samples: DataFrame) -> DataFrame:
+def lap_telemetry_summary(tagged_samples: DataFrame, n_samples: int) -> DataFrame:
     """Speed, throttle, braking, gear and distance of every lap from its car samples.
 
     Repeated samples count once, and samples without a reading of speed or throttle
     not at all. Distance is the mean speed at each moment times the time to
-    the next. Samples are moved once, by lap: no lap holds more than a few hundred.
+    the next. ``n_samples`` is about how many samples there are: they are moved once, by lap,
+    to as many tasks as keep about :data:`SAMPLES_PER_TASK` each, so a task's memory stays the same
+    however many races there are.
     """
-    lap = [*RACE, "driver", "lap_number"]
+    # Windows do not accept rows dealt out by a fractional number, so laps are told apart by the whole one first.
+    race_lap = [*RACE, "driver", "whole_lap"]
+    lap = [*race_lap, "lap_number"]
     samples = tagged_samples.filter("lap_number IS NOT NULL AND NOT isnan(speed) AND NOT isnan(throttle)")
     moments = (
-        samples.repartition(*lap)
+        samples.withColumn("whole_lap", F.floor("lap_number"))
+        .repartition(max(1, -(-n_samples // SAMPLES_PER_TASK)), *race_lap)
         .distinct()
         .groupBy(*lap, "session_time")
         .agg(
@@ -140,4 +146,4 @@ def lap_telemetry_summary(tagged_samples: DataFrame) -> DataFrame:
         (F.sum("braking") / n).alias("brake_share"),
         F.max("gear").alias("top_gear"),
         F.coalesce(F.sum("metres"), F.lit(0.0)).alias("distance_m"),
-    )
+    ).drop("whole_lap")

@@ -12,7 +12,7 @@ from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from pitwall import jobs
-from pitwall.plans import pace, ratings
+from pitwall.plans import pace, ratings, stints
 from pitwall.sources import lake
 
 ARCHIVES = ["sf0.01", "odd"]
@@ -212,3 +212,18 @@ def test_speed_comparison_equals_a_walk_along_each_lap(spark, data_dir, archive)
         assert rows[0].speed is None
         assert sum(distance / 100 / r.speed * 3.6 for r in rows[1:]) == pytest.approx(trace[-1], rel=1e-6)
     assert Counter(len(r) for r in got.values()) == {101: len(got)}
+
+
+def test_more_samples_are_summarised_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stints, "SAMPLES_PER_TASK", 100)
+    names = "series string, season long, round_number long, driver string, session_time double, lap_number double"
+    values = "speed double, throttle double, brake boolean, n_gear long, drs long"
+    rows = [("f", 2024, 1, "AAA", float(n % 10), n // 10 / 2, 90.0, 50.0, True, 3, 0) for n in range(2000)]
+    tagged = spark.createDataFrame(rows, f"{names}, {values}")
+    laps = stints.lap_telemetry_summary(tagged, 2000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.lap_number for row in laps) == [n / 2 for n in range(200)]
+    assert {(row.samples, row.distance_m) for row in laps} == {(10, 225.0)}
+    of_task = Counter()
+    for row in laps:
+        of_task[row.task] += row.samples
+    assert max(of_task.values()) <= 300
