@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,15 @@ _WIDE_GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 _RUNS = regex.compile(r" ?\p{L}+|[^\p{L}]+(?:(?<=')\p{L}+)?")
 
 
+def _runs(word: str) -> Sequence[str]:
+    """The runs of a word with a space before it; most words are letters, or letters and one sign."""
+    if word[1:].isalpha():
+        return (word,)
+    if word[1:-1].isalpha():
+        return word[:-1], word[-1]
+    return _RUNS.findall(word)
+
+
 class WordTokenizer:
     """A byte-level tokenizer that encodes each distinct word of many texts once.
 
@@ -103,11 +112,9 @@ class WordTokenizer:
         pieces = pc.split_pattern(texts, " ")
         coded = pieces.flatten().dictionary_encode()
         words = pc.binary_join_element_wise("", coded.dictionary, " ").to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > KNOWN_RUNS:
-            self.known = {}
-        new = {
-            word: (word,) if word[1:].isalpha() else _RUNS.findall(word) for word in words if word not in self.known
-        }
+        if len(self.known) > KNOWN_RUNS:  # words that come again are kept, those met once make room
+            self.known = {word: self.known[word] for word in words if word in self.known}
+        new = {word: _runs(word) for word in words if word not in self.known}
         self._learn({run for own in new.values() for run in own if run not in self.known})
         for word, own in new.items():
             if len(own) > 1:

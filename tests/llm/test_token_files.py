@@ -36,6 +36,17 @@ def test_words_give_the_ids_of_whole_texts(expected):
         assert got == [ids[:-1] for ids in expected]
 
 
+def test_words_that_come_again_stay_known(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_RUNS", 4)
+    words, plain = WordTokenizer(PATH), Tokenizer.from_file(PATH)
+    learned = []
+    monkeypatch.setattr(words, "_learn", lambda runs, learn=words._learn: learn(learned.append(set(runs)) or learned[-1]))
+    for text in ("a often, once here now", "a often, then there", "a often, last"):
+        (ids,) = words.encode(pa.array([text]))
+        assert np.frombuffer(ids, words.kind).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert " often" in learned[0] and not any(" often" in runs for runs in learned[1:])
+
+
 def _ids(row):
     return np.frombuffer(row.ids, "<u4").tolist()
 
