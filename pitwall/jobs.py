lap_telemetry_summary: move car samples once instead of twice

Symptom: The query shuffled over four times as much as it read, because every car sample was moved to meet its lap and moved again to be summarised by lap.
Evidence: Over 0.07 GB, the join wrote 138 MB of samples and the step after it wrote 154 MB of the same samples, out of 320 MB in all.
Fix: Samples are dealt out by race, driver and five-minute stretch; laps join them there, each stretch of a lap is summarised in the same task, and only these summaries meet by lap.
Effect: at 1 GB of input CPU 763 -> 673 s, shuffle 3.39 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 747 -> 738 MB; at 6 GB of input CPU 2738 -> 2458 s, shuffle 20.67 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 646 -> 738 MB; with hot keys, at 1 GB of input CPU 808 -> 634 s, shuffle 3.39 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 747 -> 738 MB.

@@ -529,11 +529,11 @@ def fastest_lap_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     return laps.fastest_lap_telemetry(spans, m.archive.car_telemetry)
 
 
-def telemetry_by_lap(spark: SparkSession, folder: str) -> DataFrame:
-    """Every car sample tagged with the lap it was recorded in."""
+def telemetry_by_lap(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
+    """Every car sample tagged with the lap it was recorded in (``tasks``: see ``laps.telemetry_by_lap``)."""
     m = _models(spark, folder)
     spans = lake.stored(laps.lap_spans(m.race_laps_with_nanos), work_folder(spark, "lap-spans"))
-    return laps.telemetry_by_lap(spans, m.archive.car_telemetry)
+    return laps.telemetry_by_lap(spans, m.archive.car_telemetry, tasks)
 
 
 # Race analysis.
@@ -564,7 +564,8 @@ def mart_race_laps(spark: SparkSession, folder: str) -> DataFrame:
 def lap_telemetry_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Speed, throttle, braking, gear and distance of every lap."""
     n_samples = Archive(spark, folder).car_telemetry.count()
-    return stints.lap_telemetry_summary(telemetry_by_lap(spark, folder), n_samples)
+    tagged = telemetry_by_lap(spark, folder, stints.summary_tasks(n_samples))
+    return stints.lap_telemetry_summary(tagged, n_samples)
 
 
 def standings_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,8 @@ def points_in_intervals(
     length: str,
     how: str = "inner",
     bucket: int = DEFAULT_BUCKET,
+    bucket_name: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join each point to every interval with ``start <= t < start + length``.
 
@@ -40,6 +42,10 @@ def points_in_intervals(
     Intervals read from a stored table have a known size: Spark broadcasts them
     while they are small, so the points are joined where they are read, and
     shuffles both sides on the keys and the bucket when they are not.
+
+    ``bucket_name`` keeps each point's bucket as a column. With ``tasks`` the points are dealt
+    out by keys and bucket before the join, whatever the size of the intervals, so later steps
+    grouped by these columns find them together. Spark may use more tasks if it shuffles the intervals too.
     """
     spans = intervals.filter(F.col(length).isNotNull() & (F.col(length) > 0)).withColumn(
         "__bucket",
@@ -51,9 +57,13 @@ def points_in_intervals(
         ),
     )
     pts = points.withColumn("__point_bucket", F.floor(F.col(point_time) / bucket).cast("bigint"))
+    if tasks:
+        pts = pts.repartition(tasks, *[p for p, _ in keys], "__point_bucket")
     cond = [pts[p] == spans[i] for p, i in keys]
     cond.append(pts["__point_bucket"] == spans["__bucket"])
     cond.append(pts[point_time] >= spans[start])
     cond.append(pts[point_time] < spans[start] + spans[length])
     joined = pts.join(spans, cond, how)
+    if bucket_name:
+        joined = joined.withColumnRenamed("__point_bucket", bucket_name)
     return joined.drop("__point_bucket", "__bucket")

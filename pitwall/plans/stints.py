@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nanos_to_seconds
+from pitwall.plans.laps import STRETCH_SECONDS
 
 RACE = ["series", "season", "round_number"]
 SAMPLES_PER_TASK = 200_000  # which a task summarises in about 500 MB
@@ -106,24 +107,42 @@ def mart_race_laps(race_laps_with_nanos: DataFrame, stg_results: DataFrame, stg_
     )
 
 
+def summary_tasks(n_samples: int) -> int:
+    """Tasks that keep about :data:`SAMPLES_PER_TASK` of ``n_samples`` car samples each."""
+    return max(1, -(-n_samples // SAMPLES_PER_TASK))
+
+
 def lap_telemetry_summary(tagged_samples: DataFrame, n_samples: int) -> DataFrame:
     """Speed, throttle, braking, gear and distance of every lap from its car samples.
 
     Repeated samples count once, and samples without a reading of speed or throttle
     not at all. Distance is the mean speed at each moment times the time to
-    the next. ``n_samples`` is about how many samples there are: they are moved once, by lap,
-    to as many tasks as keep about :data:`SAMPLES_PER_TASK` each, so a task's memory stays the same
-    however many races there are.
+    the next.
+
+    Each stretch of a lap is summarised where its samples lie, and only these summaries meet
+    by lap. So samples that come dealt out by ``stretch`` (``telemetry_by_lap``) do not move again;
+    others are dealt out first. ``n_samples`` is about how many there are: it sets the number of
+    tasks (``summary_tasks``), so a task's memory stays the same however many races there are.
     """
+    tasks = summary_tasks(n_samples)
     # Windows do not accept rows dealt out by a fractional number, so laps are told apart by the whole one first.
     race_lap = [*RACE, "driver", "whole_lap"]
     lap = [*race_lap, "lap_number"]
-    samples = tagged_samples.filter("lap_number IS NOT NULL AND NOT isnan(speed) AND NOT isnan(throttle)")
-    moments = (
-        samples.withColumn("whole_lap", F.floor("lap_number"))
-        .repartition(max(1, -(-n_samples // SAMPLES_PER_TASK)), *race_lap)
-        .distinct()
-        .groupBy(*lap, "session_time")
+    samples = tagged_samples.filter("lap_number IS NOT NULL AND NOT isnan(speed) AND NOT isnan(throttle)").withColumn(
+        "whole_lap", F.floor("lap_number")
+    )
+    if "stretch" not in samples.columns:
+        stretch = F.floor(F.col("session_time") / STRETCH_SECONDS)
+        samples = samples.withColumn("stretch", stretch).repartition(tasks, *race_lap, "stretch")
+    in_order = Window.partitionBy(*lap, "stretch").orderBy("session_time")
+    same_moment = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    pace = F.sum("speed").over(same_moment) / F.count("*").over(same_moment) / 3.6
+    # Between samples of one moment no time passes, so each moment's pace counts once.
+    seconds = F.lead("session_time").over(in_order) - F.col("session_time")
+    stretches = (
+        samples.distinct()
+        .withColumns({"pace": pace, "seconds": seconds})
+        .groupBy(*lap, "stretch")
         .agg(
             F.count("*").alias("n"),
             F.max("speed").alias("top"),
@@ -132,12 +151,16 @@ def lap_telemetry_summary(tagged_samples: DataFrame, n_samples: int) -> DataFram
             F.sum("throttle").alias("throttle"),
             F.count_if("brake").alias("braking"),
             F.max("n_gear").alias("gear"),
+            F.sum(F.col("pace") * F.col("seconds")).alias("metres"),
+            F.min("session_time").alias("first_moment"),
+            F.max("session_time").alias("last_moment"),
+            F.max_by("pace", "session_time").alias("last_pace"),
         )
     )
-    seconds = F.lead("session_time").over(Window.partitionBy(*lap).orderBy("session_time")) - F.col("session_time")
-    metres = moments.withColumn("metres", F.col("speed") / F.col("n") / 3.6 * seconds)
+    next_stretch = F.lead("first_moment").over(Window.partitionBy(*lap).orderBy("stretch"))
+    crossing = F.col("last_pace") * (next_stretch - F.col("last_moment"))
     n = F.sum("n")
-    return metres.groupBy(*lap).agg(
+    return stretches.repartition(tasks, *race_lap).withColumn("crossing", crossing).groupBy(*lap).agg(
         n.alias("samples"),
         F.max("top").alias("top_speed"),
         F.min("lowest").alias("lowest_speed"),
@@ -145,5 +168,5 @@ def lap_telemetry_summary(tagged_samples: DataFrame, n_samples: int) -> DataFram
         (F.sum("throttle") / n).alias("mean_throttle"),
         (F.sum("braking") / n).alias("brake_share"),
         F.max("gear").alias("top_gear"),
-        F.coalesce(F.sum("metres"), F.lit(0.0)).alias("distance_m"),
+        (F.coalesce(F.sum("metres"), F.lit(0.0)) + F.coalesce(F.sum("crossing"), F.lit(0.0))).alias("distance_m"),
     ).drop("whole_lap")

@@ -227,3 +227,29 @@ def test_more_samples_are_summarised_by_more_tasks(spark, monkeypatch):
     for row in laps:
         of_task[row.task] += row.samples
     assert max(of_task.values()) <= 300
+
+
+def test_samples_stay_where_they_met_their_laps(spark, data_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = jobs.lap_telemetry_summary(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    after_join = plan[: plan.index("SortMergeJoin")].splitlines()
+    moved = [below for line, below in itertools.pairwise(after_join) if "Exchange" in line]
+    assert len(moved) == 1 and "HashAggregate" in moved[0]  # summaries, not samples
+
+
+def test_a_lap_is_summarised_whole_when_it_lies_in_several_stretches(spark):
+    names = "series string, season long, round_number long, driver string, session_time double, lap_number double"
+    values = "speed double, throttle double, brake boolean, n_gear long, drs long"
+    lap = ("f", 2024, 1, None)
+    readings = [(280.0, 36.0), (299.0, 72.0), (299.0, 144.0), (301.0, 36.0), (301.0, None), (650.0, 360.0), (651.0, 0.0)]
+    rows = [(*lap, at, 7.0, speed, 50.0, at < 300, None, 0) for at, speed in readings]
+    tagged = spark.createDataFrame([*rows, *rows[:3]], f"{names}, {values}")  # repeats count once
+    (row,) = stints.lap_telemetry_summary(tagged, len(rows)).collect()
+    metres = 10 * 19 + (20 + 40) / 2 * 2 + 10 / 2 * 349 + 100 * 1
+    expected = (*lap, 7.0, 7, 360.0, 0.0, 648 / 7, 50.0, 3 / 7, None, metres)
+    assert_same_rows([row], [expected])
